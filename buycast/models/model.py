@@ -16,27 +16,62 @@ from buycast.models.learners import Learner
 from buycast.operators.catalog import STANDARD_LAYOUT, FeatureLayout
 from buycast.operators.matrix import FeatureMismatch
 from buycast.operators.sampling import ClassCounts
+from buycast.session import concurrently
 from buycast.sources.schemas import SAMPLE
 from buycast.sources.workspace import checkpointed
 
 # Every training task sends its statistics once per tree level, which must be worth its while.
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 12_500
 MAX_TASK_ROWS = 200_000
 
 
+@dataclass(frozen=True)
+class ModelInput:
+    """The features that a model sees, in order, and whether as ln(1 + x)."""
+
+    names: tuple[str, ...]
+    log_scale: bool
+
+    def vector(self, layout: FeatureLayout) -> Column:
+        """This input as an MLlib vector, from a matrix row of the given layout."""
+        positions = {name: position for position, name in enumerate(layout.names)}
+        unknown = [name for name in self.names if name not in positions]
+        if unknown:
+            raise FeatureMismatch(f"the rows lack the features {', '.join(unknown)}")
+        values = f"concat({', '.join(layout.columns)})"
+        if list(self.names) != layout.names:
+            values = pick_sql(values, [positions[name] for name in self.names])
+        if self.log_scale:
+            values = f"transform({values}, value -> log1p(value))"
+        return array_to_vector(F.expr(values))
+
+
+@dataclass(frozen=True)
+class Trial:
+    """A learner with the features that it is to learn from."""
+
+    learner: Learner
+    feature_names: Sequence[str] = tuple(STANDARD_LAYOUT.names)
+
+    @property
+    def input(self) -> ModelInput:
+        """What the learner sees."""
+        return ModelInput(tuple(self.feature_names), self.learner.log_scale)
+
+
 @dataclass(frozen=True)
 class Model:
-    """A learner fitted on named features. Without both labels to learn from, it is constant."""
+    """A fitted learner. Without both labels to learn from, it is constant."""
 
     learner: Learner
-    feature_names: tuple[str, ...]
+    input: ModelInput
     counts: ClassCounts
     fitted: Transformer | None
 
     def importances(self) -> list[float]:
         """Each feature's share of what a tree model's splits gain; all 0 without splits."""
         if self.fitted is None:
-            return [0.0] * len(self.feature_names)
+            return [0.0] * len(self.input.names)
         return self.fitted.featureImportances.toArray().tolist()
 
     def apply(self, rows: DataFrame, vectors: str, name: str) -> DataFrame:
@@ -53,56 +88,35 @@ class Model:
         return scored.select(*rows.columns, score.alias(name))
 
 
-@dataclass(frozen=True)
-class TrainingRows:
-    """Labelled matrix rows, computed once and laid out so that equal rows give equal models."""
+def fit_models(
+    rows: DataFrame, trials: Sequence[Trial], seed: int, layout: FeatureLayout = STANDARD_LAYOUT
+) -> list[Model]:
+    """Fit the trials side by side on the same labelled matrix rows, which should be stored.
 
-    rows: DataFrame
-    counts: ClassCounts
-    layout: FeatureLayout = STANDARD_LAYOUT
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, counts: ClassCounts, layout: FeatureLayout = STANDARD_LAYOUT
-    ) -> TrainingRows:
-        """Fix the rows' partitions and order, on which MLlib's random draws depend."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(counts.total / MIN_TASK_ROWS))
-        partitions = max(1, worthwhile, math.ceil(counts.total / MAX_TASK_ROWS))
-        ordered = rows.repartition(partitions, *SAMPLE).sortWithinPartitions(*SAMPLE)
-        return cls(checkpointed(ordered), counts, layout)
-
-    def where(self, condition: Column) -> TrainingRows:
-        """A part of the rows, such as a fold."""
-        rows = self.rows.where(condition)
-        return TrainingRows(rows, ClassCounts.of(rows), self.layout)
-
-    def fit(self, learner: Learner, seed: int, feature_names: Sequence[str] = ()) -> Model:
-        """Fit the learner on the named features, by default on all."""
-        names = tuple(feature_names or self.layout.names)
-        if not self.counts.has_both:
-            return Model(learner, names, self.counts, None)
-        positives, negatives = self.counts
-        examples = self.rows.select(
-            input_vector(self.layout, names, learner.log_scale).alias("features"),
-            "label",
-            F.expr(f"{self.counts.total} / 2 / IF(label = 1, {positives}, {negatives}) AS weight"),
-        )
-        return Model(learner, names, self.counts, learner.estimator(seed).fit(examples))
-
-
-def input_vector(layout: FeatureLayout, names: Sequence[str], log_scale: bool = False) -> Column:
-    """The named features of a matrix row as an MLlib vector."""
-    positions = {name: position for position, name in enumerate(layout.names)}
-    unknown = [name for name in names if name not in positions]
-    if unknown:
-        raise FeatureMismatch(f"the rows lack the features {', '.join(unknown)}")
-    values = f"concat({', '.join(layout.columns)})"
-    if list(names) != layout.names:
-        values = pick_sql(values, [positions[name] for name in names])
-    if log_scale:
-        values = f"transform({values}, value -> log1p(value))"
-    return array_to_vector(F.expr(values))
+    Equal rows give equal models, however they are ordered or split.
+    """
+    spark, counts = rows.sparkSession, ClassCounts.of(rows)
+    if not counts.has_both:
+        return [Model(trial.learner, trial.input, counts, None) for trial in trials]
+    inputs = list(dict.fromkeys(trial.input for trial in trials))
+    prepared = concurrently(spark, lambda one: _examples(rows, counts, one.vector(layout)), inputs)
+    examples = dict(zip(inputs, prepared))
+
+    def fit(trial: Trial) -> Model:
+        fitted = trial.learner.estimator(seed).fit(examples[trial.input])
+        return Model(trial.learner, trial.input, counts, fitted)
+
+    return concurrently(spark, fit, trials)
+
+
+def _examples(rows: DataFrame, counts: ClassCounts, vector: Column) -> DataFrame:
+    """Vectors made once, in fixed partitions and order, since MLlib's random draws follow both."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(counts.total / MIN_TASK_ROWS))
+    partitions = max(worthwhile, math.ceil(counts.total / MAX_TASK_ROWS))
+    weight = f"{counts.total} / 2 / IF(label = 1, {counts.positives}, {counts.negatives}) AS weight"
+    ordered = rows.repartition(partitions, *SAMPLE).sortWithinPartitions(*SAMPLE)
+    return checkpointed(ordered.select(vector.alias("features"), "label", F.expr(weight)))
 
 
 def with_scores(
@@ -110,13 +124,11 @@ def with_scores(
 ) -> DataFrame:
     """Replace the feature arrays by one score column per model, in a single pass over the rows."""
     kept = [name for name in rows.columns if name not in layout.columns]
-    vectors: dict[tuple[tuple[str, ...], bool], str] = {}
+    inputs = dict.fromkeys(model.input for model in models.values())
+    vectors = {one: f"vectors_{position}" for position, one in enumerate(inputs)}
+    rows = rows.select(*kept, *(one.vector(layout).alias(name) for one, name in vectors.items()))
     for name, model in models.items():
-        wanted = (model.feature_names, model.learner.log_scale)
-        if wanted not in vectors:
-            vectors[wanted] = f"vectors_{len(vectors)}"
-            rows = rows.withColumn(vectors[wanted], input_vector(layout, *wanted))
-        rows = model.apply(rows, vectors[wanted], name)
+        rows = model.apply(rows, vectors[model.input], name)
     return rows.selectExpr(*kept, *models)
 
 

@@ -97,10 +97,9 @@ def _latest_day(behavior: str, days: int) -> Measure:
     )
 
 
-_HOURS = tuple(
-    Measure(f"h{hour:02d}", f"sum(IF(age = 0 AND event_hour = {hour}, events, 0L))")
-    for hour in range(24)
-)
+# One array rather than 24 columns, so that shuffles, sorts and windows move it in one piece.
+_HOUR_SUMS = (f"sum(IF(age = 0 AND event_hour = {hour}, events, 0L))" for hour in range(24))
+HOURS = Measure("hours", f"array({', '.join(_HOUR_SUMS)})")
 
 
 def _plain(measure: Measure) -> Feature:
@@ -134,7 +133,7 @@ def buy_ratios(windows: Sequence[int] = (LOOKBACK_DAYS,)) -> list[Feature]:
 
 def hourly_profile() -> list[Feature]:
     """`h00` to `h23`: events in each hour of the label day."""
-    return [_plain(hour) for hour in _HOURS]
+    return [Feature(f"h{hour:02d}", f"hours[{hour}]", (HOURS,)) for hour in range(24)]
 
 
 def active_days(days: int = LOOKBACK_DAYS) -> list[Feature]:
@@ -160,13 +159,9 @@ def extreme_hours() -> list[Feature]:
 
     The earliest hour wins a tie. Both are 0 for an entity that is silent on the label day.
     """
-    hours = ", ".join(hour.name for hour in _HOURS)
-    counts = {
-        "peak_hour": f"greatest({hours})",
-        "quiet_hour": f"array_min(array_remove(array({hours}), 0L))",
-    }
-    position = "coalesce(CAST(array_position(array({}), {}) AS INT) - 1, 0)"
-    return [Feature(name, position.format(hours, count), _HOURS) for name, count in counts.items()]
+    counts = {"peak_hour": "array_max(hours)", "quiet_hour": "array_min(array_remove(hours, 0L))"}
+    hour = "coalesce(INT(array_position(hours, {})) - 1, 0)"
+    return [Feature(name, hour.format(count), (HOURS,)) for name, count in counts.items()]
 
 
 def recency(days: int = LOOKBACK_DAYS) -> list[Feature]:

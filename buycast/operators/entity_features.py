@@ -19,7 +19,7 @@ from buycast.functions.arrays import pick_sql
 from buycast.functions.behavior import COUNT_COLUMNS
 from buycast.operators import joins
 from buycast.operators.catalog import ENTITIES, USER_ITEM, Entity, FeatureLayout
-from buycast.operators.features import sliding_measures, trailing_measures
+from buycast.operators.features import feature_array, sliding_measures, trailing_measures
 from buycast.settings import DayRange
 from buycast.sources.workspace import staged
 
@@ -100,8 +100,8 @@ class EntityFeatures:
         pair_columns: Sequence[str],
     ) -> EntityFeatures:
         scope = (*day_key, *within)
-        values = ", ".join(f"CAST({feature.sql} AS DOUBLE)" for feature in layout.features)
-        columns = [*_KEYS, *scope, *pair_columns, "recent_events", f"array({values}) AS features"]
+        values = f"{feature_array(layout.features)} AS features"
+        columns = [*_KEYS, *scope, *pair_columns, "recent_events", values]
         rows = staged(measures.selectExpr(*columns), "entity", *within)
         sizes = dict.fromkeys(ENTITIES, _Size(0, 0))
         totals = rows.groupBy("entity").agg(F.count("*"), F.max("recent_events"))

@@ -7,12 +7,13 @@ The input is count rows: the entity's keys, `event_day` and the four behaviour c
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.days import label_days_reached
-from buycast.operators.catalog import Feature, Measure, measures_of, span_of
+from buycast.operators.catalog import HOURS, Feature, Measure, hourly_profile, measures_of, span_of
 from buycast.settings import DayRange
 
 
@@ -87,6 +88,16 @@ def _aggregates(measures: Iterable[Measure], further: Sequence[str]) -> list[Col
     return [F.expr(sql) for sql in (*further, *(f"{m.sql} AS {m.name}" for m in measures))]
 
 
+def feature_array(features: Sequence[Feature]) -> str:
+    """SQL that turns measures into one array of the features' values."""
+    profile, parts = hourly_profile(), []
+    for _, group in groupby(features, lambda feature: feature in profile):
+        run = list(group)
+        values = ", ".join(f"DOUBLE({feature.sql})" for feature in run)
+        parts.append(HOURS.name if run == profile else f"array({values})")
+    return f"CAST(concat({', '.join(parts)}) AS ARRAY<DOUBLE>)"
+
+
 def feature_table(
     counts: DataFrame, keys: Sequence[str], features: Sequence[Feature], label_days: DayRange
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.hashing import uniform_draw
@@ -36,17 +36,20 @@ class ClassCounts(NamedTuple):
         return self.positives > 0 and self.negatives > 0
 
 
-def thin_negatives(samples: DataFrame, negatives_per_positive: int, seed: int) -> DataFrame:
-    """Keep every positive, and each negative with the one chance that gives the wanted ratio.
+def survives_thinning(counts: ClassCounts, negatives_per_positive: int, seed: int) -> Column:
+    """True for every positive, and for each negative with the chance that gives the wanted ratio.
 
-    The choice rests on a sample's key and the seed alone. `samples` is read twice.
+    The choice rests on a sample's key and the seed alone.
     """
-    counts = ClassCounts.of(samples)
     wanted = negatives_per_positive * counts.positives
     if counts.negatives <= wanted:
-        return samples
-    drawn = uniform_draw(SAMPLE, seed) < wanted / counts.negatives
-    return samples.where((F.col("label") == 1) | drawn)
+        return F.lit(True)
+    return (F.col("label") == 1) | (uniform_draw(SAMPLE, seed) < wanted / counts.negatives)
+
+
+def thin_negatives(samples: DataFrame, negatives_per_positive: int, seed: int) -> DataFrame:
+    """Count the classes, then keep the samples that survive thinning. `samples` is read twice."""
+    return samples.where(survives_thinning(ClassCounts.of(samples), negatives_per_positive, seed))
 
 
 def balance_by_day(samples: DataFrame, negatives_per_positive: int) -> DataFrame:

@@ -11,7 +11,7 @@ from buycast.operators.catalog import STANDARD_LAYOUT, FeatureLayout
 from buycast.operators.cleaning import drop_crawlers
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.evaluation import true_buys
-from buycast.operators.rollups import as_counts, hourly_counts
+from buycast.operators.rollups import as_counts
 from buycast.settings import DEFAULTS, DayRange, Settings
 from buycast.sources.inputs import Inputs
 from buycast.sources.schemas import PRODUCT_SUBSET, InputTable
@@ -42,15 +42,8 @@ class Shop:
         return drop_crawlers(events, self.settings.crawler_rule, history=self.events)
 
     def clean_counts(self, days: DayRange) -> DataFrame:
-        """The clean events of some days as count rows, the input of the feature operators.
-
-        Features are normally aggregated right in the scan, where a split's events are close in
-        time and combine well. A log with fewer splits than cores is rolled up by hour first,
-        which spreads the wide aggregation over the idle cores.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        prepare = hourly_counts if self.events.rdd.getNumPartitions() < cores else as_counts
-        return prepare(self.clean_events(days))
+        """The clean events of some days as count rows, the input of the feature operators."""
+        return as_counts(self.clean_events(days))
 
     def labelled_features(
         self, layout: FeatureLayout = STANDARD_LAYOUT, label_days: DayRange | None = None
