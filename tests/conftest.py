@@ -58,13 +58,19 @@ def output_dir(tmp_path):
 
 
 @pytest.fixture
-def as_if_huge(spark):
+def without_coalescing(spark):
+    """Keeps Spark from merging the tiny partitions of small inputs."""
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def as_if_huge(spark, without_coalescing):
     """Limits so low that small inputs take the paths meant for large ones."""
     limits = {
         BROADCAST_BYTES_CONF: "0",
         TASK_ROWS_CONF: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with session_conf(spark, limits):
         yield
