@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from buycast.functions.arrays import pick_sql
 from buycast.models.learners import Learner
-from buycast.operators.catalog import STANDARD_LAYOUT, FeatureLayout
+from buycast.operators.catalog import FeatureLayout
 from buycast.operators.matrix import FeatureMismatch
 from buycast.operators.sampling import ClassCounts
 from buycast.session import concurrently
 from buycast.sources.schemas import SAMPLE
-from buycast.sources.workspace import checkpointed
 
 # Every training task sends its statistics once per tree level, which must be worth its while.
 MIN_TASK_ROWS = 12_500
@@ -48,15 +47,14 @@ class ModelInput:
 
 @dataclass(frozen=True)
 class Trial:
-    """A learner with the features that it is to learn from."""
+    """A learner with the features that it is to learn from, by default all that the rows have."""
 
     learner: Learner
-    feature_names: Sequence[str] = tuple(STANDARD_LAYOUT.names)
+    feature_names: Sequence[str] = ()
 
-    @property
-    def input(self) -> ModelInput:
-        """What the learner sees."""
-        return ModelInput(tuple(self.feature_names), self.learner.log_scale)
+    def input(self, layout: FeatureLayout) -> ModelInput:
+        """What the learner sees of rows with the given layout."""
+        return ModelInput(tuple(self.feature_names or layout.names), self.learner.log_scale)
 
 
 @dataclass(frozen=True)
@@ -89,39 +87,41 @@ class Model:
 
 
 def fit_models(
-    rows: DataFrame, trials: Sequence[Trial], seed: int, layout: FeatureLayout = STANDARD_LAYOUT
+    rows: DataFrame, layout: FeatureLayout, trials: Sequence[Trial], seed: int
 ) -> list[Model]:
     """Fit the trials side by side on the same labelled matrix rows, which should be stored.
 
     Equal rows give equal models, however they are ordered or split.
     """
-    spark, counts = rows.sparkSession, ClassCounts.of(rows)
+    counts = ClassCounts.of(rows)
+    constants = [Model(trial.learner, trial.input(layout), counts, None) for trial in trials]
     if not counts.has_both:
-        return [Model(trial.learner, trial.input, counts, None) for trial in trials]
-    inputs = list(dict.fromkeys(trial.input for trial in trials))
-    prepared = concurrently(spark, lambda one: _examples(rows, counts, one.vector(layout)), inputs)
-    examples = dict(zip(inputs, prepared))
+        return constants
+    inputs = dict.fromkeys(model.input for model in constants)
+    examples = {one: _examples(rows, counts, one.vector(layout)).persist() for one in inputs}
 
-    def fit(trial: Trial) -> Model:
-        fitted = trial.learner.estimator(seed).fit(examples[trial.input])
-        return Model(trial.learner, trial.input, counts, fitted)
+    def fit(model: Model) -> Model:
+        return replace(model, fitted=model.learner.estimator(seed).fit(examples[model.input]))
 
-    return concurrently(spark, fit, trials)
+    try:
+        concurrently(rows.sparkSession, DataFrame.count, examples.values())
+        return concurrently(rows.sparkSession, fit, constants)
+    finally:
+        for vectors in examples.values():
+            vectors.unpersist()
 
 
 def _examples(rows: DataFrame, counts: ClassCounts, vector: Column) -> DataFrame:
-    """Vectors made once, in fixed partitions and order, since MLlib's random draws follow both."""
+    """Labelled vectors in fixed partitions and order, since MLlib's random draws follow both."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(counts.total / MIN_TASK_ROWS))
     partitions = max(worthwhile, math.ceil(counts.total / MAX_TASK_ROWS))
     weight = f"{counts.total} / 2 / IF(label = 1, {counts.positives}, {counts.negatives}) AS weight"
     ordered = rows.repartition(partitions, *SAMPLE).sortWithinPartitions(*SAMPLE)
-    return checkpointed(ordered.select(vector.alias("features"), "label", F.expr(weight)))
+    return ordered.select(vector.alias("features"), "label", F.expr(weight))
 
 
-def with_scores(
-    rows: DataFrame, models: Mapping[str, Model], layout: FeatureLayout = STANDARD_LAYOUT
-) -> DataFrame:
+def with_scores(rows: DataFrame, layout: FeatureLayout, models: Mapping[str, Model]) -> DataFrame:
     """Replace the feature arrays by one score column per model, in a single pass over the rows."""
     kept = [name for name in rows.columns if name not in layout.columns]
     inputs = dict.fromkeys(model.input for model in models.values())
@@ -133,9 +133,9 @@ def with_scores(
 
 
 def score_lists(
-    rows: DataFrame, models: Sequence[Model], index: str, layout: FeatureLayout = STANDARD_LAYOUT
+    rows: DataFrame, layout: FeatureLayout, models: Sequence[Model], index: str
 ) -> DataFrame:
     """Let every model score every row: the model's position as `index`, and its `score`."""
     named = {f"score_{position}": model for position, model in enumerate(models)}
     lists = f"posexplode(array({', '.join(named)})) AS ({index}, score)"
-    return with_scores(rows, named, layout).selectExpr("*", lists).drop(*named)
+    return with_scores(rows, layout, named).selectExpr("*", lists).drop(*named)

@@ -8,7 +8,7 @@ faster than from Column objects. `buycast.operators.features` evaluates them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from buycast.functions.behavior import BEHAVIORS, COUNT_OF
@@ -17,7 +17,9 @@ from buycast.functions.scores import ratio_sql
 LOOKBACK_DAYS = 10
 SHORT_WINDOWS = (5, 3, 2, 1)
 WINDOWS = (LOOKBACK_DAYS, *SHORT_WINDOWS)
+# Active days are counted as the bits of one 64-bit number.
 MAX_WINDOW_DAYS = 63
+SHARES_COLUMN = "share_features"
 
 
 @dataclass(frozen=True)
@@ -212,29 +214,52 @@ class FeatureBlock:
 
 @dataclass(frozen=True)
 class FeatureLayout:
-    """The ordered features of a matrix, block by block."""
+    """The ordered features of a matrix, block by block.
+
+    Each of the `shares` names an entity and a wider one, and adds the feature of how many events
+    the first has in the look-back per event of the second. They form a last array.
+    """
 
     blocks: tuple[FeatureBlock, ...]
+    shares: tuple[tuple[Entity, Entity], ...] = ()
+
+    @cached_property
+    def arrays(self) -> dict[str, list[str]]:
+        """Each array column with the names of its features."""
+        arrays = {block.column: block.names for block in self.blocks}
+        if self.shares:
+            arrays[SHARES_COLUMN] = [f"{a.prefix}_share_of_{b.prefix}" for a, b in self.shares]
+        return arrays
 
     @property
     def columns(self) -> list[str]:
         """The names of the array columns."""
-        return [block.column for block in self.blocks]
+        return list(self.arrays)
 
     @property
     def names(self) -> list[str]:
         """The names of all features, in the order of a model's input."""
-        return [name for block in self.blocks for name in block.names]
+        return [name for names in self.arrays.values() for name in names]
 
-    @property
+    @cached_property
     def elements(self) -> dict[str, str]:
         """For each feature, the SQL that picks it from its array."""
         return {
-            name: f"{block.column}[{position}]"
-            for block in self.blocks
-            for position, name in enumerate(block.names)
+            name: f"{column}[{position}]"
+            for column, names in self.arrays.items()
+            for position, name in enumerate(names)
         }
 
+    @property
+    def array_sql(self) -> list[str]:
+        """SQL for all array columns of a row that has those of the blocks."""
+        arrays = [block.column for block in self.blocks]
+        if self.shares:
+            events = {e: self.elements[f"{e.prefix}_events_{LOOKBACK_DAYS}d"] for e in ENTITIES}
+            ratios = ", ".join(ratio_sql(events[a], events[b]) for a, b in self.shares)
+            arrays.append(f"array({ratios}) AS {SHARES_COLUMN}")
+        return arrays
+
     @cached_property
     def features(self) -> tuple[Feature, ...]:
         """The features that any entity has, each once."""
@@ -255,11 +280,14 @@ class FeatureLayout:
         for layout in (self, *others):
             for block in layout.blocks:
                 families.setdefault(block.entity, []).append(block.features)
-        return FeatureLayout(tuple(FeatureBlock.of(key, *found) for key, found in families.items()))
+        blocks = tuple(FeatureBlock.of(entity, *found) for entity, found in families.items())
+        shares = (share for layout in (self, *others) for share in layout.shares)
+        return FeatureLayout(blocks, tuple(dict.fromkeys(shares)))
 
     def without(self, *entities: Entity) -> FeatureLayout:
-        """This layout less the blocks of the given entities."""
-        return replace(self, blocks=tuple(b for b in self.blocks if b.entity not in entities))
+        """This layout less every feature that involves one of the given entities."""
+        blocks = tuple(block for block in self.blocks if block.entity not in entities)
+        return FeatureLayout(blocks, tuple(filter(set(entities).isdisjoint, self.shares)))
 
 
 def measures_of(features: Iterable[Feature]) -> list[Measure]:
@@ -299,7 +327,17 @@ def uniform_layout(*families: Sequence[Feature]) -> FeatureLayout:
 
 STANDARD_LAYOUT = standard_layout()
 
-# Every family for every entity, 86 features each. Each block starts with its standard features.
+_NESTED_ENTITIES = (
+    (USER_ITEM, USER),
+    (USER_ITEM, ITEM),
+    (USER_ITEM, USER_CATEGORY),
+    (USER_CATEGORY, USER),
+    (USER_CATEGORY, CATEGORY),
+    (ITEM, CATEGORY),
+)
+
+# Every family for every entity, 86 features each, and six shares: 436 in all. Each block starts
+# with its standard features.
 EXTENDED_LAYOUT = STANDARD_LAYOUT.merged(
     uniform_layout(
         active_days(),
@@ -310,15 +348,8 @@ EXTENDED_LAYOUT = STANDARD_LAYOUT.merged(
         event_counts(),
         recency(),
         closing_hours(),
-    )
+    ),
+    FeatureLayout(blocks=(), shares=_NESTED_ENTITIES),
 )
 
-# Each entity with a wider one that contains all its events.
-NESTED_ENTITIES = (
-    (USER_ITEM, USER),
-    (USER_ITEM, ITEM),
-    (USER_ITEM, USER_CATEGORY),
-    (USER_CATEGORY, USER),
-    (USER_CATEGORY, CATEGORY),
-    (ITEM, CATEGORY),
-)
+LAYOUTS = {"standard": STANDARD_LAYOUT, "extended": EXTENDED_LAYOUT}

@@ -125,6 +125,10 @@ class EntityFeatures:
         rows = self.rows.where(f"entity = {ENTITIES.index(entity)}")
         return rows.selectExpr(*ids, *self.scope, *columns, f"{array} AS {block.column}")
 
+    def matrix(self) -> DataFrame:
+        """All pairs with the features of all entities."""
+        return self.attach(self.pairs())
+
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Join the other entities' arrays to any choice of `pairs()`; every pair finds all four.
 
@@ -146,7 +150,7 @@ class EntityFeatures:
                 hot = joins.hot_keys(self.table(entity, "recent_events"), keys, "recent_events")
                 rows = joins.salted_join(rows, table, keys, "inner", hot)
         leading = [name for name in pairs.columns if name not in self.layout.columns]
-        return rows.selectExpr(*leading, *self.layout.columns)
+        return rows.selectExpr(*leading, *self.layout.array_sql)
 
 
 def _per_entity(counts: DataFrame) -> DataFrame:

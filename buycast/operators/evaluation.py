@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from buycast.functions.arrays import each_of
 from buycast.functions.behavior import is_buy
+from buycast.functions.days import calendar
 from buycast.functions.scores import f1_score, precision_recall_f1
 from buycast.operators.cleaning import restrict_to_subset
 from buycast.operators.joins import join_lookup
 from buycast.operators.ranking import with_rank
 from buycast.operators.voting import votes_by_cutoff
+from buycast.settings import DayRange
 from buycast.sources.schemas import PAIR, SAMPLE
 from buycast.sources.workspace import checkpointed
 
@@ -184,3 +186,27 @@ def hits_by_hour(submitted: DataFrame, first_buys: DataFrame) -> DataFrame:
     # The broadcast side has one row per hour of the day.
     joined = runs.join(F.broadcast(actual), "event_hour", "left").fillna(0, ["actual"])
     return joined.select("run_name", "event_hour", "predicted", "actual", "hits", f1_score())
+
+
+def evaluate_days(predicted: DataFrame, truth: DataFrame, label_days: DayRange) -> DataFrame:
+    """Precision, recall and F1 on every label day of predictions that hold each pair once."""
+    counts = (
+        with_label(predicted, truth)
+        .groupBy("label_day")
+        .agg(F.count("*").alias("predicted"), F.sum("label").alias("hits"))
+    )
+    days = calendar(predicted.sparkSession, label_days).join(counts, "label_day", "left").fillna(0)
+    return with_actual(days, truth).select(
+        "label_day", "predicted", "actual", "hits", *precision_recall_f1()
+    )
+
+
+def calibration(labelled: DataFrame, lists: Sequence[str], edges: Sequence[float]) -> DataFrame:
+    """Mean score against real buy rate per list and `band`, the number of `edges` reached."""
+    band = " + ".join(f"INT(score >= {edge!r}D)" for edge in edges)
+    return labelled.groupBy(*lists, F.expr(band).alias("band")).agg(
+        F.count("*").alias("listed"),
+        F.sum("label").alias("positives"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("buy_rate"),
+    )

@@ -1,70 +1,90 @@
-"""Statistics of every feature of a matrix, from one pass over it."""
+"""Statistics of every column of a feature matrix, without building the matrix.
+
+An entity's features are the same in all its samples of a day. So each entity's table is weighted by
+its number of samples and summarised on its own, which spares the wide joins.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.operators.catalog import FeatureLayout
+from buycast.functions.arrays import literal_rows
+from buycast.operators.catalog import USER_ITEM
+from buycast.operators.entity_features import EntityFeatures
+from buycast.operators.joins import shuffle_join
 
-_METRICS = ("mean", "variance", "numNonZeros", "min", "max")
 
+def _weighted_cells(features: EntityFeatures, marked: str) -> DataFrame:
+    """Each `cell` of the pairs' matrix by `position`, with how many `rows` and `marked` hold it."""
+    pairs, parts, offset = features.pairs(), [], 0
+    for block in features.layout.blocks:
+        if block.entity == USER_ITEM:
+            rows = pairs.selectExpr(block.column, "1D AS rows", f"DOUBLE({marked}) AS marked")
+        else:
+            keys = [*block.entity.keys, *features.scope]
+            weights = pairs.groupBy(*keys).agg(
+                F.expr("DOUBLE(count(*)) AS rows"), F.expr(f"DOUBLE(count_if({marked})) AS marked")
+            )
+            rows = shuffle_join(weights, features.table(block.entity), keys)
+        parts.append(rows.selectExpr(f"{block.column} cells", f"{offset} first", "rows", "marked"))
+        offset += len(block.features)
+    cells = reduce(DataFrame.union, parts).selectExpr("*", "posexplode(cells) AS (index, cell)")
+    return cells.selectExpr("first + index AS position", "cell", "rows", "marked")
 
-def feature_moments(matrix: DataFrame, layout: FeatureLayout, group: str) -> DataFrame:
-    """Per `group` value and feature: `size`, `zeros`, `mean`, `squares`, `lowest`, `highest`.
 
-    `squares` is the sum of squared distances from the mean. Whole vectors are summarised, so the
-    matrix is neither unpivoted nor shuffled.
-    """
-    vectors = array_to_vector(F.concat(*layout.columns))
-    summary = Summarizer.metrics("count", *_METRICS).summary(vectors)
-    names = F.split(F.lit(",".join(layout.names)), ",").alias("feature")
-    metrics = [vector_to_array(F.col(f"summary.{name}")).alias(name) for name in _METRICS]
-    return (
-        matrix.groupBy(group)
-        .agg(summary.alias("summary"))
-        .select(group, F.col("summary.count").alias("size"), names, *metrics)
-        .select(group, "size", F.inline(F.arrays_zip("feature", *_METRICS)))
-        .selectExpr(
-            group,
-            "feature",
-            "size",
-            "size - BIGINT(numNonZeros) AS zeros",
-            "mean",
-            "variance * (size - 1) AS squares",
-            "min AS lowest",
-            "max AS highest",
+def _sums(features: EntityFeatures, marked: str) -> DataFrame:
+    """Per `feature` of the entities: size, sum and sum of squares, of all pairs and the marked."""
+    powers = {"": "", "_sum": " * cell", "_squares": " * cell * cell"}
+    sums = (
+        _weighted_cells(features, marked)
+        .groupBy("position")
+        .agg(
+            *(
+                F.expr(f"sum({weight}{factor}) AS {weight}{suffix}")
+                for weight in ("rows", "marked")
+                for suffix, factor in powers.items()
+            ),
+            F.expr("sum(IF(cell = 0, rows, 0)) AS zeros"),
+            F.min("cell").alias("lowest"),
+            F.max("cell").alias("highest"),
         )
     )
+    names = enumerate(name for block in features.layout.blocks for name in block.names)
+    every_feature = literal_rows(sums.sparkSession, names, "position int, feature string")
+    spread = "sqrt(greatest(rows * rows_squares - rows_sum * rows_sum, 0)) / rows"
+    return every_feature.join(sums, "position", "left").selectExpr(
+        "*",
+        f"IF(lowest = highest, 0D, {spread}) AS std_value",
+        "try_divide(marked_sum, marked) AS marked_mean",
+        "try_divide(rows_sum - marked_sum, rows - marked) AS other_mean",
+    )
 
 
-def profile_features(matrix: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """Each feature's sparsity, spread and Pearson correlation with the 0/1 `label`.
+def profile_features(features: EntityFeatures) -> DataFrame:
+    """Each feature's sparsity, population spread and Pearson correlation with the label."""
+    label_spread = "sqrt(marked * (rows - marked)) / rows"
+    return _sums(features, marked="label = 1").selectExpr(
+        "feature",
+        "BIGINT(coalesce(rows, 0)) AS sample_count",
+        "BIGINT(coalesce(zeros, 0)) AS zero_count",
+        "rows_sum / rows AS mean_value",
+        "std_value",
+        "highest AS max_value",
+        f"try_divide((marked_mean - other_mean) * {label_spread}, std_value) AS label_corr",
+    )
+
 
-    The correlation follows from the two classes' moments: it is the root of the share of the
-    feature's variance that lies between the class means.
+def mean_shifts(features: EntityFeatures, is_recent: str) -> DataFrame:
+    """Each feature's mean among earlier and recent pairs, and the gap in standard deviations.
+
+    The `shift` is null for a constant feature, and if either group is empty.
     """
-    classes = feature_moments(matrix, layout, "label").groupBy("feature").agg(
-        F.sum("size").alias("sample_count"),
-        F.sum("zeros").alias("zero_count"),
-        F.expr("sum(size * mean) / sum(size) AS mean_value"),
-        F.max("highest").alias("max_value"),
-        F.expr("min(lowest) < max(highest) AS varies"),
-        F.expr("max(IF(label = 1, mean, NULL)) - max(IF(label = 0, mean, NULL)) AS gap"),
-        F.expr("sum(size * label) / sum(size) * sum(size * (1 - label)) AS balance"),
-        F.sum("squares").alias("within"),
-    )
-    squares = "(within + coalesce(gap * gap * balance, 0))"
-    names = F.explode(F.split(F.lit(",".join(layout.names)), ",")).alias("feature")
-    every_feature = matrix.sparkSession.range(1).select(names)
-    return every_feature.join(classes, "feature", "left").selectExpr(
+    return _sums(features, marked=is_recent).selectExpr(
         "feature",
-        "coalesce(sample_count, 0L) AS sample_count",
-        "coalesce(zero_count, 0L) AS zero_count",
-        "mean_value",
-        f"IF(NOT varies, 0D, sqrt({squares} / sample_count)) AS std_value",
-        "max_value",
-        f"IF(varies, gap * sqrt(balance / {squares}), NULL) AS label_corr",
+        "other_mean AS earlier_mean",
+        "marked_mean AS recent_mean",
+        "try_divide(marked_mean - other_mean, std_value) AS shift",
     )

@@ -8,11 +8,9 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 
-from buycast.functions.scores import ratio_sql
-from buycast.operators.catalog import LOOKBACK_DAYS, NESTED_ENTITIES, STANDARD_LAYOUT, FeatureLayout
+from buycast.operators.catalog import STANDARD_LAYOUT, FeatureLayout
 from buycast.operators.cleaning import restrict_to_subset
 from buycast.operators.entity_features import EntityFeatures
-from buycast.settings import DayRange
 from buycast.sources.schemas import SAMPLE
 
 
@@ -24,14 +22,6 @@ class SampleMismatch(RuntimeError):
     """Attaching features dropped or doubled a sample."""
 
 
-def labelled_matrix(
-    counts: DataFrame, label_days: DayRange, layout: FeatureLayout = STANDARD_LAYOUT
-) -> DataFrame:
-    """Every pair seen on a label day, with its next-day label and its features as of that day."""
-    features = EntityFeatures.sliding(counts, label_days, layout)
-    return features.attach(features.pairs())
-
-
 def candidate_matrix(
     counts: DataFrame,
     subset: DataFrame,
@@ -48,20 +38,11 @@ def candidate_matrix(
     return features.attach(restrict_to_subset(features.pairs(), subset))
 
 
-def as_columns(matrix: DataFrame, layout: FeatureLayout, *further: str) -> DataFrame:
+def as_columns(matrix: DataFrame, layout: FeatureLayout) -> DataFrame:
     """The matrix with one named column per feature in place of the arrays."""
     leading = [name for name in matrix.columns if name not in layout.columns]
     elements = [f"{element} AS {name}" for name, element in layout.elements.items()]
-    return matrix.selectExpr(*leading, *elements, *further)
-
-
-def attention_shares(layout: FeatureLayout) -> list[str]:
-    """SQL for each entity's share of the events of every wider one, such as `ui_share_of_u`."""
-    shares = []
-    for part, whole in NESTED_ENTITIES:
-        events = (layout.elements[f"{e.prefix}_events_{LOOKBACK_DAYS}d"] for e in (part, whole))
-        shares.append(f"{ratio_sql(*events)} AS {part.prefix}_share_of_{whole.prefix}")
-    return shares
+    return matrix.selectExpr(*leading, *elements)
 
 
 def check_same_samples(matrix: DataFrame, samples: DataFrame) -> None:

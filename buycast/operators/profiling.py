@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buycast.functions.behavior import count_behaviors, is_buy
 from buycast.functions.scores import ratio
 from buycast.operators.cleaning import restrict_to_subset
-from buycast.operators.joins import join_lookup
 from buycast.settings import CrawlerRule
 from buycast.sources.schemas import PAIR
 from buycast.sources.workspace import checkpointed
@@ -130,6 +129,5 @@ def category_conflicts(log: DataFrame, subset: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
     )
-    placements = checkpointed(placements)
-    conflicts = placements.groupBy("item_id").count().where("count > 1").select("item_id")
-    return join_lookup(placements, conflicts, ["item_id"], "left_semi")
+    categories = F.count("*").over(Window.partitionBy("item_id"))
+    return placements.withColumn("others", categories - 1).where("others > 0").drop("others")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buycast.functions.arrays import each_of
-from buycast.functions.behavior import BUY, is_buy
+from buycast.functions.behavior import BUY, CART, is_buy
 from buycast.functions.days import calendar, label_days_reached
 from buycast.functions.scores import ratio
 from buycast.operators.catalog import LOOKBACK_DAYS
@@ -37,6 +37,20 @@ def labelled_samples(events: DataFrame, label_days: DayRange) -> DataFrame:
     )
 
 
+def open_carts(events: DataFrame, label_days: DayRange) -> DataFrame:
+    """The pairs put in the cart on a label day and not bought in that hour or later that day."""
+    return (
+        events.where(label_days.holds("event_day") & F.col("behavior_type").isin(CART, BUY))
+        .groupBy(*PAIR, F.col("event_day").alias("label_day"))
+        .agg(
+            F.expr(f"max(IF(behavior_type = {CART}, event_hour, -1)) AS last_cart"),
+            F.expr(f"max(IF(behavior_type = {BUY}, event_hour, -1)) AS last_buy"),
+        )
+        .where("last_cart > last_buy")
+        .select(*SAMPLE)
+    )
+
+
 def contacts(events: DataFrame, label_days: DayRange, span_days: int) -> DataFrame:
     """One row per pair and day with an event, and how long that stays the pair's latest contact.
 

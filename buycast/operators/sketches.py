@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from buycast.functions.arrays import each_of
@@ -17,6 +17,8 @@ from buycast.settings import DayRange
 QUANTILE_ACCURACY = 10_000
 # 2^15 registers give a standard error of 0.6%.
 HLL_REGISTER_BITS = 15
+# A day's sketches are merged in so many parts first, so that no task gets one from every split.
+MERGE_PARTS = 64
 
 _DISTINCT_KEYS = {
     "users": "user_id",
@@ -26,6 +28,11 @@ _DISTINCT_KEYS = {
 }
 
 
+def _by_day_and_part(events: DataFrame) -> GroupedData:
+    part = F.spark_partition_id() % MERGE_PARTS
+    return events.withColumn("part", part).groupBy("event_day", "part")
+
+
 def activity_quantiles(totals: DataFrame, permilles: Sequence[int]) -> DataFrame:
     """Estimated quantiles, and the exact maximum, of the users' totals of each behaviour."""
     cells = ", ".join(f"{code}, {COUNT_OF[name]}" for name, code in BEHAVIORS.items())
@@ -56,12 +63,17 @@ def heavy_browsers(events: DataFrame, share: float, tolerance: float) -> DataFra
     # The sketch's error stays below 3.5 / counters of the total.
     counters = max(math.ceil(3.5 / tolerance), most_listed)
     return (
-        events.where(F.col("behavior_type") == BROWSE)
+        _by_day_and_part(events.where(F.col("behavior_type") == BROWSE))
+        .agg(
+            F.count("*").alias("browses"),
+            F.expr(f"approx_top_k_accumulate(user_id, {counters}) AS sketch"),
+        )
         .groupBy("event_day")
         .agg(
-            F.count("*").alias("day_browses"),
-            F.expr(f"approx_top_k(user_id, {most_listed}, {counters}) AS top"),
+            F.sum("browses").alias("day_browses"),
+            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         )
+        .withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {most_listed})"))
         .selectExpr("event_day", "day_browses", "inline(top) AS (user_id, browses_estimate)")
         .where(F.col("browses_estimate") > share * F.col("day_browses"))
         .select("event_day", "user_id", "day_browses", "browses_estimate")
@@ -77,18 +89,19 @@ def lookback_volumes(events: DataFrame, label_days: DayRange, spans: Sequence[in
         F.expr(f"hll_sketch_agg({key}, {HLL_REGISTER_BITS}) AS {name}")
         for name, key in _DISTINCT_KEYS.items()
     ]
-    estimates = [
-        F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}_estimate")
-        for name in _DISTINCT_KEYS
-    ]
+    unions = [F.sum("event_count").alias("event_count")]
+    unions += [F.hll_union_agg(name).alias(name) for name in _DISTINCT_KEYS]
+    estimates = [f"hll_sketch_estimate({name}) AS {name}_estimate" for name in _DISTINCT_KEYS]
     volumes = (
-        events.where(label_days.widened(before=max(spans) - 1).holds("event_day"))
+        _by_day_and_part(events.where(label_days.widened(before=max(spans) - 1).holds("event_day")))
+        .agg(F.count("*").alias("event_count"), *sketches)
         .groupBy("event_day")
-        .agg(F.count("*").alias("events"), *sketches)
+        .agg(*unions)
         .withColumn("span_days", each_of(spans))
         .withColumn("label_day", F.explode(label_days_reached(label_days, "span_days")))
         .groupBy("label_day", "span_days")
-        .agg(F.sum("events").alias("event_count"), *estimates)
+        .agg(*unions)
+        .selectExpr("label_day", "span_days", "event_count", *estimates)
     )
     grid = calendar(events.sparkSession, label_days).withColumn("span_days", each_of(spans))
     return grid.join(volumes, ["label_day", "span_days"], "left").fillna(0)

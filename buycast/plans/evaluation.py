@@ -1,12 +1,14 @@
-"""Judging submitted prediction lists against the real buys of subset items."""
+"""Judging submitted prediction lists and a simple rule against the real buys of subset items."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buycast.operators.cleaning import subset_items
-from buycast.operators.evaluation import errors_by_category, evaluate_runs
+from buycast.operators.cleaning import restrict_to_subset, subset_items
+from buycast.operators.evaluation import errors_by_category, evaluate_days, evaluate_runs
+from buycast.operators.samples import open_carts
 from buycast.plans.shop import Shop
+from buycast.settings import DEFAULTS, Settings
 from buycast.sources.schemas import BEHAVIOR_UPDATES, SUBMITTED_PAIRS
 
 
@@ -29,3 +31,12 @@ def category_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     truth = shop.truth(shop.inputs.events(BEHAVIOR_UPDATES))
     return errors_by_category(shop.inputs.read(SUBMITTED_PAIRS), truth, subset_items(shop.subset))
+
+
+def cart_rule_baseline(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Judge the rule "what is left in the cart today is bought tomorrow", the F1 to beat."""
+    shop, label_days = Shop(spark, data_dir, settings), settings.label_days
+    predicted = open_carts(shop.clean_events(label_days), label_days)
+    return evaluate_days(restrict_to_subset(predicted, shop.subset), shop.truth(), label_days)

@@ -2,66 +2,52 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buycast.functions.hashing import remainder_bag
 from buycast.operators import catalog, matrix
-from buycast.operators.catalog import EXTENDED_LAYOUT, STANDARD_LAYOUT, FeatureLayout
+from buycast.operators.catalog import EXTENDED_LAYOUT
 from buycast.operators.entity_features import EntityFeatures
-from buycast.operators.feature_stats import profile_features
+from buycast.operators.feature_stats import mean_shifts, profile_features
 from buycast.plans.shop import Shop
 from buycast.session import concurrently
 from buycast.settings import DEFAULTS, DayRange, Settings
-from buycast.sources.schemas import BEHAVIOR_LOG, PAIR, PRODUCT_SUBSET, SAMPLE
+from buycast.sources.schemas import BEHAVIOR_LOG, PRODUCT_SUBSET, SAMPLE
 from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import Workspace
 
 TRAINING_SET = "training_set"
 
 
-def _labelled_rows(shop: Shop, layout: FeatureLayout) -> DataFrame:
-    label_days = shop.settings.label_days
-    counts = shop.clean_counts(label_days.widened(before=layout.span_days - 1, after=1))
-    return matrix.labelled_matrix(counts, label_days, layout)
-
-
-def candidate_rows(shop: Shop, seen_within: int = 1) -> DataFrame:
-    """The feature rows of the subset pairs seen in the last `seen_within` observed days."""
+def _candidate_rows(shop: Shop, seen_within: int = 1) -> DataFrame:
     last_day = shop.settings.last_day
-    counts = shop.clean_counts(DayRange.ending(last_day, STANDARD_LAYOUT.span_days))
-    rows = matrix.candidate_matrix(counts, shop.subset, last_day, seen_within)
-    return rows.select(*PAIR, "item_category", *STANDARD_LAYOUT.columns)
+    counts = shop.clean_counts(DayRange.ending(last_day, shop.layout.span_days))
+    rows = matrix.candidate_matrix(counts, shop.subset, last_day, seen_within, shop.layout)
+    return rows.drop("day_events")
 
 
 def stored_inference_set(shop: Shop, workspace: Workspace) -> StoredTable:
     """The `inference_set` table, built unless the same inputs and settings already gave it."""
-    training_set = workspace.table(TRAINING_SET)
-    if training_set.exists():
-        stored_names = training_set.notes["feature_names"]
-        matrix.check_same_features(stored_names, STANDARD_LAYOUT.names, "the training set")
-    notes = {
-        "recipe": shop.recipe(BEHAVIOR_LOG, PRODUCT_SUBSET),
-        "feature_names": STANDARD_LAYOUT.names,
-    }
-    return workspace.table("inference_set").ensure(notes, lambda: candidate_rows(shop))
+    notes = shop.matrix_notes([BEHAVIOR_LOG, PRODUCT_SUBSET], "last_day")
+    return workspace.table("inference_set").ensure(notes, lambda: _candidate_rows(shop))
 
 
 def feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Attach the 265 standard features to every labelled sample and store them by label day.
+    """Attach all five entities' features to every labelled sample and store them by label day.
 
     The matrix is published only once it is seen to hold every sample exactly once.
     """
     features = Shop(spark, data_dir, settings).labelled_features()
-    samples = features.pairs()
     table = Workspace(spark, output_dir).table("feature_matrix", "label_day", rebalance=False)
     return table.replace(
-        features.attach(samples),
-        notes={"feature_names": STANDARD_LAYOUT.names},
-        check=lambda written: matrix.check_same_samples(written, samples),
+        features.matrix(),
+        notes={"feature_names": features.layout.names},
+        check=lambda written: matrix.check_same_samples(written, features.pairs()),
     ).read()
 
 
@@ -74,8 +60,8 @@ def feature_matrix_436(
     and all-behaviour counts, recency and closing hours. Six shares relate the entities to each
     other.
     """
-    rows = _labelled_rows(Shop(spark, data_dir, settings), EXTENDED_LAYOUT)
-    return matrix.as_columns(rows, EXTENDED_LAYOUT, *matrix.attention_shares(EXTENDED_LAYOUT))
+    rows = Shop(spark, data_dir, settings).labelled_features(EXTENDED_LAYOUT).matrix()
+    return matrix.as_columns(rows, EXTENDED_LAYOUT)
 
 
 def conversion_ratios_all_windows(
@@ -92,7 +78,7 @@ def conversion_ratios_all_windows(
         for block in layout.blocks
         for start in range(0, len(block.features), width)
     ]
-    rows = _labelled_rows(Shop(spark, data_dir, settings), layout)
+    rows = Shop(spark, data_dir, settings).labelled_features(layout).matrix()
     return rows.selectExpr(*SAMPLE, "item_category", *ratios)
 
 
@@ -105,29 +91,41 @@ def bag_local_features(
     pass and are published one by one, so a restart builds only those still missing.
     """
     shop, workspace = Shop(spark, data_dir, settings), Workspace(spark, output_dir)
-    notes = {"recipe": shop.recipe(BEHAVIOR_LOG), "feature_names": STANDARD_LAYOUT.names}
+    notes = shop.matrix_notes([BEHAVIOR_LOG], "label_days", "bag_count")
     tables = [workspace.table(f"bag_features/bag_{bag}") for bag in range(settings.bag_count)]
     missing = [bag for bag, table in enumerate(tables) if not table.has_notes(notes)]
     if missing:
         label_days = settings.label_days
-        counts = shop.clean_counts(label_days.widened(STANDARD_LAYOUT.span_days - 1, after=1))
+        counts = shop.clean_counts(label_days.widened(shop.layout.span_days - 1, after=1))
         counts = counts.withColumn("bag", remainder_bag(settings.bag_count))
         counts = counts.where(counts["bag"].isin(missing))
-        features = EntityFeatures.sliding(counts, label_days, STANDARD_LAYOUT, "bag")
-        columns = [*SAMPLE, "item_category", "label", "bag", *STANDARD_LAYOUT.columns]
+        features = EntityFeatures.sliding(counts, label_days, shop.layout, "bag")
+        columns = [*SAMPLE, "item_category", "label", "bag", *shop.layout.columns]
 
         def store(bag: int) -> None:
             own = features.where(f"bag = {bag}")
-            tables[bag].replace(own.attach(own.pairs()).select(*columns), notes)
+            tables[bag].replace(own.matrix().select(*columns), notes)
 
         concurrently(spark, store, missing)
     return reduce(DataFrame.unionByName, (table.read() for table in tables))
 
 
 def feature_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Screen the standard features for sparsity, spread and correlation with the label."""
-    rows = _labelled_rows(Shop(spark, data_dir, settings), STANDARD_LAYOUT)
-    return profile_features(rows, STANDARD_LAYOUT)
+    """Screen the entities' features for sparsity, spread and correlation with the label."""
+    return profile_features(Shop(spark, data_dir, settings).labelled_features())
+
+
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check whether the pairs of the last observed day look like those that the models learn from.
+
+    A sale day or a broken export shows as a large `shift`: the gap between a feature's mean on the
+    last day and on the label days, in standard deviations.
+    """
+    through_last_day = replace(
+        settings, first_label_day=settings.label_days.first, last_label_day=settings.last_day
+    )
+    features = Shop(spark, data_dir, through_last_day).labelled_features()
+    return mean_shifts(features, is_recent=f"label_day = DATE '{settings.last_day}'")
 
 
 def build_inference_set(
@@ -138,12 +136,16 @@ def build_inference_set(
     That day is the eve of `settings.prediction_day`; see also `Settings.observed_through`. Fails
     if the output folder holds a training set with other features or another order.
     """
-    shop = Shop(spark, data_dir, settings)
-    return stored_inference_set(shop, Workspace(spark, output_dir)).read()
+    shop, workspace = Shop(spark, data_dir, settings), Workspace(spark, output_dir)
+    training_set = workspace.table(TRAINING_SET)
+    if training_set.exists():
+        stored_names = training_set.notes["feature_names"]
+        matrix.check_same_features(stored_names, shop.layout.names, "the training set")
+    return stored_inference_set(shop, workspace).read()
 
 
 def recent_pair_inference_set(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build feature rows for every subset pair of the look-back, silent on the last day or not."""
-    return candidate_rows(Shop(spark, data_dir, settings), seen_within=catalog.LOOKBACK_DAYS)
+    return _candidate_rows(Shop(spark, data_dir, settings), seen_within=catalog.LOOKBACK_DAYS)

@@ -61,12 +61,11 @@ SELECT * FROM (SELECT *, ((item_id % 5 + 5) % 5)::INT AS bag FROM samples)
 
 _FEATURE_NAMES = [f"{prefix}_{name}" for prefix in ENTITY_KEYS for name in feature_formulas(prefix)]
 
+_CELLS = f"""unnest({_FEATURE_NAMES}) AS feature,
+    unnest(u_features || i_features || c_features || ui_features || uc_features) AS cell"""
+
 FEATURE_PROFILE = f"""
-WITH cells AS (
-    SELECT label, unnest({_FEATURE_NAMES}) AS feature,
-        unnest(u_features || i_features || c_features || ui_features || uc_features) AS cell
-    FROM ({FEATURE_MATRIX})
-)
+WITH cells AS (SELECT label, {_CELLS} FROM ({FEATURE_MATRIX}))
 SELECT feature, count(cell) AS sample_count, count(*) FILTER (cell = 0) AS zero_count,
     avg(cell) AS mean_value, stddev_pop(cell) AS std_value, max(cell) AS max_value,
     CASE WHEN min(cell) < max(cell) AND min(label) < max(label) THEN corr(cell, label) END
@@ -75,5 +74,18 @@ FROM (SELECT unnest({_FEATURE_NAMES}) AS feature) LEFT JOIN cells USING (feature
 GROUP BY feature
 """
 
+MEAN_SHIFTS = f"""
+WITH {LOG_EVENTS}, {CLEAN}, {label_days("2024-12-18")}, {samples(last_day="2024-12-18")},
+cells AS (
+    SELECT label_day = DATE '2024-12-18' AS recent, {_CELLS} FROM samples {_feature_joins()}
+)
+SELECT feature, avg(cell) FILTER (NOT recent) AS earlier_mean,
+    avg(cell) FILTER (recent) AS recent_mean,
+    CASE WHEN min(cell) < max(cell) THEN (recent_mean - earlier_mean) / stddev_pop(cell) END
+        AS shift
+FROM (SELECT unnest({_FEATURE_NAMES}) AS feature) LEFT JOIN cells USING (feature)
+GROUP BY feature
+"""
+
 INFERENCE_SET = _candidate_matrix(seen_within=1)
 RECENT_INFERENCE_SET = _candidate_matrix(seen_within=10)

@@ -100,6 +100,23 @@ def approx_score_cutoffs(
     return ranking.score_thresholds(Inputs(spark, data_dir).read(MODEL_SCORES), LIST, cutoffs)
 
 
+def score_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    edges: Sequence[float] = (0.001, 0.003, 0.01, 0.03, 0.1, 0.3),
+) -> DataFrame:
+    """Compare each list's scores with the real buy rates, band by band.
+
+    Models trained on thinned negatives overstate the chance of a buy. That does not harm a
+    ranking, but it must be known before scores are averaged or read as probabilities.
+    """
+    inputs = Inputs(spark, data_dir)
+    scores = ranking.best_scores(inputs.read(MODEL_SCORES), LIST)
+    labelled = evaluation.with_label(scores, evaluation.true_buys(inputs.events()))
+    return evaluation.calibration(labelled, LIST, edges)
+
+
 def stack_score_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the first day's lists how to weigh the models, and score the later days' pairs."""
     inputs = Inputs(spark, data_dir)

@@ -97,3 +97,16 @@ thresholds AS (
 SELECT thresholds.*, count(*) FILTER (score >= threshold) AS admitted
 FROM thresholds JOIN ranked USING (model_name, label_day) GROUP BY ALL
 """
+
+SCORE_BANDS = f"""
+WITH {LOG_EVENTS}, {_RANKED},
+buys AS (
+    SELECT DISTINCT user_id, item_id, event_day - 1 AS label_day, true AS bought
+    FROM events WHERE behavior_type = 4
+)
+SELECT model_name, label_day,
+    len([edge FOR edge IN [1e-3, 3e-3, 1e-2, 3e-2, 1e-1, 3e-1] IF score >= edge])::INT AS band,
+    count(*) AS listed, count(bought) AS positives, avg(score) AS mean_score,
+    positives / listed AS buy_rate
+FROM ranked LEFT JOIN buys USING (label_day, user_id, item_id) GROUP BY 1, 2, 3
+"""

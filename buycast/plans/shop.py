@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buycast.operators.catalog import STANDARD_LAYOUT, FeatureLayout
+from buycast.operators.catalog import LAYOUTS, FeatureLayout
 from buycast.operators.cleaning import drop_crawlers
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.evaluation import true_buys
@@ -24,6 +24,7 @@ class Shop:
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.settings = settings
+        self.layout = LAYOUTS[settings.feature_set]
         self.inputs = Inputs(spark, data_dir)
 
     @cached_property
@@ -45,11 +46,9 @@ class Shop:
         """The clean events of some days as count rows, the input of the feature operators."""
         return as_counts(self.clean_events(days))
 
-    def labelled_features(
-        self, layout: FeatureLayout = STANDARD_LAYOUT, label_days: DayRange | None = None
-    ) -> EntityFeatures:
-        """The features and labels of the given label days, by default those of the settings."""
-        label_days = label_days or self.settings.label_days
+    def labelled_features(self, layout: FeatureLayout | None = None) -> EntityFeatures:
+        """The features and labels of the label days, by default in the settings' layout."""
+        layout, label_days = layout or self.layout, self.settings.label_days
         counts = self.clean_counts(label_days.widened(before=layout.span_days - 1, after=1))
         return EntityFeatures.sliding(counts, label_days, layout)
 
@@ -60,7 +59,12 @@ class Shop:
             events = events.unionByName(later_events.select(*events.columns))
         return checkpointed(true_buys(events, self.subset))
 
-    def recipe(self, *tables: InputTable) -> dict[str, str]:
-        """What a stored stage was made from. A restart reuses the stage only if this is equal."""
-        settings = {name: str(value) for name, value in asdict(self.settings).items()}
-        return settings | {table.name: self.inputs.fingerprint(table) for table in tables}
+    def recipe(self, tables: Sequence[InputTable], *settings: str) -> dict[str, str]:
+        """The inputs and named settings behind a stage. A restart reuses it if they agree."""
+        inputs = {table.name: self.inputs.fingerprint(table) for table in tables}
+        return inputs | {name: str(getattr(self.settings, name)) for name in settings}
+
+    def matrix_notes(self, tables: Sequence[InputTable], *settings: str) -> dict[str, object]:
+        """The notes of a stored feature matrix: its recipe and its ordered feature names."""
+        recipe = self.recipe(tables, "crawler_rule", "feature_set", *settings)
+        return {"recipe": recipe, "feature_names": self.layout.names}

@@ -70,6 +70,7 @@ class Settings:
         holdout_day_count: How many of the last label days the experiments keep from training.
         browse_limit: Browses above which a user may be a crawler.
         buy_limit: Buys from which a heavy browser counts as a customer.
+        feature_set: What the models learn from: `standard` (265 features) or `extended` (436).
         negatives_per_positive: Class ratio to which the negatives are thinned.
         bag_count: Number of item bags, each with a model of its own.
         cutoff: A model votes for the pairs that it ranks this well or better.
@@ -83,6 +84,7 @@ class Settings:
     holdout_day_count: int = 3
     browse_limit: int = CrawlerRule.browse_limit
     buy_limit: int = CrawlerRule.buy_limit
+    feature_set: str = "standard"
     negatives_per_positive: int = 50
     bag_count: int = 5
     cutoff: int = 35_000
@@ -90,6 +92,8 @@ class Settings:
     seed: int = 7
 
     def __post_init__(self) -> None:
+        if self.feature_set not in ("standard", "extended"):
+            raise ValueError(f"feature_set must be standard or extended, not {self.feature_set}")
         counts = ("holdout_day_count", "negatives_per_positive", "bag_count", "cutoff", "min_votes")
         for name in counts:
             if getattr(self, name) < 1:

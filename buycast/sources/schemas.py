@@ -41,7 +41,7 @@ class InputTable:
             raise SchemaError(f"{self.name}: {'; '.join(faults)}")
 
     def check_filled(self, rows: DataFrame) -> None:
-        """Fail if a required column holds a null. Parquet answers this from its statistics."""
+        """Fail if a required column holds a null, naming every such column."""
         required = [name for name in self.columns if name not in self.nullable]
         gaps = rows.where(" OR ".join(f"{name} IS NULL" for name in required))
         nulls = gaps.selectExpr(*(f"count_if({name} IS NULL)" for name in required)).first()

@@ -43,6 +43,7 @@ EXPECTED_SQL = {
     "conversion_ratios_all_windows": matrices_sql.CONVERSION_RATIOS,
     "bag_local_features": matrices_sql.BAG_LOCAL_MATRIX,
     "feature_profile": matrices_sql.FEATURE_PROFILE,
+    "feature_drift": matrices_sql.MEAN_SHIFTS,
     "build_inference_set": matrices_sql.INFERENCE_SET,
     "recent_pair_inference_set": matrices_sql.RECENT_INFERENCE_SET,
     "item_interest_cycle": cycles_sql.ITEM_CYCLES,
@@ -55,8 +56,10 @@ EXPECTED_SQL = {
     "score_list_quality": score_lists_sql.LIST_QUALITY,
     "best_f1_cutoff": score_lists_sql.BEST_CUTOFFS,
     "approx_score_cutoffs": score_lists_sql.SCORE_THRESHOLDS,
+    "score_calibration": score_lists_sql.SCORE_BANDS,
     "evaluate_predictions": evaluation_sql.RUN_SCORES,
     "category_error_breakdown": evaluation_sql.CATEGORY_ERRORS,
+    "cart_rule_baseline": evaluation_sql.CART_RULE_SCORES,
     "merge_behavior_updates": increments_sql.MERGED_DAYS,
     "upsert_daily_pair_counts": increments_sql.DAILY_PAIR_COUNTS,
     "refresh_user_features": increments_sql.REFRESHED_USER_COUNTS,

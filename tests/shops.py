@@ -174,12 +174,15 @@ def odd_shop():
 
 
 def planted_shop():
-    """A shop in which exactly the pairs put in the cart are bought, on the next day."""
+    """A shop in which exactly the pairs put in the cart are bought, on the next day.
+
+    Users and items are few, so that only a pair's own features can tell.
+    """
     draw = random.Random(2)
     log = []
     for day in range(-5, 19):
-        for position, pair in enumerate(draw.sample(range(100 * 2000), 200)):
-            user, item = divmod(pair, 2000)
+        for position, pair in enumerate(draw.sample(range(100 * 200), 200)):
+            user, item = divmod(pair, 200)
             hour = draw.randrange(24)
             log.append(event(user, item, BROWSE, day, hour, item % 7))
             if position < 50:
@@ -189,5 +192,5 @@ def planted_shop():
     return {
         "behavior_log": [row for row in log if row[-1] < closed],
         "behavior_updates": [record(n, row) for n, row in enumerate(log) if row[-1] >= closed],
-        "product_subset": [(item, None, item % 7) for item in range(2000)],
+        "product_subset": [(item, None, item % 7) for item in range(200)],
     }

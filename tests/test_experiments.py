@@ -1,5 +1,7 @@
 """Hold-out experiments reach their accuracy, and convex fits their optimum."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -8,7 +10,7 @@ from buycast.functions.arrays import literal_rows
 from buycast.functions.behavior import BROWSE, BUY
 from buycast.models.holdout import Holdout, holdout_report
 from buycast.models.learners import BoostedTrees, LinearSvm, Logistic, RandomForest
-from buycast.models.model import Trial, fit_models, with_scores
+from buycast.models.model import Trial, fit_models
 from buycast.models.ridge import NotConverged, fit_ridge_logistic, weighted_cases
 from buycast.models.store import StoredModel
 from buycast.plans import experiments, matrices_sql, samples_sql
@@ -69,6 +71,19 @@ def test_lookback_spans_are_compared(spark, medium_dir, held_out_samples):
     assert [row.span_days for row in check_report(report, held_out_samples, 0.65)] == [5, 10, 20]
 
 
+def test_feature_sets_are_compared(spark, medium_dir, held_out_samples):
+    rows = check_report(experiments.compare_feature_sets(spark, medium_dir), held_out_samples, 0.7)
+    assert [row[:2] for row in rows] == [("extended", 436), ("standard", 265)]
+
+
+def test_negative_ratios_are_compared(month, held_out_samples):
+    with mock.patch.object(Holdout, "judge", autospec=True, side_effect=Holdout.judge) as judge:
+        rows = check_report(experiments.compare_negative_ratios(*month), held_out_samples, 0.7)
+    assert [row.negatives_per_positive for row in rows] == [5, 20, 50]
+    ratios = [model.counts.negatives / model.counts.positives for model in judge.call_args.args[1]]
+    assert ratios == pytest.approx([5, 20, 50], rel=0.15)
+
+
 def test_blends_are_compared(month, held_out_samples):
     rows = check_report(experiments.blend_boosted_and_forest(*month), held_out_samples, 0.7)
     assert [row.forest_percent for row in rows] == [0, 25, 50, 75, 100]
@@ -116,10 +131,10 @@ def test_reloaded_and_refitted_models_give_the_same_scores(spark, holdout, tmp_p
     for kind, model in models.items():
         StoredModel(spark, tmp_path / kind).save(model)
     reloaded = {kind: StoredModel(spark, tmp_path / kind).load() for kind in models}
-    scores = rows_of(with_scores(holdout.held_out, models))
-    assert rows_of(with_scores(holdout.held_out, reloaded)) == scores
-    refitted = fit_models(holdout.training.repartition(5), trials, holdout.seed)
-    assert rows_of(with_scores(holdout.held_out, dict(zip(models, refitted)))) == scores
+    scores = rows_of(holdout.scored(**models))
+    assert rows_of(holdout.scored(**reloaded)) == scores
+    refitted = fit_models(holdout.training.repartition(5), holdout.layout, trials, holdout.seed)
+    assert rows_of(holdout.scored(**dict(zip(models, refitted)))) == scores
 
 
 def test_held_out_labels_do_not_reach_the_training_rows(spark, tmp_path):

@@ -28,7 +28,8 @@ def test_a_missing_table_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize("job", [ingest.clean_behavior_log, predict_purchases])
 def test_nulls_in_required_columns_stop_a_job_before_it_writes(spark, tmp_path, output_dir, job):
-    data_dir = write_shop(tmp_path, behavior_log=[event(1, None, BROWSE, 1), event(1, 1, BROWSE, 1)])
+    log = [event(1, None, BROWSE, 1), event(1, 1, BROWSE, 1)]
+    data_dir = write_shop(tmp_path, behavior_log=log)
     with pytest.raises(SchemaError, match="item_id is null in 1 rows"):
         job(spark, data_dir, output_dir)
     assert not Path(output_dir).exists()
@@ -53,7 +54,8 @@ def test_every_line_is_stored_or_quarantined_once_despite_a_stop(spark, odd_dir,
         ingest.ingest_behavior_log(spark, odd_dir, output_dir)
     stored = ingest.ingest_behavior_log(spark, odd_dir, output_dir)
     quarantined = Workspace(spark, output_dir).table("quarantined_lines").read()
-    outcomes = quarantined.select("line_id", "reason").union(stored.selectExpr("line_id", "'valid'"))
+    valid = stored.selectExpr("line_id", "'valid'")
+    outcomes = valid.union(quarantined.select("line_id", "reason"))
     assert rows_of(outcomes) == [(number, outcome) for number, (_, outcome) in enumerate(LINES)]
     for row in quarantined.collect():
         assert row.raw_line == LINES[row.line_id][0] and row.file_name.endswith(".csv")

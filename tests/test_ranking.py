@@ -70,7 +70,8 @@ def test_auc_counts_ties_half(spark):
     rows = random_lists(lambda draw: draw.randrange(6) / 5)
     scores = literal_rows(spark, rows, SCORES).selectExpr("*", "INT(user_id < 20 * score) AS label")
     ranked = ranking.with_rank(scores, ["model"], ranking.best_first())
-    found = {row.model: row.roc_auc for row in evaluation.ranking_quality(ranked, ["model"], 5).head(3)}
+    quality = evaluation.ranking_quality(ranked, ["model"], cutoff=5)
+    found = {row.model: row.roc_auc for row in quality.collect()}
     assert found[1] is None
     for model in (0, 2):
         own = [(int(user < 20 * score), score) for m, user, _, score in rows if m == model]

@@ -64,7 +64,8 @@ def test_bags_are_even_when_all_ids_share_a_remainder(spark):
 
 
 def test_every_clean_item_gets_one_bag(spark, odd_dir):
-    sql = f"WITH {LOG_EVENTS}, {CLEAN} SELECT item_id, count(*) AS event_count FROM clean GROUP BY 1"
+    sql = f"""WITH {LOG_EVENTS}, {CLEAN}
+        SELECT item_id, count(*) AS event_count FROM clean GROUP BY item_id"""
     bagged = assign_item_bags(spark, odd_dir).where("bag BETWEEN 0 AND 4")
     assert_same_rows(bagged.drop("bag"), run_sql(odd_dir, sql))
 

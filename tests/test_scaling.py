@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from buycast.jobs import JOBS
 from buycast.operators import joins
-from buycast.operators.catalog import USER, standard_block
+from buycast.operators.catalog import STANDARD_LAYOUT, USER, standard_block
+from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.features import feature_table
-from buycast.operators.matrix import labelled_matrix
 from buycast.operators.rollups import as_counts
 from buycast.plans.shop import Shop
 from buycast.settings import DEFAULTS
@@ -56,7 +56,8 @@ def test_a_category_with_half_of_all_samples_is_spread(spark):
         "DATE '2024-12-05' AS event_day",
         "0 AS event_hour",
     )
-    assert largest_task_share(labelled_matrix(as_counts(events), DEFAULTS.label_days)) < 0.35
+    features = EntityFeatures.sliding(as_counts(events), DEFAULTS.label_days, STANDARD_LAYOUT)
+    assert largest_task_share(features.matrix()) < 0.35
 
 
 def test_day_filters_and_column_choices_reach_the_scan(spark, small_dir, capsys):

@@ -1,7 +1,5 @@
 """Estimates stay within their stated error of the exact answers."""
 
-from bisect import bisect_left, bisect_right
-
 import pytest
 
 from buycast.operators.sketches import heavy_browsers
@@ -16,14 +14,14 @@ def data_dir(request):
 
 
 def test_activity_quantiles(spark, data_dir):
-    counts = ", ".join(f"count(*) FILTER (behavior_type = {code}) AS b{code}" for code in range(1, 5))
+    counts = ", ".join(f"count(*) FILTER (behavior_type = {n}) AS b{n}" for n in range(1, 5))
     totals = run_sql(data_dir, f"SELECT {counts} FROM behavior_log GROUP BY user_id")
     rows = profiles.approx_user_activity_quantiles(spark, data_dir).collect()
     assert len(rows) == (20 if totals.num_rows else 0)
     for row in rows:
         values = sorted(totals[f"b{row.behavior_type}"].to_pylist())
         assert (row.user_count, row.max_total) == (len(values), values[-1])
-        places = range(bisect_left(values, row.estimate) + 1, bisect_right(values, row.estimate) + 1)
+        places = [place for place, value in enumerate(values, start=1) if value == row.estimate]
         wanted = len(values) * row.permille / 1000
         assert min(abs(place - wanted) for place in places) <= 0.0005 * len(values) + 1
 
