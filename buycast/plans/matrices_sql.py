@@ -22,7 +22,7 @@ def _feature_joins(
     columns: Callable[[str], str] = _standard_array, source: str = "clean", within: str = ""
 ) -> str:
     return "\n".join(
-        f"""JOIN (
+        f"""LEFT JOIN (
     SELECT {keys}{within}, label_day, {columns(prefix)}
     FROM ({lookbacks(keys + within, feature_formulas(prefix), source)})
 ) USING ({keys}{within}, label_day)"""
