@@ -61,11 +61,17 @@ def join_lookup(
         lookup = checkpointed(lookup)
         size = lookup_bytes(lookup)
     if size <= broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(keys), how)
+        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    else:
+        joined = salted_join(rows, lookup, keys, how, _sampled_hot_keys(rows, keys))
+    return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
+
+
+def _sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / task_rows(rows.sparkSession))
     sample = rows.select(*keys).sample(fraction, seed=0)
     estimates = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("key_rows"))
-    return salted_join(rows, lookup, keys, how, hot_keys(estimates, keys, "key_rows"))
+    return hot_keys(estimates, keys, "key_rows")
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size_column: str) -> DataFrame:
