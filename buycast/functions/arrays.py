@@ -11,11 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_SLICES = 4
 
-def pick_sql(array: str, positions: Sequence[int]) -> str:
-    """SQL for an array's elements at the given 0-based positions, consecutive ones as a slice."""
+
+def pick_sql(column: str, positions: Sequence[int]) -> str:
+    """SQL for an array column's elements at the given 0-based positions.
+
+    Slices are fastest, but many of them make the generated code too long for the JVM to compile.
+    """
     runs = [list(run) for _, run in groupby(enumerate(positions), lambda at: at[1] - at[0])]
-    slices = ", ".join(f"slice({array}, {run[0][1] + 1}, {len(run)})" for run in runs)
+    if len(runs) > MAX_SLICES:
+        return f"transform(array({', '.join(map(str, positions))}), at -> {column}[at])"
+    slices = ", ".join(f"slice({column}, {run[0][1] + 1}, {len(run)})" for run in runs)
     return f"concat({slices})"
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -33,13 +35,14 @@ class ModelInput:
 
     def vector(self, layout: FeatureLayout) -> Column:
         """This input as an MLlib vector, from a matrix row of the given layout."""
-        positions = {name: position for position, name in enumerate(layout.names)}
-        unknown = [name for name in self.names if name not in positions]
+        unknown = [name for name in self.names if name not in layout.places]
         if unknown:
             raise FeatureMismatch(f"the rows lack the features {', '.join(unknown)}")
-        values = f"concat({', '.join(layout.columns)})"
-        if list(self.names) != layout.names:
-            values = pick_sql(values, [positions[name] for name in self.names])
+        parts = [
+            pick_sql(column, [position for _, position in places])
+            for column, places in groupby(map(layout.places.get, self.names), itemgetter(0))
+        ]
+        values = f"concat({', '.join(parts)})"
         if self.log_scale:
             values = f"transform({values}, value -> log1p(value))"
         return array_to_vector(F.expr(values))

@@ -242,20 +242,24 @@ class FeatureLayout:
         return [name for names in self.arrays.values() for name in names]
 
     @cached_property
-    def elements(self) -> dict[str, str]:
-        """For each feature, the SQL that picks it from its array."""
+    def places(self) -> dict[str, tuple[str, int]]:
+        """Each feature's array column and its position in it."""
         return {
-            name: f"{column}[{position}]"
+            name: (column, position)
             for column, names in self.arrays.items()
             for position, name in enumerate(names)
         }
 
+    def element_sql(self, name: str) -> str:
+        """SQL that picks one feature from its array."""
+        return "get({}, {})".format(*self.places[name])
+
     @property
     def array_sql(self) -> list[str]:
         """SQL for all array columns of a row that has those of the blocks."""
         arrays = [block.column for block in self.blocks]
         if self.shares:
-            events = {e: self.elements[f"{e.prefix}_events_{LOOKBACK_DAYS}d"] for e in ENTITIES}
+            events = {e: self.element_sql(f"{e.prefix}_events_{LOOKBACK_DAYS}d") for e in ENTITIES}
             ratios = ", ".join(ratio_sql(events[a], events[b]) for a, b in self.shares)
             arrays.append(f"array({ratios}) AS {SHARES_COLUMN}")
         return arrays

@@ -22,6 +22,7 @@ HASH_ENTRY_BYTES = 48
 VALUE_BYTES = 8
 SAMPLED_ROWS_PER_TASK = 50
 MAX_SALTED_KEYS = 10_000
+MAX_SALTS = 100_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -31,7 +32,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows that one task can comfortably sort or join."""
-    return int(spark.conf.get(TASK_ROWS_CONF, "1000000"))
+    return int(spark.conf.get(TASK_ROWS_CONF, "250000"))
 
 
 def row_bytes(values: int) -> int:
@@ -80,8 +81,9 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size_column: str) -> DataFra
     `sizes` has one row per key. Only the hottest keys are listed, which bounds the list. A key
     that is left out is joined like any other, so the sizes may be estimates.
     """
-    salts = f"CAST(ceil({size_column} / {task_rows(sizes.sparkSession)}) AS INT) AS salts"
-    hot = sizes.selectExpr(*keys, salts).where("salts > 1")
+    limit = task_rows(sizes.sparkSession)
+    salts = f"INT(least(ceil({size_column} / {limit}), {MAX_SALTS})) AS salts"
+    hot = sizes.where(f"{size_column} > {limit}").selectExpr(*keys, salts)
     return checkpointed(hot.orderBy(F.desc("salts")).limit(MAX_SALTED_KEYS))
 
 

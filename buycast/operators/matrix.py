@@ -41,7 +41,7 @@ def candidate_matrix(
 def as_columns(matrix: DataFrame, layout: FeatureLayout) -> DataFrame:
     """The matrix with one named column per feature in place of the arrays."""
     leading = [name for name in matrix.columns if name not in layout.columns]
-    elements = [f"{element} AS {name}" for name, element in layout.elements.items()]
+    elements = [f"{layout.element_sql(name)} AS {name}" for name in layout.names]
     return matrix.selectExpr(*leading, *elements)
 
 

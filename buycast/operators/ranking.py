@@ -89,10 +89,11 @@ def _score_floors(scores: DataFrame, lists: Sequence[str], wanted: int) -> DataF
 def top_ranked(scores: DataFrame, lists: Sequence[str], cutoff: int) -> DataFrame:
     """The best `cutoff` pairs of each list with their `pair_rank`; a shorter list stays whole.
 
-    Unusable scores are ignored, and a repeated pair keeps its highest score.
+    Unusable scores are ignored, and a repeated pair keeps its highest score. Heads that a mass of
+    ties or a very large cut-off makes long are ranked in slices.
     """
     heads, longest = contenders(scores, lists, cutoff)
-    if longest <= task_rows(scores.sparkSession):
+    if longest <= min(4 * cutoff, task_rows(scores.sparkSession)):
         in_order = Window.partitionBy(*lists).orderBy(*best_first())
         ranked = heads.withColumn("pair_rank", F.row_number().over(in_order).cast("long"))
     else:

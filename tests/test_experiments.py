@@ -188,7 +188,7 @@ def test_logistic_weights_are_the_optimum(spark, request, folder):
     terms = [f"ui_{b}_{n}d" for b in ("browse", "fav", "cart", "buy") for n in (10, 5, 3, 2, 1)]
     expected = dict(zip([*terms, "intercept"], np.exp(weights)))
     found = dict(rows_of(experiments.logistic_weights_converged(spark, data_dir)))
-    assert found == pytest.approx(expected, rel=2e-4)
+    assert found == pytest.approx(expected, rel=1e-6)
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
@@ -204,7 +204,7 @@ def test_stacked_lists_are_the_optimum(spark, request, folder):
     weights = newton_optimum(cases[is_first], labels, np.ones(cases.shape[1] + 1))
     expected = 1 / (1 + np.exp(-cases[~is_first] @ weights[:-1] - weights[-1]))
     found = {row[:3]: row[3] for row in stack_score_lists(spark, data_dir).collect()}
-    assert found == pytest.approx(expected.to_dict(), rel=5e-4)
+    assert found == pytest.approx(expected.to_dict(), rel=1e-6)
 
 
 def test_convex_fits_of_empty_tables_have_no_rows(spark, empty_dir):
@@ -214,12 +214,12 @@ def test_convex_fits_of_empty_tables_have_no_rows(spark, empty_dir):
 
 def test_a_penalised_intercept_is_finite_with_one_label_and_a_constant_input(spark):
     cases = weighted_cases(spark.range(40).selectExpr("array(0.5D) AS inputs", "0 AS label"))
-    fit = fit_ridge_logistic(cases, penalty=1 / 40, penalise_intercept=True)
+    fit = fit_ridge_logistic(cases, 1, penalty=1 / 40, penalise_intercept=True)
     expected = newton_optimum(np.full(40, 0.5), np.zeros(40), np.ones(2))
-    assert [*fit.weights, fit.intercept] == pytest.approx(expected, abs=1e-4)
+    assert [*fit.weights, fit.intercept] == pytest.approx(expected, abs=1e-6)
 
 
 def test_a_fit_that_is_cut_short_fails(spark):
     rows = spark.range(99).selectExpr("array(id / 9, id % 7) AS inputs", "INT(id > 70) AS label")
     with pytest.raises(NotConverged, match="from its optimum"):
-        fit_ridge_logistic(weighted_cases(rows), penalty=0.001, max_iterations=1)
+        fit_ridge_logistic(weighted_cases(rows), 2, penalty=0.001, max_iterations=1)
