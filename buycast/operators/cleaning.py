@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.functions.behavior import count_behaviors
+from buycast.functions.behavior import count_behaviors, sum_counts
 from buycast.operators.joins import join_lookup, lookup_bytes
+from buycast.operators.rollups import as_counts
 from buycast.settings import CrawlerRule
 
 
@@ -15,9 +16,9 @@ def user_totals(events: DataFrame) -> DataFrame:
     return events.groupBy("user_id").agg(*count_behaviors())
 
 
-def find_crawlers(totals: DataFrame, rule: CrawlerRule) -> DataFrame:
-    """The `user_id` of everyone whose totals match the crawler rule."""
-    return totals.where(rule.matches()).select("user_id")
+def find_crawlers(counts: DataFrame, rule: CrawlerRule) -> DataFrame:
+    """The `user_id` of everyone whose behaviour counts, added up, match the crawler rule."""
+    return counts.groupBy("user_id").agg(*sum_counts()).where(rule.matches()).select("user_id")
 
 
 def without_users(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -38,8 +39,8 @@ def drop_crawlers(
     Users are judged on `history`, by default the events themselves. Pass the whole log when
     `events` is a slice of it, or the days up to a cut to keep later behaviour out of the verdict.
     """
-    totals = user_totals(events if history is None else history)
-    return without_users(events, find_crawlers(totals, rule))
+    counts = as_counts(events if history is None else history)
+    return without_users(events, find_crawlers(counts, rule))
 
 
 def restrict_to_subset(rows: DataFrame, subset: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """The features of all five entities from one pass over the log, and attaching them to pairs.
 
 Every count row is copied once per entity under generic keys. One aggregation and one window then
-serve all entities, instead of five scans and ten shuffles. The result is staged by entity, which
+serve all entities, instead of five scans and ten shuffles. The result is written down, which
 tells the exact size and the hot keys of each join before it runs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
@@ -21,19 +21,19 @@ from buycast.operators import joins
 from buycast.operators.catalog import ENTITIES, USER_ITEM, Entity, FeatureLayout
 from buycast.operators.features import feature_array, sliding_measures, trailing_measures
 from buycast.settings import DayRange
-from buycast.sources.workspace import staged
+from buycast.sources.workspace import checkpointed, staged
 
 _KEYS = ("first_key", "second_key", "entity")
 
 
 class _Size(NamedTuple):
     rows: int
-    most_events: int
+    most_events: float
 
 
 @dataclass(frozen=True)
 class EntityFeatures:
-    """Staged feature rows of users, items, categories, user-item and user-category pairs.
+    """Stored feature rows of users, items, categories, user-item and user-category pairs.
 
     `scope` names the columns that, besides the entity's ids, identify a row: the label day, and
     the bag where each bag has features of its own.
@@ -61,7 +61,9 @@ class EntityFeatures:
             aggregates=["min(item_category) AS item_category", "sum(events) AS recent_events"],
             labelled=True,
         )
-        return cls._stage(measures, layout, within, ["label_day"], ["item_category", "label"])
+        scope = ("label_day", *within)
+        rows = _feature_rows(measures, layout, *scope, "item_category", "label")
+        return cls._measured(layout, scope, staged(rows, "entity", *within))
 
     @classmethod
     def on_day(
@@ -87,22 +89,13 @@ class EntityFeatures:
                 "BIGINT(sum(IF(age = 0, events, 0L))) AS day_events",
             ],
         )
-        measures = measures.where("recent_events > 0")
-        return cls._stage(measures, layout, [], [], ["item_category", "day_events"])
+        rows = _feature_rows(measures, layout, "item_category", "day_events")
+        return cls._measured(layout, (), checkpointed(rows.where("recent_events > 0")))
 
     @classmethod
-    def _stage(
-        cls,
-        measures: DataFrame,
-        layout: FeatureLayout,
-        within: Sequence[str],
-        day_key: Sequence[str],
-        pair_columns: Sequence[str],
+    def _measured(
+        cls, layout: FeatureLayout, scope: tuple[str, ...], rows: DataFrame
     ) -> EntityFeatures:
-        scope = (*day_key, *within)
-        values = f"{feature_array(layout.features)} AS features"
-        columns = [*_KEYS, *scope, *pair_columns, "recent_events", values]
-        rows = staged(measures.selectExpr(*columns), "entity", *within)
         sizes = dict.fromkeys(ENTITIES, _Size(0, 0))
         totals = rows.groupBy("entity").agg(F.count("*"), F.max("recent_events"))
         sizes.update({ENTITIES[number]: _Size(*size) for number, *size in totals.collect()})
@@ -153,6 +146,11 @@ class EntityFeatures:
         return rows.selectExpr(*leading, *self.layout.array_sql)
 
 
+def _feature_rows(measures: DataFrame, layout: FeatureLayout, *columns: str) -> DataFrame:
+    values = f"{feature_array(layout.features)} AS features"
+    return measures.selectExpr(*_KEYS, *columns, "recent_events", values)
+
+
 def _per_entity(counts: DataFrame) -> DataFrame:
     def key(position: int) -> str:
         cases = " ".join(

@@ -8,8 +8,7 @@ run that is stopped anywhere or repeated ends in the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -40,6 +39,10 @@ def _unapplied(delivered: StoredTable, table: StoredTable) -> DataFrame:
     return delivered.read(after_version=table.notes.get("landing", 0))
 
 
+def _distinct_keys(keys: Sequence[str], *sources: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(*keys) for rows in sources)).distinct()
+
+
 def _stored_daily_counts(
     workspace: Workspace, name: str, keys: Sequence[str], inputs: Inputs
 ) -> StoredTable:
@@ -65,21 +68,33 @@ def _upsert_counts(table: StoredTable, keys: Sequence[str], delivered: StoredTab
     return table.read()
 
 
-@dataclass(frozen=True)
-class _Slide:
-    """How a table's label days move from those it holds to those now wanted."""
+class _SlidingTable:
+    """A table by label day that notes which days it covers, so that it can slide on to others."""
 
-    added: list[date]
-    retired: list[date]
+    def __init__(
+        self, table: StoredTable, first_days: DayRange, build: Callable[[], DataFrame]
+    ) -> None:
+        """Build the table for `first_days` if it is missing, and aim at one day more."""
+        if not table.exists():
+            table.replace(build(), self._notes(first_days, landing=0))
+        covered = set(DayRange(*map(date.fromisoformat, table.notes["label_days"])))
+        self.table = table
+        self.days = first_days.widened(after=1)
+        self.new_days = sorted(set(self.days) - covered)
+        self._retired_days = covered - set(self.days)
 
-    @classmethod
-    def of(cls, table: StoredTable, wanted: DayRange) -> _Slide:
-        held = set(DayRange(*map(date.fromisoformat, table.notes["label_days"])))
-        return cls(sorted(set(wanted) - held), sorted(held - set(wanted)))
+    def read(self, days: Iterable[date]) -> DataFrame:
+        """The stored rows of some label days."""
+        return self.table.read().where(F.col("label_day").isin(list(days)))
 
+    def publish(self, rows: DataFrame, days: Iterable[date], landing: int) -> DataFrame:
+        """Replace some days by `rows`, drop the days left behind, and return the whole table."""
+        notes = self._notes(self.days, landing)
+        return self.table.replace_partitions(rows, [*days, *self._retired_days], notes).read()
 
-def _coverage_notes(label_days: DayRange, landing: int) -> dict[str, object]:
-    return {"label_days": [str(label_days.first), str(label_days.last)], "landing": landing}
+    @staticmethod
+    def _notes(days: DayRange, landing: int) -> dict[str, object]:
+        return {"label_days": [str(days.first), str(days.last)], "landing": landing}
 
 
 def merge_behavior_updates(
@@ -129,30 +144,24 @@ def refresh_user_features(
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
     daily_table = _stored_daily_counts(workspace, "daily_user_counts", USER.keys, inputs)
-    table = workspace.table("user_rolling_counts", "label_day")
 
     def features(daily: DataFrame, label_days: DayRange) -> DataFrame:
-        totals = daily.groupBy("user_id").agg(*sum_counts())
-        kept = without_users(daily, find_crawlers(totals, settings.crawler_rule))
+        kept = without_users(daily, find_crawlers(daily, settings.crawler_rule))
         return feature_table(kept, USER.keys, rolling_counts(), label_days)
 
-    if not table.exists():
-        first = features(daily_table.read(), settings.feature_days)
-        table.replace(first, _coverage_notes(settings.feature_days, landing=0))
-
+    stored = _SlidingTable(
+        workspace.table("user_rolling_counts", "label_day"),
+        settings.feature_days,
+        lambda: features(daily_table.read(), settings.feature_days),
+    )
     delivered = _land_delivery(inputs, workspace)
     daily = _upsert_counts(daily_table, USER.keys, delivered)
-    label_days = settings.feature_days.widened(after=1)
-    slide = _Slide.of(table, label_days)
-    uncovered = daily.where(F.col("event_day").isin(slide.added)).select("user_id")
-    active = _unapplied(delivered, table).select("user_id")
-    changed = checkpointed(active.union(uncovered).distinct())
+    on_new_days = daily.where(F.col("event_day").isin(stored.new_days))
+    changed = _distinct_keys(USER.keys, _unapplied(delivered, stored.table), on_new_days)
     history = checkpointed(of_users(daily, changed))
-    days = distinct_days(history.where(label_days.holds("event_day")), "event_day")
-    others = without_users(table.read().where(F.col("label_day").isin(days)), changed)
-    rows = others.unionByName(features(history, label_days))
-    notes = _coverage_notes(label_days, delivered.version)
-    return table.replace_partitions(rows, [*days, *slide.retired], notes).read()
+    days = distinct_days(history.where(stored.days.holds("event_day")), "event_day")
+    rows = without_users(stored.read(days), changed).unionByName(features(history, stored.days))
+    return stored.publish(rows, days, delivered.version)
 
 
 def backfill_labels(
@@ -165,46 +174,38 @@ def backfill_labels(
     `previous_label` is a sample's label when `backfilled_samples` was first stored, if it had one.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    log = inputs.events()
+    log, rule = inputs.events(), settings.crawler_rule
     log_totals = workspace.table("log_user_totals").ensure({}, lambda: user_totals(log)).read()
-    table = workspace.table("backfilled_samples", "label_day")
-    if not table.exists():
-        events = without_users(log, find_crawlers(log_totals, settings.crawler_rule))
-        first = labelled_samples(events, settings.label_days)
-        first = first.selectExpr(*SAMPLE, "label", "label AS previous_label")
-        table.replace(first, _coverage_notes(settings.label_days, landing=0))
 
+    def first_samples() -> DataFrame:
+        events = log.where(settings.label_days.widened(after=1).holds("event_day"))
+        events = without_users(events, find_crawlers(log_totals, rule))
+        samples = labelled_samples(events, settings.label_days)
+        return samples.selectExpr(*SAMPLE, "label", "label AS previous_label")
+
+    table = workspace.table("backfilled_samples", "label_day")
+    stored = _SlidingTable(table, settings.label_days, first_samples)
     delivered = _land_delivery(inputs, workspace)
-    all_delivered, new_events = delivered.read(), _unapplied(delivered, table)
-
-    def crawlers_after(events: DataFrame) -> DataFrame:
-        totals = log_totals.unionByName(user_totals(events)).groupBy("user_id").agg(*sum_counts())
-        return checkpointed(find_crawlers(totals, settings.crawler_rule))
-
-    crawlers = crawlers_after(all_delivered)
-    earlier_crawlers = crawlers_after(all_delivered.join(new_events, "record_id", "left_anti"))
-    label_days = settings.label_days.widened(after=1)
-    slide = _Slide.of(table, label_days)
-
-    events = log.unionByName(all_delivered.select(*log.columns))
-    events = events.where(label_days.widened(after=1).holds("event_day"))
-    reasons = [
-        new_events,
-        events.where(F.col("event_day").isin(slide.added)),
-        of_users(events, earlier_crawlers.subtract(crawlers)),
-    ]
-    pairs = reduce(DataFrame.union, (rows.select(*PAIR) for rows in reasons)).distinct()
-    history = join_lookup(events, without_users(pairs, crawlers), PAIR, "left_semi")
-    relabelled = checkpointed(labelled_samples(history, label_days).select(*SAMPLE, "label"))
-
-    stored = table.read().where(label_days.holds("label_day"))
-    deleted = of_users(stored, crawlers.subtract(earlier_crawlers))
+    new_events = _unapplied(delivered, table)
+    crawlers, earlier_crawlers = (
+        checkpointed(find_crawlers(log_totals.unionByName(user_totals(events)), rule))
+        for events in (delivered.read(), delivered.read().join(new_events, "record_id", "anti"))
+    )
+
+    events = log.unionByName(delivered.read().select(*log.columns))
+    events = events.where(stored.days.widened(after=1).holds("event_day"))
+    on_new_days = events.where(F.col("event_day").isin(stored.new_days))
+    restored = of_users(events, earlier_crawlers.subtract(crawlers))
+    pairs = without_users(_distinct_keys(PAIR, new_events, on_new_days, restored), crawlers)
+    relabelled = labelled_samples(join_lookup(events, pairs, PAIR, "left_semi"), stored.days)
+    relabelled = checkpointed(relabelled.drop("item_category"))
+
+    deleted = of_users(stored.read(stored.days), crawlers.subtract(earlier_crawlers))
     days = distinct_days(relabelled.unionByName(deleted.drop("previous_label")), "label_day")
     rows = (
-        without_users(stored.where(F.col("label_day").isin(days)), crawlers)
+        without_users(stored.read(days), crawlers)
         .unionByName(relabelled, allowMissingColumns=True)
         .groupBy(*SAMPLE)
         .agg(F.max("label").alias("label"), F.max("previous_label").alias("previous_label"))
     )
-    notes = _coverage_notes(label_days, delivered.version)
-    return table.replace_partitions(rows, [*days, *slide.retired], notes).read()
+    return stored.publish(rows, days, delivered.version)

@@ -76,6 +76,8 @@ class Settings:
         cutoff: A model votes for the pairs that it ranks this well or better.
         min_votes: Votes that a pair needs to be predicted.
         seed: Seed of the thinning and of the models.
+        files_per_batch: The most input files that a stream takes in at once.
+        poll_seconds: How often a stream looks for new files. With 0 it ends once it has caught up.
     """
 
     prediction_day: date = date(2024, 12, 19)
@@ -90,6 +92,8 @@ class Settings:
     cutoff: int = 35_000
     min_votes: int = 3
     seed: int = 7
+    files_per_batch: int = 1_000
+    poll_seconds: int = 0
 
     def __post_init__(self) -> None:
         if self.feature_set not in ("standard", "extended"):

@@ -78,9 +78,14 @@ class Versions:
 
     def latest(self) -> int:
         """The current version's number, 0 before the first."""
-        while self._folder.exists(self._name(self._known + 1)):
-            self._known += 1
-        return self._known
+        number, stride = self._known, 1
+        while stride:
+            if self._folder.exists(self._name(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        self._known = number
+        return number
 
     def read(self, number: int) -> dict[str, Any]:
         """The document of one version; that of version 0 is empty."""

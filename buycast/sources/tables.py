@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
@@ -113,6 +114,15 @@ class StoredTable:
         """Add `rows` without touching any stored file."""
         return self._write(rows, lambda folder: True, notes)
 
+    def compact(self, max_folders: int = 20) -> StoredTable:
+        """Rewrite the days that appends have spread over more than `max_folders` folders."""
+        spread = Counter(folder.split("/")[1].partition("=")[2] for folder in self.folders)
+        crowded = [value for value, count in spread.items() if count > max_folders]
+        if not crowded:
+            return self
+        rows = self.read().where(F.col(self.partition_by[0]).cast("string").isin(crowded))
+        return self.replace_partitions(rows, crowded)
+
     def _write(
         self,
         rows: DataFrame,

@@ -8,28 +8,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from buycast.plans.shop import Shop
+from buycast.sources.schemas import InputTable
 from buycast.sources.tables import StoredTable, no_rows
 from buycast.sources.workspace import Workspace
 
 COMPACT_EVERY = 10
 
 
-def drain(
-    stream: DataFrame, handle: Callable[[DataFrame, int], object], workspace: Workspace, name: str
-) -> None:
-    """Hand everything that has arrived since the saved progress to `handle`, batch by batch.
+class StreamRun:
+    """One stream job: its source, its output folder and its saved progress under `name`."""
 
-    An aggregating stream hands over the groups that changed. After a stop Spark repeats the
-    unfinished batch under the same id, which `handle` must tolerate.
-    """
-    (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", workspace.path(f"progress/{name}"))
-        .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    def __init__(self, shop: Shop, output_dir: str | None, name: str) -> None:
+        self.workspace = Workspace(shop.spark, output_dir)
+        self._shop = shop
+        self._name = name
+
+    def events(self, table: InputTable) -> DataFrame:
+        """The log or its updates as a stream."""
+        return self._shop.inputs.event_stream(table, self._shop.settings.files_per_batch)
+
+    def table(self, *partition_by: str) -> StoredTable:
+        """The table that holds the job's result."""
+        return self.workspace.table(self._name, *partition_by)
+
+    def feed(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
+        """Hand everything that has arrived since the saved progress to `handle`, batch by batch.
+
+        An aggregating stream hands over the groups that changed. After a stop Spark repeats the
+        unfinished batch under the same id, which `handle` must tolerate.
+        """
+        seconds = self._shop.settings.poll_seconds
+        trigger = {"processingTime": f"{seconds} seconds"} if seconds else {"availableNow": True}
+        (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", self.workspace.path(f"progress/{self._name}"))
+            .foreachBatch(handle)
+            .trigger(**trigger)
+            .start()
+            .awaitTermination()
+        )
+
+    def keep_current(self, stream: DataFrame, keys: Sequence[str], *partition_by: str) -> DataFrame:
+        """Upsert an aggregating stream into the job's table and return the current rows."""
+        table = LiveTable(self.table(*partition_by), keys)
+        self.feed(stream, table.write)
+        return table.create(stream.schema).read()
 
 
 class LiveTable:
@@ -87,12 +111,3 @@ class LiveSums(LiveTable):
         counts = [name for name in rows.columns if name not in (*self._keys, "batch_id")]
         sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
         return rows.groupBy(*self._keys).agg(*sums, F.max("batch_id").alias("batch_id"))
-
-
-def keep_current(
-    stream: DataFrame, workspace: Workspace, name: str, keys: Sequence[str], *partition_by: str
-) -> DataFrame:
-    """Drain an aggregating stream into the live table `name` and return its current rows."""
-    table = LiveTable(workspace.table(name, *partition_by), keys)
-    drain(stream, table.write, workspace, name)
-    return table.create(stream.schema).read()

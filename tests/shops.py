@@ -90,11 +90,13 @@ def record(record_id, row):
 
 
 def write_rows(path, name, rows):
-    """Write rows of the named input table as one Parquet file."""
+    """Write rows of the named input table as one Parquet file, which appears all at once."""
     schema = pa.schema([(c, _ARROW_TYPES[kind]) for c, kind in TABLES[name].columns.items()])
     columns = list(zip(*rows)) or [[] for _ in schema]
-    Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(dict(zip(schema.names, map(list, columns))), schema), path)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name("_arriving")
+    pq.write_table(pa.table(dict(zip(schema.names, map(list, columns))), schema), hidden)
+    hidden.rename(path)
 
 
 def write_shop(folder, **tables):

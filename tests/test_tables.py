@@ -62,6 +62,14 @@ def test_foreign_files_and_earlier_readers_are_unharmed(spark, table, output_dir
     assert Path(output_dir, "keep.txt").exists()
 
 
+def test_compaction_merges_only_crowded_partitions(spark, table):
+    table.replace(parts(spark, (1, 0), (2, 0)))
+    for value in (1, 2):
+        table.append(parts(spark, (2, value))).compact(max_folders=2)
+    assert [folder[:8] for folder in table.folders] == ["write=v1", "write=v4"]
+    assert rows_of(StoredTable(spark, table.path).read()) == [(1, 0), (2, 0), (2, 1), (2, 2)]
+
+
 def test_ensure_builds_only_for_new_notes(spark, table):
     build = mock.Mock(return_value=parts(spark, (1, 1)))
     table.ensure({"seed": 1}, build).ensure({"seed": 1}, build).ensure({"seed": 2}, build)
