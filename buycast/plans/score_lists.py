@@ -14,6 +14,7 @@ from buycast.functions.scores import f1_score
 from buycast.models.stacking import stack_lists
 from buycast.operators import evaluation, ranking, voting
 from buycast.plans.shop import Shop
+from buycast.session import together
 from buycast.settings import DEFAULTS, Settings
 from buycast.sources.inputs import Inputs
 from buycast.sources.schemas import MODEL_SCORES, PAIR
@@ -58,8 +59,8 @@ def vote_cutoff_sweep(
 ) -> DataFrame:
     """Rank once, then vote and evaluate for a grid of cut-offs and least numbers of votes."""
     shop = Shop(spark, data_dir)
-    top = _top(shop.inputs, max(cutoffs))
-    return evaluation.evaluate_votes(top, shop.truth(), cutoffs, vote_limits)
+    top, truth = together(spark, lambda: _top(shop.inputs, max(cutoffs)), shop.truth)
+    return evaluation.evaluate_votes(top, truth, cutoffs, vote_limits)
 
 
 def model_agreement(
@@ -74,8 +75,8 @@ def score_list_quality(
 ) -> DataFrame:
     """Judge each list by its F1 at the cut-off and by its exact ROC AUC."""
     shop = Shop(spark, data_dir)
-    truth = shop.truth()
-    labelled = evaluation.with_label(_fully_ranked(shop.inputs), truth)
+    ranked, truth = together(spark, lambda: _fully_ranked(shop.inputs), shop.truth)
+    labelled = evaluation.with_label(ranked, truth)
     quality = evaluation.ranking_quality(labelled, LIST, settings.cutoff)
     f1 = f1_score(predicted=f"least(listed, {settings.cutoff})")
     return evaluation.with_actual(quality, truth).select(
@@ -86,7 +87,8 @@ def score_list_quality(
 def best_f1_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, over every possible length, the cut-off at which each list reaches its best F1."""
     shop = Shop(spark, data_dir)
-    return evaluation.best_cutoffs(_fully_ranked(shop.inputs), shop.truth(), LIST)
+    ranked, truth = together(spark, lambda: _fully_ranked(shop.inputs), shop.truth)
+    return evaluation.best_cutoffs(ranked, truth, LIST)
 
 
 def approx_score_cutoffs(

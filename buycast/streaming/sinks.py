@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,23 @@ from buycast.sources.tables import StoredTable, no_rows
 from buycast.sources.workspace import Workspace
 
 COMPACT_EVERY = 10
+ADAPTIVE_CONF = "spark.sql.adaptive.enabled"
+
+BatchHandler = Callable[[DataFrame, int], object]
+
+
+def _handle_adaptively(handle: BatchHandler, batch: DataFrame, batch_id: int) -> None:
+    """Spark turns adaptive execution off in a stateful stream's own session.
+
+    The sink's batch work needs it back, or every state partition would write a file for every day.
+    """
+    conf = batch.sparkSession.conf
+    before = conf.get(ADAPTIVE_CONF)
+    conf.set(ADAPTIVE_CONF, "true")
+    try:
+        handle(batch, batch_id)
+    finally:
+        conf.set(ADAPTIVE_CONF, before)
 
 
 class StreamRun:
@@ -32,7 +50,7 @@ class StreamRun:
         """The table that holds the job's result."""
         return self.workspace.table(self._name, *partition_by)
 
-    def feed(self, stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
+    def feed(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Hand everything that has arrived since the saved progress to `handle`, batch by batch.
 
         An aggregating stream hands over the groups that changed. After a stop Spark repeats the
@@ -43,7 +61,7 @@ class StreamRun:
         (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", self.workspace.path(f"progress/{self._name}"))
-            .foreachBatch(handle)
+            .foreachBatch(partial(_handle_adaptively, handle))
             .trigger(**trigger)
             .start()
             .awaitTermination()

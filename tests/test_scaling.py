@@ -10,10 +10,11 @@ from buycast.operators import joins
 from buycast.operators.catalog import STANDARD_LAYOUT, USER, standard_block
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.features import feature_table
+from buycast.operators.ranking import best_first, with_rank
 from buycast.operators.rollups import as_counts
 from buycast.plans.shop import Shop
 from buycast.settings import DEFAULTS
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 
 def largest_task_share(frame):
@@ -60,6 +61,22 @@ def test_a_category_with_half_of_all_samples_is_spread(spark):
     assert largest_task_share(features.matrix()) < 0.35
 
 
+def lose_all_shuffle_output(spark):
+    """Make Spark forget every shuffle file, as it does when their executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_ranks_survive_the_loss_of_an_executor(spark):
+    scores = spark.range(5_000).selectExpr("id", "id % 2 AS model", "id % 7 AS score")
+    ranked = with_rank(scores, ["model"], best_first(["id"]))
+    before = rows_of(ranked)
+    lose_all_shuffle_output(spark)
+    assert rows_of(ranked) == before
+    assert sorted(row[-1] for row in before) == sorted([*range(1, 2_501)] * 2)
+
+
 def test_day_filters_and_column_choices_reach_the_scan(spark, small_dir, capsys):
     JOBS["class_balance"](spark, small_dir).explain("formatted")
     plan = capsys.readouterr().out
