@@ -5,14 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import asdict, is_dataclass, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buycast.jobs import JOBS, Job
 from buycast.session import build_session
-from buycast.settings import Settings
 from buycast.sources.exports import export
 from buycast.sources.inputs import TEXT_FORMATS, TYPED_FORMATS
 
@@ -30,8 +30,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--export", help="new folder to copy the result to, as plain files")
         command.add_argument("--format", default="parquet", choices=TYPED_FORMATS + TEXT_FORMATS)
         defaults = _options(job)
-        if "settings" in parameters:
-            defaults |= {field.name: field.default for field in fields(Settings)}
+        for group in _option_groups(job).values():
+            defaults |= asdict(group)
         for option, default in defaults.items():
             _add_flag(command, option, default)
     return parser
@@ -42,6 +42,12 @@ def _options(job: Job) -> dict[str, object]:
     return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
 
 
+def _option_groups(job: Job) -> dict[str, Any]:
+    """The job's settings and learner, each of whose fields is a flag."""
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if is_dataclass(p.default)}
+
+
 def _add_flag(command: argparse.ArgumentParser, name: str, default: object) -> None:
     many = isinstance(default, tuple)
     example = default[0] if many else default
@@ -60,8 +66,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     keywords = {name: given[name] for name in _options(job)}
     if "output" in given:
         keywords["output_dir"] = arguments.output
-    if "settings" in inspect.signature(job).parameters:
-        keywords["settings"] = Settings(**{f.name: given[f.name] for f in fields(Settings)})
+    for name, group in _option_groups(job).items():
+        keywords[name] = replace(group, **{field: given[field] for field in asdict(group)})
     return job(spark, arguments.data, **keywords)
 
 

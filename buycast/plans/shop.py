@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from buycast.operators.catalog import LAYOUTS, FeatureLayout
-from buycast.operators.cleaning import drop_crawlers
+from buycast.operators.cleaning import find_crawlers
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.evaluation import true_buys
+from buycast.operators.joins import join_lookup, lookup_bytes
 from buycast.operators.rollups import as_counts
 from buycast.settings import DEFAULTS, DayRange, Settings
 from buycast.sources.inputs import Inputs
@@ -26,6 +28,7 @@ class Shop:
         self.settings = settings
         self.layout = LAYOUTS[settings.feature_set]
         self.inputs = Inputs(spark, data_dir)
+        self._crawler_lock = Lock()
 
     @cached_property
     def events(self) -> DataFrame:
@@ -40,7 +43,15 @@ class Shop:
     def clean_events(self, days: DayRange | None = None) -> DataFrame:
         """The events of all or some days, without the users who are crawlers in the whole log."""
         events = self.events.where(days.holds("event_day")) if days else self.events
-        return drop_crawlers(events, self.settings.crawler_rule, history=self.events)
+        with self._crawler_lock:
+            crawlers, size = self._crawlers
+        return join_lookup(events, crawlers, ["user_id"], "left_anti", size)
+
+    @cached_property
+    def _crawlers(self) -> tuple[DataFrame, int]:
+        """The crawlers and their size, from one scan that all stages of a job share."""
+        crawlers = checkpointed(find_crawlers(as_counts(self.events), self.settings.crawler_rule))
+        return crawlers, lookup_bytes(crawlers)
 
     def clean_counts(self, days: DayRange) -> DataFrame:
         """The clean events of some days as count rows, the input of the feature operators."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from buycast.cli import build_parser, main
+from buycast.cli import build_parser, main, run
 from buycast.jobs import JOBS
 
 
@@ -36,3 +36,8 @@ def test_a_jobs_own_options_become_flags(odd_dir, capsys):
     main(["crawler_limit_sweep", "--data", odd_dir, "--browse-limits", "49999", "777777"])
     shown = capsys.readouterr().out
     assert shown.count("49999|") == shown.count("777777|") == 3
+
+
+def test_a_learners_settings_become_flags(spark, planted_dir):
+    flags = ["boosting_round_curve", "--data", planted_dir, "--tree-count", "2"]
+    assert run(spark, build_parser().parse_args(flags)).count() == 2

@@ -14,7 +14,7 @@ from buycast.operators.ranking import best_first, with_rank
 from buycast.operators.rollups import as_counts
 from buycast.plans.shop import Shop
 from buycast.settings import DEFAULTS
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, session_conf
 
 
 def largest_task_share(frame):
@@ -77,8 +77,10 @@ def test_ranks_survive_the_loss_of_an_executor(spark):
     assert sorted(row[-1] for row in before) == sorted([*range(1, 2_501)] * 2)
 
 
-def test_day_filters_and_column_choices_reach_the_scan(spark, small_dir, capsys):
-    JOBS["class_balance"](spark, small_dir).explain("formatted")
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_day_filters_and_column_choices_reach_the_scan(spark, odd_dir, capsys, broadcast_bytes):
+    with session_conf(spark, {joins.BROADCAST_BYTES_CONF: broadcast_bytes}):
+        JOBS["class_balance"](spark, odd_dir).explain("formatted")
     plan = capsys.readouterr().out
     assert "GreaterThanOrEqual(event_time,2024-12-01T00:00)" in plan
     assert "LessThan(event_time,2024-12-19T00:00)" in plan
