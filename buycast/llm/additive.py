@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -22,7 +23,7 @@ class Boosting:
         cycles: Passes over the features; each pass adds one tree to every feature's table.
         pairs: How many feature pairs get a table of their own.
         pair_cycles: Passes over those pairs, once the single features are fitted.
-        depth: Levels of each tree.
+        depth: Levels of a single feature's trees. A pair's tree cuts each of its features once.
     """
 
     cycles: int = 40
@@ -58,7 +59,8 @@ class AdditiveModel:
                 np.bincount(cells, values, np.prod(shape)).reshape(shape)
                 for values in (labels - probability, probability * (1 - probability))
             )
-            leaves = _tree(gradient, curvature, boosting.depth)
+            grow = _quadrants if len(term) == 2 else partial(_tree, depth=boosting.depth)
+            leaves = grow(gradient, curvature)
             return leaves.ravel(), (leaves * gradient).sum()
 
         def boost(terms: list[Term], cycles: int) -> None:
@@ -87,25 +89,40 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _cells(bins: list[np.ndarray], term: Term) -> tuple[np.ndarray, tuple[int, int]]:
+def _cells(bins: list[np.ndarray], term: Term) -> tuple[np.ndarray, tuple[int, ...]]:
     """Every row's place in a term's flattened table, and the table's shape."""
     if len(term) == 1:
-        return bins[term[0]], (BINS, 1)
+        return bins[term[0]], (BINS,)
     first, second = (bins[feature] // (BINS // PAIR_BINS) for feature in term)
     return first * PAIR_BINS + second, (PAIR_BINS, PAIR_BINS)
 
 
+def _gain(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return gradient**2 / (curvature + LEAF_PENALTY)
+
+
 def _tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """The Newton step of the leaf that each cell falls in, for a greedy tree on a histogram."""
+    """The Newton step of the leaf that each bin falls in, for a greedy tree on a histogram."""
     total, weight = gradient.sum(), curvature.sum()
-    best_gain, best_cut = total**2 / (weight + LEAF_PENALTY), None
-    for axis in (0, 1) if depth else ():
-        left, left_weight = (h.sum(axis=1 - axis).cumsum()[:-1] for h in (gradient, curvature))
-        gains = left**2 / (left_weight + LEAF_PENALTY)
-        gains += (total - left) ** 2 / (weight - left_weight + LEAF_PENALTY)
-        if gains.max(initial=0) > best_gain + 1e-9:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
+    left, left_weight = gradient.cumsum()[:-1], curvature.cumsum()[:-1]
+    gains = _gain(left, left_weight) + _gain(total - left, weight - left_weight)
+    if not depth or gains.max(initial=0) <= _gain(total, weight) + 1e-9:
         return np.full(gradient.shape, total / (weight + LEAF_PENALTY))
-    sides = zip(np.split(gradient, *best_cut), np.split(curvature, *best_cut))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], best_cut[1])
+    cut = [gains.argmax() + 1]
+    sides = zip(np.split(gradient, cut), np.split(curvature, cut))
+    return np.concatenate([_tree(*side, depth - 1) for side in sides])
+
+
+def _quadrants(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The same for a pair. Both cuts are chosen together, as neither may gain anything alone."""
+
+    def corner_sums(histogram: np.ndarray) -> np.ndarray:
+        corner = histogram.cumsum(axis=0).cumsum(axis=1)
+        above, left = corner[:, -1:], corner[-1:]
+        return np.stack([corner, above - corner, left - corner, above[-1] - above - left + corner])
+
+    totals, weights = corner_sums(gradient), corner_sums(curvature)
+    row, column = np.unravel_index(_gain(totals, weights).sum(axis=0).argmax(), gradient.shape)
+    steps = totals[:, row, column] / (weights[:, row, column] + LEAF_PENALTY)
+    rows, columns = np.indices(gradient.shape)
+    return steps[2 * (rows > row) + (columns > column)]
