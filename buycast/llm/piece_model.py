@@ -19,7 +19,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
-_MODEL_KIND, _END_ID = 3, 42
+_MODEL_KIND = 3
 _CHARACTER_MAP, _ADDS_PREFIX, _COLLAPSES_SPACES = 2, 3, 4
 
 
@@ -34,7 +34,6 @@ class PieceModel:
     pieces: tuple[str, ...]
     scores: tuple[float, ...]
     piece_kinds: tuple[int, ...]
-    end_id: int
     adds_prefix: bool
     normaliser: bytes
 
@@ -55,7 +54,6 @@ class PieceModel:
             tuple(entry[_TEXT].decode().replace(WORD_MARK, " ") for entry in entries),
             tuple(struct.unpack("<f", entry.get(_SCORE, bytes(4)))[0] for entry in entries),
             tuple(entry.get(_KIND, NORMAL) for entry in entries),
-            trainer.get(_END_ID, 2),
             bool(normaliser.get(_ADDS_PREFIX, True)),
             content if rewrites else b"",
         )
