@@ -17,7 +17,7 @@ from buycast.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from buycast.llm.viterbi import SharedPrefixViterbi
 from buycast.llm.words import SPACE
 
-ENCODED_BYTES = 6 * 2**20
+ENCODED_BYTES = 2**21
 REMEMBERED_BYTES = 2**25
 UNKNOWN_SURFACE = " ⁇ "
 
