@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from buycast.plans import (
+    backtests,
     cycles,
+    daily,
     evaluation,
     experiments,
     features,
@@ -20,6 +22,7 @@ from buycast.plans import (
     samples,
     score_lists,
     training,
+    variants,
 )
 from buycast.streaming import jobs as streams
 
@@ -34,6 +37,9 @@ _MODULES = (
     cycles,
     training,
     prediction,
+    variants,
+    daily,
+    backtests,
     experiments,
     score_lists,
     evaluation,

@@ -2,16 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
-from pyspark.ml import Estimator, classification
+from pyspark.ml import Estimator, Transformer, classification
+
+# Every training task sends its statistics once per tree level, which must be worth its while.
+MIN_TASK_ROWS = 12_500
+MAX_TASK_ROWS = 200_000
 
 
 @dataclass(frozen=True)
 class Learner(ABC):
-    """Settings from which an MLlib estimator is made."""
+    """Settings from which an MLlib estimator is made.
+
+    MLlib's random draws follow the partitions. So their number is a setting, `task_count`, and
+    never comes from the cluster, whose size would then change the model.
+    """
 
     kind: ClassVar[str]
     model_class: ClassVar[type]
@@ -21,6 +30,17 @@ class Learner(ABC):
     balanced: ClassVar[bool] = False
     gives_probability: ClassVar[bool] = True
 
+    task_count: int = field(default=8, kw_only=True)
+
+    def partitions(self, rows: int) -> int:
+        """`task_count`, or the nearest number that gives each task a sensible share of the rows."""
+        worthwhile = min(self.task_count, math.ceil(rows / MIN_TASK_ROWS))
+        return max(worthwhile, math.ceil(rows / MAX_TASK_ROWS))
+
+    def has_converged(self, fitted: Transformer) -> bool:
+        """Whether a model that has just been fitted stopped of its own accord."""
+        return True
+
     @abstractmethod
     def estimator(self, seed: int) -> Estimator:
         """An estimator over the columns `features`, `label` and, if balanced, `weight`."""
@@ -75,37 +95,52 @@ class RandomForest(Learner):
 
 
 @dataclass(frozen=True)
-class LinearSvm(Learner):
+class LinearLearner(Learner):
+    """A ridge-penalised linear model.
+
+    A fit stops once twenty iterations improve the objective by less than the share `tolerance` of
+    its first value. One that `max_iterations` ends earlier is reported as not converged.
+    """
+
+    log_scale = True
+
+    penalty: float = 0.1
+    max_iterations: int = 300
+    tolerance: float = 1e-3
+
+    def has_converged(self, fitted: Transformer) -> bool:
+        summary = fitted.summary() if callable(fitted.summary) else fitted.summary
+        return summary.totalIterations < self.max_iterations
+
+    def _options(self) -> dict[str, float]:
+        return {"regParam": self.penalty, "maxIter": self.max_iterations, "tol": self.tolerance}
+
+
+@dataclass(frozen=True)
+class LinearSvm(LinearLearner):
     """A linear support vector machine. Its score is a signed margin."""
 
     kind = "svm"
     model_class = classification.LinearSVCModel
-    log_scale = True
     balanced = True
     gives_probability = False
 
-    penalty: float = 0.1
-    max_iterations: int = 30
-
     def estimator(self, seed: int) -> Estimator:
-        return classification.LinearSVC(
-            regParam=self.penalty, maxIter=self.max_iterations, weightCol="weight"
-        )
+        return classification.LinearSVC(**self._options(), weightCol="weight")
 
 
 @dataclass(frozen=True)
-class Logistic(Learner):
+class Logistic(LinearLearner):
     """Ridge logistic regression."""
 
     kind = "logistic"
     model_class = classification.LogisticRegressionModel
-    log_scale = True
 
     penalty: float = 0.05
-    max_iterations: int = 30
+    tolerance: float = 1e-6
 
     def estimator(self, seed: int) -> Estimator:
-        return classification.LogisticRegression(regParam=self.penalty, maxIter=self.max_iterations)
+        return classification.LogisticRegression(**self._options())
 
 
 LEARNERS = {kind.kind: kind for kind in (BoostedTrees, RandomForest, LinearSvm, Logistic)}

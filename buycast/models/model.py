@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
@@ -21,9 +21,7 @@ from buycast.operators.sampling import ClassCounts
 from buycast.session import concurrently
 from buycast.sources.schemas import SAMPLE
 
-# Every training task sends its statistics once per tree level, which must be worth its while.
-MIN_TASK_ROWS = 12_500
-MAX_TASK_ROWS = 200_000
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -68,6 +66,7 @@ class Model:
     input: ModelInput
     counts: ClassCounts
     fitted: Transformer | None
+    converged: bool = True
 
     def importances(self) -> list[float]:
         """Each feature's share of what a tree model's splits gain; all 0 without splits."""
@@ -94,17 +93,26 @@ def fit_models(
 ) -> list[Model]:
     """Fit the trials side by side on the same labelled matrix rows, which should be stored.
 
-    Equal rows give equal models, however they are ordered or split.
+    Equal rows give equal models, however they are ordered or split and on any cluster.
     """
     counts = ClassCounts.of(rows)
     constants = [Model(trial.learner, trial.input(layout), counts, None) for trial in trials]
     if not counts.has_both:
         return constants
-    inputs = dict.fromkeys(model.input for model in constants)
-    examples = {one: _examples(rows, counts, one.vector(layout)).persist() for one in inputs}
+
+    def form(model: Model) -> tuple[ModelInput, int]:
+        return model.input, model.learner.partitions(counts.total)
+
+    examples = {
+        (one, partitions): _examples(rows, counts, one.vector(layout), partitions).persist()
+        for one, partitions in dict.fromkeys(map(form, constants))
+    }
 
     def fit(model: Model) -> Model:
-        return replace(model, fitted=model.learner.estimator(seed).fit(examples[model.input]))
+        fitted = model.learner.estimator(seed).fit(examples[form(model)])
+        if not (converged := model.learner.has_converged(fitted)):
+            _LOG.warning("%s has not converged; raise max_iterations", model.learner)
+        return replace(model, fitted=fitted, converged=converged)
 
     try:
         concurrently(rows.sparkSession, DataFrame.count, examples.values())
@@ -114,11 +122,8 @@ def fit_models(
             vectors.unpersist()
 
 
-def _examples(rows: DataFrame, counts: ClassCounts, vector: Column) -> DataFrame:
+def _examples(rows: DataFrame, counts: ClassCounts, vector: Column, partitions: int) -> DataFrame:
     """Labelled vectors in fixed partitions and order, since MLlib's random draws follow both."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(counts.total / MIN_TASK_ROWS))
-    partitions = max(worthwhile, math.ceil(counts.total / MAX_TASK_ROWS))
     weight = f"{counts.total} / 2 / IF(label = 1, {counts.positives}, {counts.negatives}) AS weight"
     ordered = rows.repartition(partitions, *SAMPLE).sortWithinPartitions(*SAMPLE)
     return ordered.select(vector.alias("features"), "label", F.expr(weight))

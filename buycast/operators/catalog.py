@@ -20,6 +20,7 @@ WINDOWS = (LOOKBACK_DAYS, *SHORT_WINDOWS)
 # Active days are counted as the bits of one 64-bit number.
 MAX_WINDOW_DAYS = 63
 SHARES_COLUMN = "share_features"
+GIVEN_COLUMN = "given_features"
 
 
 @dataclass(frozen=True)
@@ -217,11 +218,13 @@ class FeatureLayout:
     """The ordered features of a matrix, block by block.
 
     Each of the `shares` names an entity and a wider one, and adds the feature of how many events
-    the first has in the look-back per event of the second. They form a last array.
+    the first has in the look-back per event of the second. They form a further array, and so do
+    the `given` features, which the samples bring along as columns.
     """
 
     blocks: tuple[FeatureBlock, ...]
     shares: tuple[tuple[Entity, Entity], ...] = ()
+    given: tuple[str, ...] = ()
 
     @cached_property
     def arrays(self) -> dict[str, list[str]]:
@@ -229,6 +232,8 @@ class FeatureLayout:
         arrays = {block.column: block.names for block in self.blocks}
         if self.shares:
             arrays[SHARES_COLUMN] = [f"{a.prefix}_share_of_{b.prefix}" for a, b in self.shares]
+        if self.given:
+            arrays[GIVEN_COLUMN] = list(self.given)
         return arrays
 
     @property
@@ -262,6 +267,8 @@ class FeatureLayout:
             events = {e: self.element_sql(f"{e.prefix}_events_{LOOKBACK_DAYS}d") for e in ENTITIES}
             ratios = ", ".join(ratio_sql(events[a], events[b]) for a, b in self.shares)
             arrays.append(f"array({ratios}) AS {SHARES_COLUMN}")
+        if self.given:
+            arrays.append(f"array({', '.join(self.given)})::ARRAY<DOUBLE> AS {GIVEN_COLUMN}")
         return arrays
 
     @cached_property
@@ -286,12 +293,13 @@ class FeatureLayout:
                 families.setdefault(block.entity, []).append(block.features)
         blocks = tuple(FeatureBlock.of(entity, *found) for entity, found in families.items())
         shares = (share for layout in (self, *others) for share in layout.shares)
-        return FeatureLayout(blocks, tuple(dict.fromkeys(shares)))
+        return FeatureLayout(blocks, tuple(dict.fromkeys(shares)), self.given)
 
     def without(self, *entities: Entity) -> FeatureLayout:
         """This layout less every feature that involves one of the given entities."""
         blocks = tuple(block for block in self.blocks if block.entity not in entities)
-        return FeatureLayout(blocks, tuple(filter(set(entities).isdisjoint, self.shares)))
+        shares = tuple(filter(set(entities).isdisjoint, self.shares))
+        return FeatureLayout(blocks, shares, self.given)
 
 
 def measures_of(features: Iterable[Feature]) -> list[Measure]:

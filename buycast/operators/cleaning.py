@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buycast.functions.behavior import count_behaviors, sum_counts
-from buycast.operators.joins import join_lookup, lookup_bytes
+from buycast.functions.behavior import count_behaviors
+from buycast.operators.joins import broadcast_limit, join_lookup, lookup_bytes
 from buycast.operators.rollups import as_counts
 from buycast.settings import CrawlerRule
 
@@ -18,7 +18,26 @@ def user_totals(events: DataFrame) -> DataFrame:
 
 def find_crawlers(counts: DataFrame, rule: CrawlerRule) -> DataFrame:
     """The `user_id` of everyone whose behaviour counts, added up, match the crawler rule."""
-    return counts.groupBy("user_id").agg(*sum_counts()).where(rule.matches()).select("user_id")
+    return counts.groupBy("user_id").agg(*crawler_totals()).where(rule.matches()).select("user_id")
+
+
+def crawler_totals() -> list[Column]:
+    """Aggregates that add up the two counts by which crawlers are judged."""
+    return [F.sum("browses").alias("browses"), F.sum("buys").alias("buys")]
+
+
+def crawler_changes(counts: DataFrame, latest: DataFrame, rule: CrawlerRule) -> DataFrame:
+    """Everyone who `is_crawler` by all counts, or `was_crawler` before the `latest` of them."""
+    rows = counts.selectExpr("user_id", "browses", "buys", "0L AS new_browses", "0L AS new_buys")
+    rows = rows.union(latest.selectExpr("user_id", "0L", "0L", "browses", "buys"))
+    return (
+        rows.groupBy("user_id")
+        .agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
+        .withColumn("is_crawler", rule.matches())
+        .withColumns({name: F.expr(f"{name} - new_{name}") for name in ("browses", "buys")})
+        .select("user_id", "is_crawler", rule.matches().alias("was_crawler"))
+        .where("is_crawler OR was_crawler")
+    )
 
 
 def without_users(rows: DataFrame, users: DataFrame) -> DataFrame:
@@ -44,9 +63,15 @@ def drop_crawlers(
 
 
 def restrict_to_subset(rows: DataFrame, subset: DataFrame) -> DataFrame:
-    """The rows whose item occurs in the product subset, each once however often it is listed."""
+    """The rows whose item occurs in the product subset, each once however often it is listed.
+
+    Apply it after aggregating: Spark moves a broadcast join back down to the scan, and a shuffle
+    join then moves only the aggregated rows.
+    """
     items = subset.select("item_id")
-    return join_lookup(rows, items.distinct(), ["item_id"], "left_semi", lookup_bytes(items))
+    listed = lookup_bytes(items)
+    size = listed if listed <= broadcast_limit(rows.sparkSession) else None
+    return join_lookup(rows, items.distinct(), ["item_id"], "left_semi", size)
 
 
 def subset_items(subset: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ tells the exact size and the hot keys of each join before it runs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
@@ -15,15 +15,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buycast.functions.arrays import pick_sql
+from buycast.functions.arrays import each_of, pick_sql
 from buycast.functions.behavior import COUNT_COLUMNS
 from buycast.operators import joins
 from buycast.operators.catalog import ENTITIES, USER_ITEM, Entity, FeatureLayout
 from buycast.operators.features import feature_array, sliding_measures, trailing_measures
+from buycast.operators.rollups import ID_COLUMNS
 from buycast.settings import DayRange
+from buycast.sources.schemas import PAIR, SAMPLE
 from buycast.sources.workspace import checkpointed, staged
 
-_KEYS = ("first_key", "second_key", "entity")
+ENTITY_KEYS = ("first_key", "second_key", "entity")
+ENTITY_COUNT_KEYS = (*ENTITY_KEYS, "event_day", "event_hour", "item_category")
+SINGLE_ENTITIES = tuple(entity for entity in ENTITIES if len(entity.keys) == 1)
+_PAIR_ENTITIES = tuple(entity for entity in ENTITIES if len(entity.keys) == 2)
+_COUNTS = ("events", *COUNT_COLUMNS)
 
 
 class _Size(NamedTuple):
@@ -55,7 +61,7 @@ class EntityFeatures:
         """
         measures = sliding_measures(
             _per_entity(counts),
-            [*_KEYS, *within],
+            [*ENTITY_KEYS, *within],
             layout.features,
             label_days,
             aggregates=["min(item_category) AS item_category", "sum(events) AS recent_events"],
@@ -65,6 +71,45 @@ class EntityFeatures:
         rows = _feature_rows(measures, layout, *scope, "item_category", "label")
         return cls._measured(layout, scope, staged(rows, "entity", *within))
 
+    @classmethod
+    def of_samples(
+        cls,
+        counts: DataFrame,
+        samples: DataFrame,
+        label_days: DayRange,
+        layout: FeatureLayout,
+        *within: str,
+    ) -> EntityFeatures:
+        """Just the features that stored `samples` need, whether or not they are active that day.
+
+        The samples have their key, an `item_category` and any further numbers, and come back as
+        the pairs. Each enters the pass as a count row of zeros, which gives its entities a row on
+        its label day. Pairs of no sample, most of the log after thinning, are dropped while narrow.
+        """
+        carried = [name for name in samples.columns if name not in (*SAMPLE, *within)]
+        marks = samples.selectExpr(
+            *ID_COLUMNS,
+            *within,
+            *(f"0 AS {name}" for name in ("event_hour", *_COUNTS)),
+            *(f"{name} AS sample_{name}" for name in carried),
+            "label_day AS event_day",
+            "1D AS samples",
+        )
+        wanted = entity_keys(samples, _PAIR_ENTITIES).select(*ENTITY_KEYS).distinct()
+        copies = joins.join_lookup(_per_entity(counts, _PAIR_ENTITIES), wanted, ENTITY_KEYS, "semi")
+        copies = copies.unionByName(_per_entity(counts, SINGLE_ENTITIES))
+        aggregates = [f"max(sample_{name}) AS {name}" for name in carried]
+        measures = sliding_measures(
+            copies.unionByName(_per_entity(marks), allowMissingColumns=True),
+            [*ENTITY_KEYS, *within],
+            layout.features,
+            label_days,
+            aggregates=[*aggregates, "sum(samples) AS recent_events"],
+        )
+        scope = ("label_day", *within)
+        rows = _feature_rows(measures.where("recent_events > 0"), layout, *scope, *carried)
+        return cls._measured(layout, scope, staged(rows, "entity"))
+
     @classmethod
     def on_day(
         cls, counts: DataFrame, day: date, layout: FeatureLayout, seen_within: int = 1
@@ -74,13 +119,20 @@ class EntityFeatures:
         The pairs carry the smallest `item_category` of their latest day, and `day_events`, their
         events on `day`. This takes one aggregation and no window.
         """
+        return cls.of_entity_counts(_per_entity(counts), day, layout, seen_within)
+
+    @classmethod
+    def of_entity_counts(
+        cls, counts: DataFrame, day: date, layout: FeatureLayout, seen_within: int = 1
+    ) -> EntityFeatures:
+        """The same as `on_day`, from the rows of `entity_counts`."""
         if not 1 <= seen_within <= layout.span_days:
             raise ValueError(f"candidates reach back 1 to {layout.span_days} days")
         # One minimum per age, since a minimum over (age, category) structs would force a sort.
         latest = ", ".join(f"min(IF(age = {n}, item_category, NULL))" for n in range(seen_within))
         measures = trailing_measures(
-            _per_entity(counts),
-            _KEYS,
+            counts,
+            ENTITY_KEYS,
             layout.features,
             DayRange.ending(day),
             aggregates=[
@@ -107,12 +159,12 @@ class EntityFeatures:
 
     def pairs(self) -> DataFrame:
         """The user-item rows with their own feature array: the samples or the candidates."""
-        hidden = {*_KEYS, *self.scope, "recent_events", "features"}
+        hidden = {*ENTITY_KEYS, *self.scope, "recent_events", "features"}
         return self.table(USER_ITEM, *(name for name in self.rows.columns if name not in hidden))
 
     def table(self, entity: Entity, *columns: str) -> DataFrame:
         """One entity's ids, scope and feature array."""
-        ids = [f"{generic} AS {key}" for generic, key in zip(_KEYS, entity.keys)]
+        ids = [f"{generic} AS {key}" for generic, key in zip(ENTITY_KEYS, entity.keys)]
         block = self.layout.block(entity)
         array = pick_sql("features", [self.layout.features.index(f) for f in block.features])
         rows = self.rows.where(f"entity = {ENTITIES.index(entity)}")
@@ -148,19 +200,50 @@ class EntityFeatures:
 
 def _feature_rows(measures: DataFrame, layout: FeatureLayout, *columns: str) -> DataFrame:
     values = f"{feature_array(layout.features)} AS features"
-    return measures.selectExpr(*_KEYS, *columns, "recent_events", values)
+    return measures.selectExpr(*ENTITY_KEYS, *columns, "recent_events", values)
+
 
+def entity_keys(rows: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    """Every row once per entity, with that entity's `ENTITY_KEYS`."""
+    numbers = {ENTITIES.index(entity): entity for entity in entities}
 
-def _per_entity(counts: DataFrame) -> DataFrame:
     def key(position: int) -> str:
-        cases = " ".join(
-            f"WHEN {number} THEN {entity.keys[position]}"
-            for number, entity in enumerate(ENTITIES)
-            if position < len(entity.keys)
-        )
-        return f"CASE entity {cases} ELSE 0L END AS {_KEYS[position]}"
+        ids = {number: (*entity.keys, "0L")[position] for number, entity in numbers.items()}
+        cases = " ".join(f"WHEN {number} THEN {column}" for number, column in ids.items())
+        return f"CASE entity {cases} END AS {ENTITY_KEYS[position]}"
 
-    # Doubles count exactly up to 2^53, and Spark adds them without overflow checks.
-    counts = counts.withColumns({c: F.expr(f"DOUBLE({c})") for c in ("events", *COUNT_COLUMNS)})
-    copies = counts.selectExpr("*", f"explode(sequence(0, {len(ENTITIES) - 1})) AS entity")
+    copies = rows.select("*", each_of(numbers).alias("entity"))
     return copies.selectExpr("*", key(0), key(1))
+
+
+def _per_entity(counts: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+    # Doubles count exactly up to 2^53, and Spark adds them without overflow checks.
+    return entity_keys(counts.withColumns({c: F.expr(f"DOUBLE({c})") for c in _COUNTS}), entities)
+
+
+def entity_counts(counts: DataFrame, day: date) -> DataFrame:
+    """All that the features of `day` need, as sums that later counts can be added to or taken from.
+
+    An entity has one row per earlier day and per hour of `day`; there pairs keep their category.
+    """
+    on_the_day = f"event_day = DATE '{day}'"
+    is_pair = f"entity = {ENTITIES.index(USER_ITEM)}"
+    return (
+        _per_entity(counts)
+        .withColumn("event_hour", F.expr(f"IF({on_the_day}, event_hour, NULL)"))
+        .withColumn("item_category", F.expr(f"IF({on_the_day} AND {is_pair}, item_category, NULL)"))
+        .groupBy(*ENTITY_COUNT_KEYS)
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    )
+
+
+def pairs_on(counts: DataFrame, day: date) -> DataFrame:
+    """The pairs with `entity_counts` on `day`. Their category is null if the counts cancel out."""
+    return (
+        counts.where(f"entity = {ENTITIES.index(USER_ITEM)} AND event_day = DATE '{day}'")
+        .withColumnsRenamed(dict(zip(ENTITY_KEYS, PAIR)))
+        .groupBy(*ID_COLUMNS)
+        .agg(F.sum("events").alias("events"))
+        .groupBy(*PAIR)
+        .agg(F.expr("min(IF(events > 0, item_category, NULL)) AS item_category"))
+    )

@@ -28,7 +28,7 @@ _COMPLETE_GUESS = "user_id IS NOT NULL AND item_id IS NOT NULL"
 def true_buys(events: DataFrame, subset: DataFrame | None = None) -> DataFrame:
     """Each bought pair once per day, under the `label_day` before it; optionally subset only."""
     buys = events.where(is_buy()).select(*PAIR, F.date_sub("event_day", 1).alias("label_day"))
-    return (buys if subset is None else restrict_to_subset(buys, subset)).distinct()
+    return buys.distinct() if subset is None else restrict_to_subset(buys.distinct(), subset)
 
 
 def with_label(rows: DataFrame, truth: DataFrame) -> DataFrame:
@@ -158,6 +158,20 @@ def best_cutoffs(ranked: DataFrame, truth: DataFrame, lists: Sequence[str]) -> D
     )
 
 
+def best_vote_cutoff(ballots: DataFrame, actual: int) -> tuple[int, float]:
+    """The smallest cut-off with the highest F1 over all labelled `ballots`, and that F1.
+
+    F1 only rises at a hit. With the hits last among equal ranks, a hit's place in the whole order
+    is the number of pairs predicted, and its place among the hits their number.
+    """
+    in_order = [F.asc("deciding_rank"), F.asc("label")]
+    rows = ballots.selectExpr("0 AS list", "deciding_rank", "label")
+    hits = with_rank(rows, ["list"], in_order, "predicted").where("label = 1")
+    hits = with_rank(hits, ["list"], [F.asc("predicted")], "hits")
+    scores = hits.select("deciding_rank", f1_score(actual=f"{actual}L"))
+    return tuple(scores.orderBy(F.desc("f1_score"), "deciding_rank").first() or (1, 0.0))
+
+
 def hits_by_hour(submitted: DataFrame, first_buys: DataFrame) -> DataFrame:
     """Each run's hits and F1 at the end of every hour of the one day that both inputs cover.
 

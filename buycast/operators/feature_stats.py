@@ -1,7 +1,8 @@
 """Statistics of every column of a feature matrix, without building the matrix.
 
 An entity's features are the same in all its samples of a day. So each entity's table is weighted by
-its number of samples and summarised on its own, which spares the wide joins.
+its number of samples and summarised on its own, which spares the wide joins. Only features that
+relate several entities need them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ def _weighted_cells(features: EntityFeatures, marked: str) -> DataFrame:
             rows = shuffle_join(weights, features.table(block.entity), keys)
         parts.append(rows.selectExpr(f"{block.column} cells", f"{offset} first", "rows", "marked"))
         offset += len(block.features)
+    if further := features.layout.columns[len(parts) :]:
+        cells = f"concat({', '.join(further)})", str(offset), "1D", f"DOUBLE({marked})"
+        parts.append(features.matrix().selectExpr(*cells))
     cells = reduce(DataFrame.union, parts).selectExpr("*", "posexplode(cells) AS (index, cell)")
     return cells.selectExpr("first + index AS position", "cell", "rows", "marked")
 
@@ -52,7 +56,7 @@ def _sums(features: EntityFeatures, marked: str) -> DataFrame:
             F.max("cell").alias("highest"),
         )
     )
-    names = enumerate(name for block in features.layout.blocks for name in block.names)
+    names = enumerate(features.layout.names)
     every_feature = literal_rows(sums.sparkSession, names, "position int, feature string")
     spread = "sqrt(greatest(rows * rows_squares - rows_sum * rows_sum, 0)) / rows"
     return every_feature.join(sums, "position", "left").selectExpr(

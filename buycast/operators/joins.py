@@ -8,6 +8,7 @@ Two session settings size them:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ SAMPLED_ROWS_PER_TASK = 50
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 100_000
 
+_LOG = logging.getLogger(__name__)
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which a lookup table is broadcast."""
@@ -84,7 +87,10 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size_column: str) -> DataFra
     limit = task_rows(sizes.sparkSession)
     salts = f"INT(least(ceil({size_column} / {limit}), {MAX_SALTS})) AS salts"
     hot = sizes.where(f"{size_column} > {limit}").selectExpr(*keys, salts)
-    return checkpointed(hot.orderBy(F.desc("salts")).limit(MAX_SALTED_KEYS))
+    hot = checkpointed(hot.orderBy(F.desc("salts")).limit(MAX_SALTED_KEYS))
+    if hot.selectExpr(f"count(*) = {MAX_SALTED_KEYS} OR max(salts) = {MAX_SALTS}").first()[0]:
+        _LOG.warning("some values of %s stay hotter than %s allows; raise it", keys, TASK_ROWS_CONF)
+    return hot
 
 
 def salted_join(

@@ -81,10 +81,11 @@ def crawler_rule_effects(events: DataFrame, rules: Sequence[CrawlerRule]) -> Dat
 def subset_traffic(events: DataFrame, subset: DataFrame) -> DataFrame:
     """Per day, hour and behaviour: all events, and the events and pairs of subset items."""
     slot = ["event_day", "event_hour", "behavior_type"]
+    by_pair = events.groupBy(*slot, *PAIR).agg(F.count("*").alias("events"))
     inside = (
-        restrict_to_subset(events, subset)
+        restrict_to_subset(by_pair, subset)
         .groupBy(*slot)
-        .agg(F.count("*").alias("subset_events"), F.count_distinct(*PAIR).alias("subset_pairs"))
+        .agg(F.sum("events").alias("subset_events"), F.count("*").alias("subset_pairs"))
     )
     return (
         events.groupBy(*slot)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buycast.functions.arrays import each_of
@@ -16,17 +16,22 @@ from buycast.settings import DayRange
 from buycast.sources.schemas import PAIR, SAMPLE
 
 
+def sample_marks(rows: DataFrame, bought: Column) -> DataFrame:
+    """Each row with its own day as `label_day` and `label` 0, and a buy also with its eve and 1.
+
+    One aggregation of these marks labels the samples without a self-join, in any arrival order.
+    """
+    marks = rows.withColumn("label", F.explode(F.when(bought, F.lit([0, 1])).otherwise(F.lit([0]))))
+    return marks.withColumn("label_day", F.date_sub("event_day", "label"))
+
+
 def labelled_samples(events: DataFrame, label_days: DayRange) -> DataFrame:
     """One row per pair and label day with an event; `label` is 1 if it is bought the next day.
 
-    Every event marks its own day as seen, and a buy also marks the day before as positive. One
-    aggregation of the marks replaces a self-join, so this works on a stream in any arrival order.
     `item_category` is the smallest on the pair's events of the day.
     """
     return (
-        events.where(label_days.widened(after=1).holds("event_day"))
-        .withColumn("label", F.expr(f"explode(IF(behavior_type = {BUY}, array(0, 1), array(0)))"))
-        .withColumn("label_day", F.date_sub("event_day", "label"))
+        sample_marks(events.where(label_days.widened(after=1).holds("event_day")), is_buy())
         .where(label_days.holds("label_day"))
         .groupBy(*SAMPLE)
         .agg(
@@ -64,7 +69,11 @@ def contacts(events: DataFrame, label_days: DayRange, span_days: int) -> DataFra
     return (
         events.where(label_days.widened(before=span_days - 1, after=1).holds("event_day"))
         .groupBy(*PAIR, "event_day")
-        .agg(F.max("behavior_type").alias("top_behavior"), F.bool_or(is_buy()).alias("bought"))
+        .agg(
+            F.max("behavior_type").alias("top_behavior"),
+            F.min("item_category").alias("item_category"),
+            F.bool_or(is_buy()).alias("bought"),
+        )
         .withColumns({"reach": F.least(gap, F.lit(span_days)), "buy_eve": buy_eve})
     )
 
@@ -79,26 +88,30 @@ def _on_label_days(latest_contacts: DataFrame, label_days: DayRange) -> DataFram
     )
 
 
-def recent_samples(
-    events: DataFrame, label_days: DayRange, span_days: int = LOOKBACK_DAYS
-) -> DataFrame:
-    """One labelled row per label day and pair with an event in the look-back.
+def contact_samples(latest_contacts: DataFrame, label_days: DayRange) -> DataFrame:
+    """One labelled row per label day and pair whose latest contact reaches it.
 
     A contact yields only the days until the next one, so no sample is made twice.
     """
-    rows = _on_label_days(contacts(events, label_days, span_days), label_days)
-    return rows.select(*SAMPLE, "idle_days", "label")
+    rows = _on_label_days(latest_contacts, label_days)
+    return rows.select(*SAMPLE, "item_category", "idle_days", "label")
 
 
-def recency_histogram(events: DataFrame, label_days: DayRange, span_days: int) -> DataFrame:
-    """The `cases` and `positives` of `recent_samples` by label day, idle days and top behaviour.
+def recent_samples(
+    events: DataFrame, label_days: DayRange, span_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """One labelled row per label day and pair with an event in the look-back."""
+    rows = contact_samples(contacts(events, label_days, span_days), label_days)
+    return rows.drop("item_category")
+
+
+def recency_histogram(latest_contacts: DataFrame, label_days: DayRange) -> DataFrame:
+    """The `cases` and `positives` of `contact_samples` by label day, idle days and top behaviour.
 
     Like contacts are counted before they are spread over label days, so the samples themselves,
-    up to `span_days` per contact, never exist.
+    many per contact, never exist.
     """
-    alike = contacts(events, label_days, span_days).groupBy(
-        "event_day", "top_behavior", "reach", "buy_eve"
-    )
+    alike = latest_contacts.groupBy("event_day", "top_behavior", "reach", "buy_eve")
     return (
         _on_label_days(alike.agg(F.count("*").alias("pairs")), label_days)
         .groupBy("label_day", "idle_days", "top_behavior")

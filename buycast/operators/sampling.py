@@ -52,6 +52,17 @@ def thin_negatives(samples: DataFrame, negatives_per_positive: int, seed: int) -
     return samples.where(survives_thinning(ClassCounts.of(samples), negatives_per_positive, seed))
 
 
+def thin_negatives_by(
+    samples: DataFrame, column: str, negatives_per_positive: int, seed: int
+) -> DataFrame:
+    """Thin each of the few groups of a column, such as the bags, by its own class counts."""
+    survives = F.lit(False)
+    for group, *counts in samples.groupBy(column).agg(*map(F.expr, _CLASS_COUNTS)).collect():
+        own = survives_thinning(ClassCounts(*counts), negatives_per_positive, seed)
+        survives |= (F.col(column) == group) & own
+    return samples.where(survives)
+
+
 def balance_by_day(samples: DataFrame, negatives_per_positive: int) -> DataFrame:
     """Class counts and keep rate per label day, and over all days in a row with a null day."""
     daily = samples.groupBy("label_day").agg(*map(F.expr, _CLASS_COUNTS))

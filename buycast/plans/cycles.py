@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from buycast.operators import cycles
 from buycast.operators.cleaning import restrict_to_subset
+from buycast.operators.rollups import daily_counts
 from buycast.plans.shop import Shop
-from buycast.settings import DEFAULTS, Settings
+from buycast.settings import DEFAULTS, DayRange, Settings
+from buycast.sources.schemas import PAIR
 
 
 def item_interest_cycle(
@@ -31,5 +33,5 @@ def adaptive_lookback_features(
 ) -> DataFrame:
     """Count each candidate pair's behaviour over a look-back set by its item's interest cycle."""
     shop = Shop(spark, data_dir, settings)
-    events = restrict_to_subset(shop.clean_events(), shop.subset)
-    return cycles.adaptive_counts(events, settings.last_day)
+    daily = restrict_to_subset(daily_counts(shop.clean_events(), PAIR), shop.subset)
+    return cycles.adaptive_counts(daily, DayRange.ending(settings.last_day)).drop("label_day")

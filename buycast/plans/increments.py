@@ -1,100 +1,135 @@
 """Keeping stored tables current as deliveries of new, late and repeated events arrive.
 
-The first run in an output folder builds a job's tables from the closed log. Every run then lands
-the delivery in `delivered_events`, each record once, and applies what its tables have not seen
-yet. A table notes the last landing it has taken in, and publishes that note with its rows, so a
-run that is stopped anywhere or repeated ends in the same tables.
+The first run in an output folder builds a job's tables from the closed log; another log is refused
+from then on. Every run lands the delivery in `delivered_events`, each record once, and appends to
+its tables only the rows that this changes. A table notes the last landing it has taken in, and
+publishes that note with its rows, so a run that is stopped anywhere or repeated ends the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from datetime import date
-from functools import reduce
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buycast.functions.behavior import is_buy, sum_counts
-from buycast.operators.catalog import USER, rolling_counts
-from buycast.operators.cleaning import find_crawlers, of_users, user_totals, without_users
+from buycast.functions.behavior import COUNT_COLUMNS, is_buy
+from buycast.functions.days import label_days_reached
+from buycast.operators.catalog import LOOKBACK_DAYS, USER, rolling_counts
+from buycast.operators.cleaning import (
+    crawler_changes,
+    drop_crawlers,
+    find_crawlers,
+    of_users,
+    user_totals,
+)
 from buycast.operators.features import feature_table
-from buycast.operators.joins import join_lookup
-from buycast.operators.rollups import daily_counts
-from buycast.operators.samples import labelled_samples
-from buycast.settings import DEFAULTS, DayRange, Settings
-from buycast.sources.deliveries import distinct_days, land_records
+from buycast.operators.joins import join_lookup, lookup_bytes
+from buycast.operators.rollups import as_counts, daily_counts
+from buycast.operators.samples import labelled_samples, sample_marks
+from buycast.session import together
+from buycast.settings import DEFAULTS, CrawlerRule, DayRange, Settings
+from buycast.sources import deliveries
 from buycast.sources.inputs import Inputs
-from buycast.sources.schemas import BEHAVIOR_UPDATES, PAIR, SAMPLE
-from buycast.sources.tables import StoredTable
+from buycast.sources.layers import Layers, Sums, Upserts
+from buycast.sources.schemas import PAIR, SAMPLE
 from buycast.sources.workspace import Workspace, checkpointed
 
 
-def _land_delivery(inputs: Inputs, workspace: Workspace) -> StoredTable:
-    table = workspace.table("delivered_events", "event_day")
-    return land_records(table, inputs.events(BEHAVIOR_UPDATES))
+class _Delivery:
+    """A delivery, landed in an output folder."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+        self._inputs, self.workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
+        events = deliveries.checked_delivery(self._inputs)
+        deliveries.tie_to_log(self.workspace, self._inputs)
+        self._landed = self.workspace.table("delivered_events", "event_day")
+        self.landing = deliveries.land_records(self._landed, events).version
 
-def _unapplied(delivered: StoredTable, table: StoredTable) -> DataFrame:
-    return delivered.read(after_version=table.notes.get("landing", 0))
+    def log(self) -> DataFrame:
+        """The closed log, for a table's first build."""
+        return self._inputs.events()
 
+    def unapplied(self, layers: Layers) -> DataFrame:
+        """The landed events that a table has not taken in yet."""
+        return self._landed.read(after_version=layers.table.notes["landing"])
 
-def _distinct_keys(keys: Sequence[str], *sources: DataFrame) -> DataFrame:
-    return reduce(DataFrame.union, (rows.select(*keys) for rows in sources)).distinct()
+    def daily_counts(self, name: str, keys: Sequence[str]) -> Sums:
+        """Stored counts per key and day, brought up to date. Only their first build reads the log.
 
-
-def _stored_daily_counts(
-    workspace: Workspace, name: str, keys: Sequence[str], inputs: Inputs
-) -> StoredTable:
-    """A table of daily counts. The log is read only if it does not exist yet."""
-    return workspace.table(name, "event_day").ensure(
-        {}, lambda: daily_counts(inputs.events(), keys).withColumn("row_state", F.lit("unchanged"))
-    )
-
-
-def _upsert_counts(table: StoredTable, keys: Sequence[str], delivered: StoredTable) -> DataFrame:
-    """Add the unapplied events to stored daily counts, rewriting only the days they touch."""
-    events = _unapplied(delivered, table)
-    days = distinct_days(events, "event_day")
-    if days:
-        stored = table.read().where(F.col("event_day").isin(days))
-        added = daily_counts(events, keys).withColumn("row_state", F.lit("inserted"))
-        state = F.expr(
-            "CASE WHEN every(row_state = 'unchanged') THEN 'unchanged'"
-            " WHEN every(row_state = 'inserted') THEN 'inserted' ELSE 'updated' END AS row_state"
-        )
-        merged = stored.unionByName(added).groupBy(*keys, "event_day").agg(*sum_counts(), state)
-        table.replace_partitions(merged, days, {"landing": delivered.version})
-    return table.read()
+        `log_browses` and `log_buys` count the closed log alone, and are null where it has no row.
+        """
+        counts = Sums(self.workspace.table(name, "event_day"), [*keys, "event_day"])
+        if not counts.table.exists():
+            shares = "browses AS log_browses", "buys AS log_buys", "0L AS deliveries"
+            closed = daily_counts(self.log(), keys).selectExpr("*", *shares)
+            counts.start(closed, {"landing": 0})
+        shares = "BIGINT(NULL) AS log_browses", "BIGINT(NULL) AS log_buys", "1L AS deliveries"
+        added = daily_counts(self.unapplied(counts), keys).selectExpr("*", *shares)
+        counts.add(added, {"landing": self.landing})
+        return counts
 
 
 class _SlidingTable:
-    """A table by label day that notes which days it covers, so that it can slide on to others."""
+    """A table by label day that notes its days and its crawler rule, and can slide on to others.
+
+    Attributes:
+        days: The label days that it is to hold: those of its first build, and one more.
+        covered: The days that it holds now. Under another crawler rule none of them count.
+        kept_days, new_days: The `days` that are covered, and those that are not.
+        earlier_closing_day: The last day that the previous run counted to the closed log.
+        new_events: The landed events that it has not taken in.
+    """
 
     def __init__(
-        self, table: StoredTable, first_days: DayRange, build: Callable[[], DataFrame]
+        self,
+        delivery: _Delivery,
+        layers: Upserts,
+        rule: CrawlerRule,
+        first_days: DayRange,
+        first_rows: Callable[[], DataFrame],
     ) -> None:
-        """Build the table for `first_days` if it is missing, and aim at one day more."""
-        if not table.exists():
-            table.replace(build(), self._notes(first_days, landing=0))
-        covered = set(DayRange(*map(date.fromisoformat, table.notes["label_days"])))
-        self.table = table
-        self.days = first_days.widened(after=1)
-        self.new_days = sorted(set(self.days) - covered)
-        self._retired_days = covered - set(self.days)
-
-    def read(self, days: Iterable[date]) -> DataFrame:
-        """The stored rows of some label days."""
-        return self.table.read().where(F.col("label_day").isin(list(days)))
-
-    def publish(self, rows: DataFrame, days: Iterable[date], landing: int) -> DataFrame:
-        """Replace some days by `rows`, drop the days left behind, and return the whole table."""
-        notes = self._notes(self.days, landing)
-        return self.table.replace_partitions(rows, [*days, *self._retired_days], notes).read()
-
-    @staticmethod
-    def _notes(days: DayRange, landing: int) -> dict[str, object]:
-        return {"label_days": [str(days.first), str(days.last)], "landing": landing}
+        self._layers, self._rule, self._landing = layers, rule, delivery.landing
+        self._closing_day = first_days.last
+        if not layers.table.exists():
+            layers.start(first_rows(), self._notes(first_days, landing=0))
+        stored = layers.table.notes
+        self.days, self.covered = first_days.widened(after=1), []
+        if stored["crawler_rule"] == str(rule):
+            self.covered = list(DayRange(*map(date.fromisoformat, stored["label_days"])))
+        self.kept_days = [day for day in self.days if day in self.covered]
+        self.new_days = [day for day in self.days if day not in self.covered]
+        self.earlier_closing_day = date.fromisoformat(stored["closing_day"])
+        self.new_events = delivery.unapplied(layers)
+
+    def crawlers(self, user_counts: DataFrame) -> DataFrame:
+        """The `crawler_changes` that the new events bring."""
+        return checkpointed(crawler_changes(user_counts, user_totals(self.new_events), self._rule))
+
+    def publish(self, rows: DataFrame, crawlers: DataFrame) -> DataFrame:
+        """Upsert `rows`, deleting those of new crawlers and the days left behind; returns all."""
+        judged = join_lookup(rows, crawlers, ["user_id"], "left").fillna(False)
+        judged = judged.where("NOT (is_crawler AND was_crawler)")
+        rows = judged.selectExpr(*rows.columns, "is_crawler AS withdrawn")
+        notes = self._notes(self.days, self._landing)
+        if self.covered:
+            self._layers.add(rows, notes, retired=set(self.covered).difference(self.days))
+        else:
+            self._layers.start(rows, notes)
+        return self._layers.read()
+
+    def _notes(self, days: DayRange, landing: int) -> dict[str, object]:
+        return {
+            "crawler_rule": str(self._rule),
+            "label_days": [str(days.first), str(days.last)],
+            "closing_day": str(self._closing_day),
+            "landing": landing,
+        }
+
+
+def _flipped(crawlers: DataFrame) -> DataFrame:
+    return crawlers.where("is_crawler != was_crawler").select("user_id")
 
 
 def merge_behavior_updates(
@@ -103,15 +138,12 @@ def merge_behavior_updates(
     """Merge a delivery into the log that is stored by day as `merged_log`, and report each day.
 
     Each record adds one event to the day on which it happened, however late it comes. Merged
-    events keep their `record_id`, by which a repeated delivery is recognised.
+    events keep their `record_id`, by which a repeated delivery is recognised. Other jobs read the
+    table when `Settings.stored_log` names it.
     """
     inputs = Inputs(spark, data_dir)
-    updates = inputs.events(BEHAVIOR_UPDATES).drop("collected_at", "event_hour")
-    table = Workspace(spark, output_dir).table("merged_log", "event_day")
-    if not table.exists():
-        log = inputs.events().withColumn("record_id", F.lit(None).cast("long"))
-        table.replace(log.select(*updates.columns))
-    merged = land_records(table, updates).read()
+    log = deliveries.stored_log(Workspace(spark, output_dir), inputs)
+    merged = deliveries.merge_delivery(log, inputs).read()
     return merged.groupBy("event_day").agg(
         F.expr("count_if(record_id IS NULL) AS events_before"),
         F.count("record_id").alias("events_added"),
@@ -129,9 +161,9 @@ def upsert_daily_pair_counts(
     `row_state` is unchanged for a row that only the log has events for, inserted for one that only
     deliveries have events for, and otherwise updated.
     """
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    table = _stored_daily_counts(workspace, "daily_pair_counts", PAIR, inputs)
-    return _upsert_counts(table, PAIR, _land_delivery(inputs, workspace))
+    counts = _Delivery(spark, data_dir, output_dir).daily_counts("daily_pair_counts", PAIR)
+    state = "IF(deliveries = 0, 'unchanged', IF(log_buys IS NULL, 'inserted', 'updated'))"
+    return counts.read().selectExpr(*counts.keys, *COUNT_COLUMNS, f"{state} AS row_state")
 
 
 def refresh_user_features(
@@ -139,29 +171,30 @@ def refresh_user_features(
 ) -> DataFrame:
     """Slide `user_rolling_counts` forward to the prediction day and repair what late events reach.
 
-    Only users with new events are recomputed, from their stored daily counts. Those cover
-    crawlers too, so a delivery can remove a user as well as restore one.
+    Rows are recomputed from stored daily counts, and only those of a new label day, of the ten
+    days from a new event on, and of users whom the delivery makes crawlers or clears.
     """
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    daily_table = _stored_daily_counts(workspace, "daily_user_counts", USER.keys, inputs)
-
-    def features(daily: DataFrame, label_days: DayRange) -> DataFrame:
-        kept = without_users(daily, find_crawlers(daily, settings.crawler_rule))
-        return feature_table(kept, USER.keys, rolling_counts(), label_days)
-
-    stored = _SlidingTable(
-        workspace.table("user_rolling_counts", "label_day"),
-        settings.feature_days,
-        lambda: features(daily_table.read(), settings.feature_days),
+    delivery, rule = _Delivery(spark, data_dir, output_dir), settings.crawler_rule
+    keys = [*USER.keys, "label_day"]
+
+    def first_rows() -> DataFrame:
+        counts = as_counts(drop_crawlers(delivery.log(), rule))
+        return feature_table(counts, USER.keys, rolling_counts(), settings.feature_days)
+
+    layers = Upserts(delivery.workspace.table("user_rolling_counts", "label_day"), keys)
+    table, daily = together(
+        spark,
+        lambda: _SlidingTable(delivery, layers, rule, settings.feature_days, first_rows),
+        lambda: delivery.daily_counts("daily_user_counts", USER.keys).table.read(),
     )
-    delivered = _land_delivery(inputs, workspace)
-    daily = _upsert_counts(daily_table, USER.keys, delivered)
-    on_new_days = daily.where(F.col("event_day").isin(stored.new_days))
-    changed = _distinct_keys(USER.keys, _unapplied(delivered, stored.table), on_new_days)
-    history = checkpointed(of_users(daily, changed))
-    days = distinct_days(history.where(stored.days.holds("event_day")), "event_day")
-    rows = without_users(stored.read(days), changed).unionByName(features(history, stored.days))
-    return stored.publish(rows, days, delivered.version)
+    crawlers = table.crawlers(daily)
+    reached = F.explode(label_days_reached(table.days, LOOKBACK_DAYS)).alias("label_day")
+    whole = daily.where(F.col("event_day").isin(table.new_days))
+    whole = whole.union(of_users(daily, _flipped(crawlers))).select("user_id", "event_day")
+    changed = checkpointed(table.new_events.select("user_id", reached).union(whole).distinct())
+    history = of_users(daily, changed.select("user_id").distinct())
+    rows = feature_table(history, USER.keys, rolling_counts(), table.days)
+    return table.publish(join_lookup(rows, changed, keys, "semi", lookup_bytes(changed)), crawlers)
 
 
 def backfill_labels(
@@ -169,43 +202,51 @@ def backfill_labels(
 ) -> DataFrame:
     """Label the last day's pairs once its next day has arrived, and correct earlier samples.
 
-    Only three kinds of pair are labelled anew: those with new events, those seen on a new label
-    day, and those of users who have ceased to be crawlers. New crawlers' samples are deleted.
-    `previous_label` is a sample's label when `backfilled_samples` was first stored, if it had one.
+    Samples are labelled anew from stored daily counts, and only those of a new label day, of a new
+    event's day and a new buy's eve, and of users whom the delivery makes crawlers or clears.
+    `previous_label` is a sample's label in the supervised set of the closed log, if it is in it.
     """
-    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, output_dir)
-    log, rule = inputs.events(), settings.crawler_rule
-    log_totals = workspace.table("log_user_totals").ensure({}, lambda: user_totals(log)).read()
-
-    def first_samples() -> DataFrame:
-        events = log.where(settings.label_days.widened(after=1).holds("event_day"))
-        events = without_users(events, find_crawlers(log_totals, rule))
-        samples = labelled_samples(events, settings.label_days)
+    delivery, rule = _Delivery(spark, data_dir, output_dir), settings.crawler_rule
+
+    def first_rows() -> DataFrame:
+        samples = labelled_samples(drop_crawlers(delivery.log(), rule), settings.label_days)
         return samples.selectExpr(*SAMPLE, "label", "label AS previous_label")
 
-    table = workspace.table("backfilled_samples", "label_day")
-    stored = _SlidingTable(table, settings.label_days, first_samples)
-    delivered = _land_delivery(inputs, workspace)
-    new_events = _unapplied(delivered, table)
-    crawlers, earlier_crawlers = (
-        checkpointed(find_crawlers(log_totals.unionByName(user_totals(events)), rule))
-        for events in (delivered.read(), delivered.read().join(new_events, "record_id", "anti"))
+    layers = Upserts(delivery.workspace.table("backfilled_samples", "label_day"), SAMPLE)
+    table, users, pairs = together(
+        spark,
+        lambda: _SlidingTable(delivery, layers, rule, settings.label_days, first_rows),
+        lambda: delivery.daily_counts("daily_user_counts", USER.keys).table.read(),
+        lambda: delivery.daily_counts("daily_pair_counts", PAIR).table.read(),
     )
 
-    events = log.unionByName(delivered.read().select(*log.columns))
-    events = events.where(stored.days.widened(after=1).holds("event_day"))
-    on_new_days = events.where(F.col("event_day").isin(stored.new_days))
-    restored = of_users(events, earlier_crawlers.subtract(crawlers))
-    pairs = without_users(_distinct_keys(PAIR, new_events, on_new_days, restored), crawlers)
-    relabelled = labelled_samples(join_lookup(events, pairs, PAIR, "left_semi"), stored.days)
-    relabelled = checkpointed(relabelled.drop("item_category"))
-
-    deleted = of_users(stored.read(stored.days), crawlers.subtract(earlier_crawlers))
-    days = distinct_days(relabelled.unionByName(deleted.drop("previous_label")), "label_day")
-    rows = (
-        without_users(stored.read(days), crawlers)
-        .unionByName(relabelled, allowMissingColumns=True)
+    def marks(days: list[date]) -> DataFrame:
+        rows = pairs.where(F.col("event_day").isin(days + [day + timedelta(1) for day in days]))
+        return sample_marks(rows, F.col("buys") > 0).where(F.col("label_day").isin(days))
+
+    # Days that the window's end has passed gain or lose their previous labels.
+    low, high = sorted([table.earlier_closing_day, settings.label_days.last])
+    whole_days = table.new_days + [day for day in table.kept_days if low < day <= high]
+    touched = sample_marks(table.new_events, is_buy()).select(*SAMPLE)
+    touched = checkpointed(touched.where(F.col("label_day").isin(table.kept_days)).distinct())
+    nearby, crawlers = marks(deliveries.distinct_days(touched, "label_day")), table.crawlers(users)
+    samples = (
+        marks(whole_days)
+        .union(join_lookup(nearby, touched, SAMPLE, "semi", lookup_bytes(touched)))
+        .union(of_users(marks(table.kept_days), _flipped(crawlers)))
         .groupBy(*SAMPLE)
-        .agg(F.max("label").alias("label"), F.max("previous_label").alias("previous_label"))
+        .agg(
+            F.max("label").alias("label"),
+            F.expr("any(label = 0) AS seen"),
+            F.expr("any(label = 0 AND log_buys IS NOT NULL) AS seen_in_log"),
+            F.expr("max(IF(log_buys > 0, label, 0)) AS log_label"),
+        )
+        .where("seen")
+    )
+    in_log = users.selectExpr("user_id", "log_browses AS browses", "log_buys AS buys")
+    log_crawlers = find_crawlers(in_log, rule).withColumn("log_crawler", F.lit(True))
+    was_sample = f"seen_in_log AND log_crawler IS NULL AND label_day < DATE '{table.days.last}'"
+    rows = join_lookup(samples, log_crawlers, ["user_id"], "left").selectExpr(
+        *SAMPLE, "label", f"IF({was_sample}, log_label, NULL) AS previous_label"
     )
-    return stored.publish(rows, days, delivered.version)
+    return table.publish(rows, crawlers)

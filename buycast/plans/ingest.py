@@ -45,9 +45,13 @@ def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_product_subset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one row per item whose buys are to be predicted, as `subset_items`."""
-    items = subset_items(Inputs(spark, data_dir).read(PRODUCT_SUBSET))
-    return Workspace(spark, output_dir).table("subset_items").replace(items).read()
+    """Store one row per item whose buys are to be predicted, as `subset_items`.
+
+    Fails before writing if any file lacks the item or its category.
+    """
+    subset = Inputs(spark, data_dir).read(PRODUCT_SUBSET)
+    PRODUCT_SUBSET.check_filled(subset)
+    return Workspace(spark, output_dir).table("subset_items").replace(subset_items(subset)).read()
 
 
 def clean_behavior_log(
@@ -58,7 +62,7 @@ def clean_behavior_log(
     Fails before writing if any column but the geohash holds a null.
     """
     shop = Shop(spark, data_dir, settings)
-    BEHAVIOR_LOG.check_filled(shop.events)
+    shop.check_log()
     rows = shop.clean_events().select(*ID_COLUMNS, "behavior_type", "event_day", "event_hour")
     return Workspace(spark, output_dir).table("clean_log", "event_day").replace(rows).read()
 

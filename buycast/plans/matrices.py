@@ -20,6 +20,16 @@ from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import Workspace
 
 TRAINING_SET = "training_set"
+MAX_UNCLUSTERED_FILES = 4_000
+
+
+def wide_table(workspace: Workspace, name: str, column: str, values: int) -> StoredTable:
+    """A table of feature rows by a column of so many values.
+
+    Tasks write from where they are, a file per value, unless that would make too many files.
+    """
+    tasks = int(workspace.spark.conf.get("spark.sql.shuffle.partitions"))
+    return workspace.table(name, column, rebalance=tasks * values > MAX_UNCLUSTERED_FILES)
 
 
 def _candidate_rows(shop: Shop, seen_within: int = 1) -> DataFrame:
@@ -43,7 +53,8 @@ def feature_matrix(
     The matrix is published only once it is seen to hold every sample exactly once.
     """
     features = Shop(spark, data_dir, settings).labelled_features()
-    table = Workspace(spark, output_dir).table("feature_matrix", "label_day", rebalance=False)
+    workspace = Workspace(spark, output_dir)
+    table = wide_table(workspace, "feature_matrix", "label_day", len(settings.label_days))
     return table.replace(
         features.matrix(),
         notes={"feature_names": features.layout.names},
@@ -111,7 +122,7 @@ def bag_local_features(
 
 
 def feature_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Screen the entities' features for sparsity, spread and correlation with the label."""
+    """Screen all features for sparsity, spread and correlation with the label."""
     return profile_features(Shop(spark, data_dir, settings).labelled_features())
 
 

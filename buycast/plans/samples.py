@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from buycast.functions.hashing import hashed_bag, remainder_bag
 from buycast.operators import samples, sampling
-from buycast.operators.catalog import LOOKBACK_DAYS
 from buycast.operators.cleaning import restrict_to_subset
 from buycast.operators.evaluation import true_buys
 from buycast.plans.shop import Shop
@@ -19,12 +18,7 @@ from buycast.sources.workspace import Workspace, checkpointed
 
 
 def _supervised_set(shop: Shop) -> DataFrame:
-    label_days = shop.settings.label_days
-    return samples.labelled_samples(shop.clean_events(label_days.widened(after=1)), label_days)
-
-
-def _history(shop: Shop, span_days: int) -> DataFrame:
-    return shop.clean_events(shop.settings.label_days.widened(before=span_days - 1, after=1))
+    return shop.samples(shop.settings.label_days)
 
 
 def build_supervised_set(
@@ -44,7 +38,7 @@ def recent_pair_samples(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Label, for each label day, every pair with any event in the look-back."""
-    events = _history(Shop(spark, data_dir, settings), LOOKBACK_DAYS)
+    events = Shop(spark, data_dir, settings).clean_events()
     return samples.recent_samples(events, settings.label_days)
 
 
@@ -90,8 +84,8 @@ def candidate_recall_ceiling(
     Candidates are the subset pairs seen within each span. Crawlers' buys count as missed.
     """
     shop, label_days = Shop(spark, data_dir, settings), settings.label_days
-    events = restrict_to_subset(_history(shop, max(spans)), shop.subset)
-    histogram = samples.recency_histogram(events, label_days, max(spans))
+    contacts = restrict_to_subset(shop.contacts(label_days, max(spans)), shop.subset)
+    histogram = samples.recency_histogram(contacts, label_days)
     truth = true_buys(shop.events, shop.subset)
     return samples.recall_ceilings(histogram, truth, label_days, spans)
 
@@ -100,5 +94,5 @@ def buy_rate_by_recency(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, span_days: int = 20
 ) -> DataFrame:
     """Show how the next-day buy rate fades with the age and kind of a pair's last contact."""
-    events = _history(Shop(spark, data_dir, settings), span_days)
-    return samples.buy_rates(samples.recency_histogram(events, settings.label_days, span_days))
+    contacts = Shop(spark, data_dir, settings).contacts(settings.label_days, span_days)
+    return samples.buy_rates(samples.recency_histogram(contacts, settings.label_days))

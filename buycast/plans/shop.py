@@ -3,38 +3,66 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buycast.operators.catalog import LAYOUTS, FeatureLayout
-from buycast.operators.cleaning import find_crawlers
+from buycast.operators.cleaning import crawler_totals, find_crawlers
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.evaluation import true_buys
-from buycast.operators.joins import join_lookup, lookup_bytes
+from buycast.operators.joins import join_lookup, lookup_bytes, row_bytes
 from buycast.operators.rollups import as_counts
+from buycast.operators.samples import contacts, labelled_samples
 from buycast.settings import DEFAULTS, DayRange, Settings
-from buycast.sources.inputs import Inputs
-from buycast.sources.schemas import PRODUCT_SUBSET, InputTable
+from buycast.sources.inputs import Inputs, as_log
+from buycast.sources.schemas import BEHAVIOR_LOG, PRODUCT_SUBSET, InputTable
+from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import checkpointed
 
 
 class Shop:
     """The behaviour log and the product subset of a data folder, under given settings."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        settings: Settings = DEFAULTS,
+        given_features: Sequence[str] = (),
+        log_version: int | None = None,
+    ) -> None:
+        """A stored log is read as of `log_version`, by default its current one."""
         self.spark = spark
         self.settings = settings
-        self.layout = LAYOUTS[settings.feature_set]
+        self.layout = replace(LAYOUTS[settings.feature_set], given=tuple(given_features))
         self.inputs = Inputs(spark, data_dir)
+        self._log = StoredTable(spark, settings.stored_log) if settings.stored_log else None
+        if self._log and not self._log.exists():
+            raise FileNotFoundError(f"no log has been stored at {self._log.path}")
+        self.log_version = log_version or (self._log and self._log.version)
         self._crawler_lock = Lock()
 
     @cached_property
     def events(self) -> DataFrame:
         """The whole log, with day and hour."""
+        if self._log:
+            return as_log(self._log.read_version(self.log_version))
         return self.inputs.events()
 
+    def check_log(self) -> None:
+        """Fail if the log lacks a required value. The same scan finds the crawlers."""
+        gaps = F.expr(f"any({BEHAVIOR_LOG.gap_sql}) AS has_gaps")
+        users = as_counts(self.events).groupBy("user_id").agg(*crawler_totals(), gaps)
+        users = checkpointed(users.where(f"has_gaps OR {self.settings.crawler_rule.sql}"))
+        count, has_gaps = users.selectExpr("count(*)", "any(has_gaps)").first()
+        if has_gaps:
+            BEHAVIOR_LOG.check_filled(self.events)
+        self._crawlers = users.select("user_id"), count * row_bytes(1)
+
     @cached_property
     def subset(self) -> DataFrame:
         """The product subset as delivered, repeated items and all."""
@@ -63,6 +91,22 @@ class Shop:
         counts = self.clean_counts(label_days.widened(before=layout.span_days - 1, after=1))
         return EntityFeatures.sliding(counts, label_days, layout)
 
+    def samples(self, label_days: DayRange) -> DataFrame:
+        """The labelled pairs seen on some label days, without features."""
+        return labelled_samples(self.clean_events(label_days.widened(after=1)), label_days)
+
+    def contacts(self, label_days: DayRange, span_days: int) -> DataFrame:
+        """The pairs' days with events that reach some label days within `span_days`."""
+        return contacts(self.clean_events(), label_days, span_days)
+
+    def with_features(
+        self, samples: DataFrame, label_days: DayRange, **within: Column
+    ) -> DataFrame:
+        """Stored samples with all features, from the events that share their `within` values."""
+        counts = self.clean_counts(label_days.widened(before=self.layout.span_days - 1))
+        counts = counts.withColumns(within)
+        return EntityFeatures.of_samples(counts, samples, label_days, self.layout, *within).matrix()
+
     def truth(self, later_events: DataFrame | None = None) -> DataFrame:
         """The bought subset pairs of each day, of all users, that predictions are judged by."""
         events = self.events
@@ -72,10 +116,15 @@ class Shop:
 
     def recipe(self, tables: Sequence[InputTable], *settings: str) -> dict[str, str]:
         """The inputs and named settings behind a stage. A restart reuses it if they agree."""
-        inputs = {table.name: self.inputs.fingerprint(table) for table in tables}
+        inputs = {table.name: self._fingerprint(table) for table in tables}
         return inputs | {name: str(getattr(self.settings, name)) for name in settings}
 
     def matrix_notes(self, tables: Sequence[InputTable], *settings: str) -> dict[str, object]:
         """The notes of a stored feature matrix: its recipe and its ordered feature names."""
         recipe = self.recipe(tables, "crawler_rule", "feature_set", *settings)
         return {"recipe": recipe, "feature_names": self.layout.names}
+
+    def _fingerprint(self, table: InputTable) -> str:
+        if self._log and table is BEHAVIOR_LOG:
+            return self._log.fingerprint(self.log_version)
+        return self.inputs.fingerprint(table)

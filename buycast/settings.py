@@ -78,6 +78,8 @@ class Settings:
         seed: Seed of the thinning and of the models.
         files_per_batch: The most input files that a stream takes in at once.
         poll_seconds: How often a stream looks for new files. With 0 it ends once it has caught up.
+        stored_log: A table of events that a job has stored, such as `<output>/merged_log`, to be
+            read in place of the data folder's log.
     """
 
     prediction_day: date = date(2024, 12, 19)
@@ -94,6 +96,7 @@ class Settings:
     seed: int = 7
     files_per_batch: int = 1_000
     poll_seconds: int = 0
+    stored_log: str = ""
 
     def __post_init__(self) -> None:
         if self.feature_set not in ("standard", "extended"):

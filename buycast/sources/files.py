@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+DIGESTED_FILES = 16
+DIGESTED_BYTES = 2**16
+
 
 class Folder:
     """A folder on a Hadoop file system. Existing files are never deleted or overwritten."""
@@ -33,12 +39,41 @@ class Folder:
             for leaf in self.subfolders(f"{name}/{status.getPath().getName()}", depth - 1)
         ]
 
+    def size(self, name: str) -> int:
+        """The bytes in a file or subfolder."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def fingerprint(self, name: str) -> str:
         """Text that changes when the file or subfolder `name` grows, shrinks or is replaced."""
         summary = self._fs.getContentSummary(self._child(name))
         modified = self._fs.getFileStatus(self._child(name)).getModificationTime()
         return f"{self.path}/{name}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
+    def content_digest(self, name: str) -> str:
+        """Like `fingerprint`, but the same for a copy: the size, and the ends of a few files.
+
+        Parquet and ORC files end in the statistics of all their rows.
+        """
+        summary = self._fs.getContentSummary(self._child(name))
+        ends = b"".join(self._file_ends(self._fs.getFileStatus(self._child(name)), DIGESTED_FILES))
+        return f"{summary.getFileCount()}:{summary.getLength()}:{hashlib.sha256(ends).hexdigest()}"
+
+    def _file_ends(self, status: Any, count: int) -> Iterator[bytes]:
+        if status.isDirectory():
+            # Unlike a listing, the matches of a pattern come sorted.
+            literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", status.getPath().toString())
+            children = self._fs.globStatus(self._to_path(f"{literal}/*"))
+            picks = range(0, len(children), len(children) // count + 1)
+            for position in picks:
+                yield from self._file_ends(children[position], count // len(picks))
+            return
+        stream = self._fs.open(status.getPath())
+        try:
+            stream.seek(max(status.getLen() - DIGESTED_BYTES, 0))
+            yield bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_json(self, name: str) -> Any:
         """The content of a JSON file."""
         stream = self._fs.open(self._child(name))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from buycast.functions.days import day_and_hour
 from buycast.sources.files import Folder
@@ -42,6 +43,23 @@ def _text_options(time_format: str) -> dict[str, object]:
     }
 
 
+def _file_names(table: InputTable) -> dict[str, str]:
+    return {f"{table.name}.{suffix}": suffix for suffix in TYPED_FORMATS + TEXT_FORMATS}
+
+
+def as_log(stored: DataFrame) -> DataFrame:
+    """Events that a job has stored, in the columns that `Inputs.events` gives."""
+    stand_ins = {
+        "user_geohash": "STRING(NULL)",
+        "event_time": "timestampadd(HOUR, event_hour, CAST(event_day AS TIMESTAMP_NTZ))",
+        "event_hour": "hour(event_time)",
+    }
+    missing = {name: F.expr(sql) for name, sql in stand_ins.items() if name not in stored.columns}
+    events = stored.withColumns(missing)
+    BEHAVIOR_LOG.check_types(events.schema)
+    return events.select(*BEHAVIOR_LOG.columns, "event_day", "event_hour")
+
+
 class Inputs:
     """A data folder that holds each input as a file or folder named `<table>.<format>`."""
 
@@ -68,14 +86,27 @@ class Inputs:
         if file_format in TEXT_FORMATS:
             reader = reader.options(**_text_options(TIME_FORMAT))
         # A stream's path must be a folder or a pattern; the braces admit a single file as well.
-        return reader.load(f"{self._folder.path}/{{{name}}}").withColumns(day_and_hour())
+        rows = reader.load(f"{self._folder.path}/{{{name}}}")
+        return table.guarded(rows).withColumns(day_and_hour())
+
+    def has(self, table: InputTable) -> bool:
+        """Whether the folder holds an input."""
+        return any(map(self._folder.exists, _file_names(table)))
+
+    def path(self, table: InputTable) -> str:
+        """Where an input lies."""
+        return f"{self._folder.path}/{self._locate(table)[0]}"
+
+    def content_digest(self, table: InputTable) -> str:
+        """Text that tells one input from another, wherever it has been copied to."""
+        return self._folder.content_digest(self._locate(table)[0])
 
     def fingerprint(self, table: InputTable) -> str:
         """Text that tells one delivery of an input from another."""
         return self._folder.fingerprint(self._locate(table)[0])
 
     def _locate(self, table: InputTable) -> tuple[str, str]:
-        names = {f"{table.name}.{suffix}": suffix for suffix in TYPED_FORMATS + TEXT_FORMATS}
+        names = _file_names(table)
         for name, file_format in names.items():
             if self._folder.exists(name):
                 return name, file_format

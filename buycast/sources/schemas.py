@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PAIR = ("user_id", "item_id")
@@ -29,6 +30,16 @@ class InputTable:
         """The schema in the form that Spark's readers take."""
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that are never null."""
+        return [name for name in self.columns if name not in self.nullable]
+
+    @property
+    def gap_sql(self) -> str:
+        """SQL for whether a row lacks a required value, as all rows of a short file do."""
+        return " OR ".join(f"{name} IS NULL" for name in self.required)
+
     def check_types(self, schema: StructType) -> None:
         """Fail, naming every declared column that is missing or of another type."""
         found = {field.name: field.dataType.simpleString() for field in schema}
@@ -42,13 +53,20 @@ class InputTable:
 
     def check_filled(self, rows: DataFrame) -> None:
         """Fail if a required column holds a null, naming every such column."""
-        required = [name for name in self.columns if name not in self.nullable]
-        gaps = rows.where(" OR ".join(f"{name} IS NULL" for name in required))
+        required, gaps = self.required, rows.where(self.gap_sql)
         nulls = gaps.selectExpr(*(f"count_if({name} IS NULL)" for name in required)).first()
         faults = [f"{name} is null in {n} rows" for name, n in zip(required, nulls) if n]
         if faults:
             raise SchemaError(f"{self.name}: {'; '.join(faults)}")
 
+    def guarded(self, rows: DataFrame) -> DataFrame:
+        """The same check for a stream: any use of a row with a gap fails its batch."""
+        gaps = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in self.required)
+        error = f"raise_error('{self.name}: missing or null ' || concat_ws(', ', {gaps}))"
+        return rows.withColumns(
+            {name: F.expr(f"IF({self.gap_sql}, {error}, {name})") for name in self.required}
+        )
+
 
 BEHAVIOR_LOG = InputTable(
     "behavior_log",

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
@@ -16,6 +17,10 @@ from buycast.sources.files import Folder, Versions
 
 Notes = Mapping[str, Any]
 Check = Callable[[DataFrame], None]
+Merge = Callable[[DataFrame], DataFrame]
+
+# Readers skip names with an underscore, so a plain read of a table fails and cannot mix versions.
+DATA_FOLDER = "_data"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -28,9 +33,9 @@ class StoredTable:
     """A Parquet table that changes all at once.
 
     Spark's overwrite mode deletes the old files before the new ones are in place, and a repeated
-    append doubles rows. So every write goes to a new folder, `<path>/write=<id>/<partitions>`, and
-    counts only once a small version file lists it. Superseded folders stay for readers that still
-    use them. One job writes a table at a time.
+    append doubles rows. So every write goes to a new folder, `<path>/_data/write=<id>`, and counts
+    only once a small version file lists it. Superseded folders stay for readers that still use
+    them. One job writes a table at a time.
 
     `notes` are JSON values published together with the rows, such as feature names or the last
     batch applied. They carry over from version to version until a write sets them anew.
@@ -51,6 +56,7 @@ class StoredTable:
         self.partition_by = tuple(partition_by)
         self._rebalance = rebalance and bool(partition_by)
         self._folder = Folder(spark, path)
+        self._data = Folder(spark, f"{self.path}/{DATA_FOLDER}")
         self._versions = Versions(self._folder)
 
     @property
@@ -70,9 +76,15 @@ class StoredTable:
 
     @property
     def folders(self) -> list[str]:
-        """The subfolders that hold the current rows. All others may be expired."""
+        """The folders under `_data` that hold the current rows, oldest first."""
         return self._versions.read(self.version).get("folders", [])
 
+    def superseded_folders(self) -> list[str]:
+        """The paths that only earlier versions list, for a retention job to remove."""
+        versions = map(self._versions.read, range(1, self.version))
+        listed = {folder for version in versions for folder in version["folders"]}
+        return sorted(f"{self._data.path}/{folder}" for folder in listed - set(self.folders))
+
     def exists(self) -> bool:
         """Whether any write has been published."""
         return self.version > 0
@@ -88,7 +100,25 @@ class StoredTable:
         current = self._versions.read(self.version)
         earlier = set(self._versions.read(after_version).get("folders", []))
         folders = [folder for folder in current["folders"] if folder not in earlier]
-        return self._scan(StructType.fromJson(json.loads(current["schema"])), folders)
+        return self._scan(_schema_of(current), folders)
+
+    def read_version(self, version: int) -> DataFrame:
+        """The rows as a version published them."""
+        published = self._versions.read(version)
+        return self._scan(_schema_of(published), published["folders"])
+
+    def fingerprint(self, version: int) -> str:
+        """Text that two versions share if they list the same files."""
+        listing = json.dumps(self._versions.read(version)["folders"])
+        return hashlib.sha256(listing.encode()).hexdigest()
+
+    def read_merged(self, merge: Merge) -> DataFrame:
+        """The current rows, with `merge` applied to the partitions that several writes make up."""
+        current = self._versions.read(self.version)
+        schema, partitions = _schema_of(current), _by_partition(current["folders"])
+        whole = self._scan(schema, [parts[0] for parts in partitions if len(parts) == 1])
+        spread = [folder for parts in partitions if len(parts) > 1 for folder in parts]
+        return whole.unionByName(merge(self._scan(schema, spread))) if spread else whole
 
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None
@@ -108,20 +138,28 @@ class StoredTable:
         A value without rows ends up empty. The files of all other values stay as they are.
         """
         replaced = {f"{self.partition_by[0]}={value}" for value in values}
-        return self._write(rows, lambda folder: folder.split("/")[1] not in replaced, notes)
+        return self._write(rows, lambda folder: replaced.isdisjoint(folder.split("/")), notes)
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> StoredTable:
         """Add `rows` without touching any stored file."""
         return self._write(rows, lambda folder: True, notes)
 
-    def compact(self, max_folders: int = 20) -> StoredTable:
-        """Rewrite the days that appends have spread over more than `max_folders` folders."""
-        spread = Counter(folder.split("/")[1].partition("=")[2] for folder in self.folders)
-        crowded = [value for value, count in spread.items() if count > max_folders]
-        if not crowded:
+    def compact(self, max_folders: int = 20, merge: Merge = lambda rows: rows) -> StoredTable:
+        """Merge the newer folders of each partition that has more than `max_folders`.
+
+        A folder takes part once those after it have grown as large as it is. So a row is rewritten
+        only about as often as its partition doubles.
+        """
+        current, chosen = self._versions.read(self.version), []
+        for folders in _by_partition(current.get("folders", [])):
+            if len(folders) > max_folders:
+                sizes, newest_two = list(map(self._data.size, folders)), len(folders) - 2
+                outgrown = (at for at in range(newest_two) if sizes[at] <= sum(sizes[at + 1 :]))
+                chosen += folders[next(outgrown, newest_two) :]
+        if not chosen:
             return self
-        rows = self.read().where(F.col(self.partition_by[0]).cast("string").isin(crowded))
-        return self.replace_partitions(rows, crowded)
+        rows, merged = merge(self._scan(_schema_of(current), chosen)), set(chosen)
+        return self._write(rows, lambda folder: folder not in merged, None)
 
     def _write(
         self,
@@ -135,8 +173,8 @@ class StoredTable:
         name = f"write=v{version + 1}-{uuid.uuid4().hex[:12]}"
         if self._rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
-        written = self._folder.subfolders(name, len(self.partition_by))
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{name}")
+        written = self._data.subfolders(name, len(self.partition_by))
         if check:
             check(self._scan(rows.schema, written))
         document = {
@@ -150,6 +188,17 @@ class StoredTable:
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        paths = [f"{self._data.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).selectExpr(*schema.names)
+
+
+def _schema_of(version: Mapping[str, Any]) -> StructType:
+    return StructType.fromJson(json.loads(version["schema"]))
+
+
+def _by_partition(folders: Iterable[str]) -> list[list[str]]:
+    partitions = defaultdict(list)
+    for folder in folders:
+        partitions[folder.partition("/")[2]].append(folder)
+    return list(partitions.values())

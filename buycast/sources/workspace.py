@@ -14,6 +14,10 @@ from buycast.sources.tables import StoredTable
 SHARED_FOLDER_CONF = "spark.checkpoint.dir"
 
 
+class ForeignOutput(ValueError):
+    """An output folder has accumulated the rows of another input."""
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
@@ -59,3 +63,17 @@ class Workspace:
     def table(self, name: str, *partition_by: str, rebalance: bool = True) -> StoredTable:
         """The table of this name, laid out by the given columns."""
         return StoredTable(self.spark, self.path(name), partition_by, rebalance)
+
+    def within(self, name: str) -> Workspace:
+        """A subfolder with tables and models of its own."""
+        return Workspace(self.spark, self.path(name))
+
+    def tie(self, name: str, source: str) -> None:
+        """Note where accumulated rows come from, or fail if an earlier run noted another source."""
+        folder, file = Folder(self.spark, self.path("_sources")), f"{name}.json"
+        if not folder.exists(file):
+            folder.create_json(file, source)
+        elif (earlier := folder.read_json(file)) != source:
+            raise ForeignOutput(
+                f"{name} in {self.root} comes from {earlier}, not {source}; use a new output folder"
+            )

@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from buycast.plans.shop import Shop
+from buycast.sources.layers import Layers, Sums, Upserts
 from buycast.sources.schemas import InputTable
 from buycast.sources.tables import StoredTable, no_rows
 from buycast.sources.workspace import Workspace
 
-COMPACT_EVERY = 10
 ADAPTIVE_CONF = "spark.sql.adaptive.enabled"
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -43,7 +42,8 @@ class StreamRun:
         self._name = name
 
     def events(self, table: InputTable) -> DataFrame:
-        """The log or its updates as a stream."""
+        """The log or its updates as a stream. Progress is kept by path, so no other is taken."""
+        self.workspace.tie(self._name, self._shop.inputs.path(table))
         return self._shop.inputs.event_stream(table, self._shop.settings.files_per_batch)
 
     def table(self, *partition_by: str) -> StoredTable:
@@ -69,63 +69,42 @@ class StreamRun:
 
     def keep_current(self, stream: DataFrame, keys: Sequence[str], *partition_by: str) -> DataFrame:
         """Upsert an aggregating stream into the job's table and return the current rows."""
-        table = LiveTable(self.table(*partition_by), keys)
+        table = LiveTable(Upserts(self.table(*partition_by), keys))
         self.feed(stream, table.write)
-        return table.create(stream.schema).read()
+        return table.read(stream.schema)
 
+    def keep_sums(
+        self, stream: DataFrame, count: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+    ) -> DataFrame:
+        """Add each batch's counts to the job's table, laid out by the last key; returns the sums.
 
-class LiveTable:
-    """A stored table into which a stream upserts rows by key.
+        The table holds all that the job must remember, so the stream has no state.
+        """
+        table = LiveTable(Sums(self.table(keys[-1]), keys))
+        self.feed(stream, lambda batch, batch_id: table.write(count(batch), batch_id))
+        return table.read(count(stream).schema)
 
-    A batch appends only its own rows, stamped with `batch_id`, and the newest row of a key wins on
-    reading. So a batch costs what it changes, not what the table holds. Every `compact_every`
-    batches the table is rewritten with one row per key.
-    """
 
-    def __init__(
-        self, table: StoredTable, keys: Sequence[str], compact_every: int = COMPACT_EVERY
-    ) -> None:
-        self._table = table
-        self._keys = keys
-        self._compact_every = compact_every
+class LiveTable:
+    """A layered table that gets one layer from each batch of a stream, exactly once."""
+
+    def __init__(self, layers: Layers) -> None:
+        self._layers = layers
+        self.table = layers.table
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, at most one per key, unless this batch is already in."""
-        notes = self._table.notes
-        last_batch = notes.get("batch_id", -1)
+        last_batch = self.table.notes.get("batch_id", -1)
         if batch_id < last_batch:
-            raise RuntimeError(f"{self._table.path} is ahead of the stream's saved progress")
+            raise RuntimeError(f"{self.table.path} is ahead of the stream's saved progress")
         if batch_id == last_batch:
             # Spark commits a batch's state only if all of its rows are consumed.
             rows.write.format("noop").mode("append").save()
-            return
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        layers = notes.get("layers", 0) + 1
-        self._table.append(rows, {"batch_id": batch_id, "layers": layers})
-        if layers > self._compact_every:
-            self._table.replace(self._merged(self._table.read()), {"layers": 1})
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows = self._table.read()
-        is_layered = self._table.notes.get("layers", 0) > 1
-        return (self._merged(rows) if is_layered else rows).drop("batch_id")
-
-    def create(self, schema: StructType) -> LiveTable:
-        """Publish the table empty, if no batch has come to do it."""
-        self._table.ensure({}, lambda: no_rows(self._table.spark, schema))
-        return self
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("batch_id"))
-        numbered = rows.withColumn("age", F.row_number().over(newest_first))
-        return numbered.where("age = 1").drop("age")
-
-
-class LiveSums(LiveTable):
-    """A live table of counts, to which each batch adds its own. The stream needs no state."""
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        counts = [name for name in rows.columns if name not in (*self._keys, "batch_id")]
-        sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
-        return rows.groupBy(*self._keys).agg(*sums, F.max("batch_id").alias("batch_id"))
+        else:
+            self._layers.add(rows, {"batch_id": batch_id})
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The current row of every key. If no batch has come, the table is published empty."""
+        if not self.table.exists():
+            self._layers.start(no_rows(self.table.spark, schema), {})
+        return self._layers.read()
