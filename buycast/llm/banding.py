@@ -45,7 +45,9 @@ class Banding:
         return buckets.ravel().view(np.int64)
 
 
-def colliding(rows: DataFrame, entries_of: Kernel, schema: str, sized_by: str = "text") -> DataFrame:
+def colliding(
+    rows: DataFrame, entries_of: Kernel, schema: str, sized_by: str = "text"
+) -> DataFrame:
     """Of the entries that a kernel makes of `rows`, those whose `bucket` holds another entry too.
 
     This takes one shuffle. A task sends only one entry per bucket and batch to the bucket's own

@@ -67,7 +67,7 @@ def expected_collisions(one_size: np.ndarray, other_size: np.ndarray) -> np.ndar
 def estimate_jaccard(
     one: np.ndarray, other: np.ndarray, one_size: np.ndarray, other_size: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Collision-corrected similarities of non-empty sketch pairs, and the registers they rest on."""
+    """Collision-corrected similarities of non-empty sketches, and the registers behind each."""
     filled = ((one | other) != 0).sum(axis=1)
     agreeing = ((one == other) & (one != 0)).sum(axis=1)
     return (agreeing - expected_collisions(one_size, other_size)) / filled, filled

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.llm.arrays import as_lists, bounds_of, find, owners_of, ranges, run_starts
+from buycast.llm.arrays import as_lists, bounds_of, find, owners_of, ranges
 from buycast.llm.batches import column_function, map_texts, struct_of
 from buycast.llm.frames import packed, unpacked
 from buycast.llm.license_texts import NAMING_PHRASES, NOTICES

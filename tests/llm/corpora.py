@@ -16,8 +16,8 @@ CLASHING = ("row", "id", "result", "found", "score", "salt", "n_words", "spans",
 
 def prose(seed, count):
     """So many made-up words, which texts of other seeds do not share."""
-    draw = random.Random(seed)
-    return ["".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 9))) for _ in range(count)]
+    draw, letters = random.Random(seed), string.ascii_lowercase
+    return ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(count)]
 
 
 def edited(words, *places, mark="x"):

@@ -108,7 +108,8 @@ def test_odd_rows_round_trip(spark, model, library):
     decoded = by_id(decode_tokens(rows.drop("text"), model))
     assert [row["text"] for row in decoded] == odd_texts()
     assert [row["token_ids"] for row in decoded] == [None, *library.encode(odd_texts()[1:])]
-    assert all(row["round_trip"] and row["n_tokens"] == len(row["token_ids"] or ()) for row in decoded)
+    assert all(row["round_trip"] for row in decoded)
+    assert all(row["n_tokens"] == len(row["token_ids"] or ()) for row in decoded)
     assert_extras_intact(rows)
     assert encode_texts(documents(spark, []), model).isEmpty()
     strays = spark.sql("SELECT array(NULL, -1, 99999) AS token_ids")

@@ -27,7 +27,7 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def library(tokenizer):
     ranks = {token: rank for rank, token in enumerate(tokenizer.tokens)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def stored_texts(path, index, tokenizer, library):
@@ -68,7 +68,7 @@ def test_encoding_by_distinct_words_gives_the_librarys_ids(tokenizer, library, t
 
 def test_the_query_stores_every_document(spark, small_dir, output_dir, tokenizer, library):
     index = by_id(queries.training_shards(spark, small_dir, output_dir), "slot")
-    texts = dict(queries.read_table(spark, small_dir, "documents").select("doc_id", "text").collect())
+    texts = dict(row[:2] for row in queries.read_table(spark, small_dir, "documents").collect())
     assert stored_texts(f"{output_dir}/token_shards", index, tokenizer, library) == texts
     with pytest.raises(FileExistsError):
         queries.training_shards(spark, small_dir, output_dir)
