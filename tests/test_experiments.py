@@ -4,15 +4,18 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from buycast import Settings
 from buycast.functions.arrays import literal_rows
 from buycast.functions.behavior import BROWSE, BUY
+from buycast.models import stacking
 from buycast.models.holdout import Holdout, holdout_report
 from buycast.models.learners import BoostedTrees, LinearSvm, Logistic, RandomForest
-from buycast.models.model import Trial, fit_models
+from buycast.models.model import Trial, fit_models, with_scores
 from buycast.models.ridge import NotConverged, fit_ridge_logistic, weighted_cases
 from buycast.models.store import StoredModel
+from buycast.operators.catalog import FeatureLayout
 from buycast.plans import experiments, matrices_sql, samples_sql
 from buycast.plans.score_lists import stack_score_lists
 from buycast.plans.shop import Shop
@@ -114,6 +117,54 @@ def test_stacking(month, held_out_samples):
         assert rows[name].between(0, 1).all()
 
 
+def test_the_second_level_sees_only_out_of_fold_scores(holdout):
+    seen, scored = {}, []
+
+    def items(rows):
+        return {row.item_id for row in rows.select("item_id").collect()}
+
+    def fit(rows, *arguments):
+        (model,) = fit_models(rows, *arguments)
+        seen[model.fitted.uid] = items(rows)
+        return [model]
+
+    def score(rows, layout, models):
+        scored.append((items(rows), seen[models["score"].fitted.uid]))
+        return with_scores(rows, layout, models)
+
+    with mock.patch.multiple(stacking, fit_models=fit, with_scores=score):
+        stacking.Stack.fit(holdout.training, holdout.layout, 1, 3, {"score": BoostedTrees(1)})
+    assert len(scored) == 3 and all(own and own.isdisjoint(learnt) for own, learnt in scored)
+    assert set().union(*(own for own, _ in scored)) == items(holdout.training)
+
+
+def test_the_clusters_size_does_not_change_a_model(spark):
+    layout = FeatureLayout(blocks=(), given=("a", "b", "c"))
+    rows = spark.range(60_000).selectExpr(
+        "id AS user_id",
+        "0L AS item_id",
+        "DATE '2024-12-01' AS label_day",
+        "transform(array(1, 2, 3), n -> hash(id, n) / 1e9) AS given_features",
+        "INT(given_features[0] + hash(id) / 1e9 > 2) AS label",
+    )
+
+    def scores_on(cores):
+        with mock.patch.object(SparkContext, "defaultParallelism", cores):
+            (model,) = fit_models(rows.repartition(cores), layout, [Trial(BoostedTrees(3))], 1)
+        return with_scores(rows, layout, {"score": model}).toArrow().sort_by("user_id")["score"]
+
+    np.testing.assert_allclose(scores_on(2), scores_on(7), rtol=0, atol=1e-12)
+
+
+def test_a_linear_fit_tells_whether_it_was_cut_short(spark, holdout, caplog, output_dir):
+    learners = LinearSvm(), Logistic(), LinearSvm(max_iterations=3), Logistic(max_iterations=3)
+    models = holdout.fit(*map(Trial, learners))
+    assert [model.converged for model in models] == [True, True, False, False]
+    assert caplog.text.count("has not converged") == 2
+    StoredModel(spark, output_dir).save(models[2])
+    assert not StoredModel(spark, output_dir).load().converged
+
+
 def test_the_loss_curve_ends_at_the_whole_models_log_loss(month):
     curve = sorted(experiments.boosting_round_curve(*month).collect())
     rows = experiments.boosted_trees_holdout(*month, learner=BoostedTrees(20)).toPandas()

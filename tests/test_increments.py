@@ -6,14 +6,15 @@ from unittest import mock
 import pytest
 
 from buycast import Settings
+from buycast.functions.behavior import BROWSE, BUY
 from buycast.jobs import JOBS
 from buycast.plans import increments
 from buycast.sources.inputs import Inputs
 from buycast.sources.schemas import BEHAVIOR_UPDATES
-from buycast.sources.workspace import Workspace
+from buycast.sources.workspace import ForeignOutput, Workspace
 from tests.expected import EXPECTED_SQL
-from tests.shops import december, odd_shop, write_shop
-from tests.support import assert_same_rows, run_sql, stopped_at
+from tests.shops import add_part, december, event, odd_shop, record, write_shop
+from tests.support import assert_same_rows, rows_of, run_sql, stopped_at
 
 FINAL_TABLES = {
     "merge_behavior_updates": "merged_log",
@@ -21,6 +22,7 @@ FINAL_TABLES = {
     "refresh_user_features": "user_rolling_counts",
     "backfill_labels": "backfilled_samples",
 }
+SLIDING_JOBS = ("refresh_user_features", "backfill_labels")
 
 
 @pytest.fixture(scope="module")
@@ -56,8 +58,49 @@ def test_a_merge_writes_only_to_days_with_new_events(spark, odd_dir, output_dir)
     assert touched == {f"event_day={day}" for day in days}
 
 
-def test_an_upsert_does_not_read_the_log_again(spark, early_dir, odd_dir, output_dir):
-    increments.upsert_daily_pair_counts(spark, early_dir, output_dir)
+@pytest.mark.parametrize("name", FINAL_TABLES)
+def test_the_next_day_equals_a_fresh_run_without_reading_the_log_again(
+    spark, name, early_dir, odd_dir, output_dir
+):
+    job = JOBS[name]
+    next_day = {"settings": Settings(december(20))} if name in SLIDING_JOBS else {}
+    job(spark, early_dir, output_dir)
     with mock.patch.object(Inputs, "read", autospec=True, side_effect=Inputs.read) as read:
-        increments.upsert_daily_pair_counts(spark, odd_dir, output_dir)
+        result = rows_of(job(spark, odd_dir, output_dir, **next_day))
     assert [call.args[1] for call in read.call_args_list] == [BEHAVIOR_UPDATES]
+    assert result == rows_of(job(spark, odd_dir, **next_day))
+
+
+@pytest.mark.parametrize("name", FINAL_TABLES)
+def test_another_log_of_the_same_size_is_refused(spark, name, tmp_path, output_dir):
+    one, other = (
+        write_shop(tmp_path / str(n), behavior_log=[event(n, 1, BROWSE, 9)]) for n in (1, 2)
+    )
+    increments.merge_behavior_updates(spark, one, output_dir)
+    with pytest.raises(ForeignOutput, match="behavior_log"):
+        JOBS[name](spark, other, output_dir)
+
+
+@pytest.mark.parametrize("name", SLIDING_JOBS)
+def test_another_crawler_rule_rebuilds_the_table(spark, name, odd_dir, output_dir):
+    JOBS[name](spark, odd_dir, output_dir, Settings(browse_limit=130, buy_limit=70))
+    assert_same_rows(JOBS[name](spark, odd_dir, output_dir), run_sql(odd_dir, EXPECTED_SQL[name]))
+
+
+@pytest.mark.parametrize(
+    ("name", "new_day", "reached_by_late_buy"),
+    [("refresh_user_features", 19, range(5, 15)), ("backfill_labels", 18, (4, 5))],
+)
+def test_a_delivery_writes_only_the_rows_that_it_reaches(
+    spark, name, new_day, reached_by_late_buy, tmp_path, output_dir
+):
+    log = [event(user, 1, BROWSE, day) for user in (1, 2) for day in range(1, 19)]
+    delivery = [record(1, event(1, 1, BUY, 19))]
+    data_dir = write_shop(tmp_path / "data", behavior_log=log, behavior_updates=delivery)
+    table = Workspace(spark, output_dir).table(FINAL_TABLES[name])
+    JOBS[name](spark, data_dir, output_dir)
+    assert {row.label_day for row in table.read(after_version=1).collect()} == {december(new_day)}
+    add_part(data_dir, "behavior_updates", [record(2, event(2, 1, BUY, 5))])
+    assert_same_rows(JOBS[name](spark, data_dir, output_dir), run_sql(data_dir, EXPECTED_SQL[name]))
+    written = rows_of(table.read(after_version=2).select("user_id", "label_day"))
+    assert written == [(2, december(day)) for day in reached_by_late_buy]

@@ -2,16 +2,20 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from buycast import DayRange, Settings
 from buycast.functions.behavior import BROWSE
 from buycast.plans import ingest
 from buycast.plans.prediction import predict_purchases
+from buycast.plans.shop import Shop
 from buycast.sources.inputs import Inputs
 from buycast.sources.schemas import BEHAVIOR_LOG, PRODUCT_SUBSET, SchemaError
 from buycast.sources.workspace import Workspace
-from tests.shops import LINES, event, write_shop
-from tests.support import rows_of, stopped_at
+from buycast.streaming.jobs import stream_label_samples
+from tests.shops import LINES, december, event, write_shop
+from tests.support import physical_plan, rows_of, stopped_at
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
@@ -70,3 +74,28 @@ def test_a_column_exactly_at_the_least_coverage_stays(spark, tmp_path, min_cover
         ("behavior_log", "", 0),
         ("product_subset", dropped, 10),
     ]
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_one_file_without_a_column_stops_the_subset_load(spark, tmp_path, file_format):
+    whole = spark.sql("SELECT 1L AS item_id, 'abc' AS item_geohash, 2L AS item_category")
+    for rows in (whole, whole.drop("item_category")):
+        rows.write.save(str(tmp_path / f"product_subset.{file_format}"), file_format, "append")
+    with pytest.raises(SchemaError, match="item_category is (null in 1 rows|missing)"):
+        ingest.load_product_subset(spark, str(tmp_path))
+
+
+def test_one_file_without_a_column_stops_a_stream(spark, tmp_path):
+    data_dir = write_shop(tmp_path, behavior_log=[event(1, 1, BROWSE, 1)])
+    folder = tmp_path / "behavior_log.parquet"
+    pq.write_table(pq.read_table(folder).drop_columns("item_category"), folder / "short.parquet")
+    with pytest.raises(Exception, match="behavior_log: missing or null item_category"):
+        stream_label_samples(spark, data_dir)
+
+
+def test_a_stored_log_stands_in_for_the_raw_one(spark, planted_dir, empty_dir, output_dir):
+    ingest.clean_behavior_log(spark, planted_dir, output_dir)
+    stored = Shop(spark, empty_dir, Settings(stored_log=f"{output_dir}/clean_log"))
+    assert rows_of(stored.events) == rows_of(Shop(spark, planted_dir).events)
+    one_day = stored.clean_events(DayRange.ending(december(3)))
+    assert "PartitionFilters: [isnotnull(event_day" in physical_plan(one_day)

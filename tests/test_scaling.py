@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from buycast.jobs import JOBS
 from buycast.operators import joins
 from buycast.operators.catalog import STANDARD_LAYOUT, USER, standard_block
+from buycast.operators.cleaning import restrict_to_subset
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.features import feature_table
 from buycast.operators.ranking import best_first, with_rank
@@ -108,3 +109,29 @@ def test_all_windows_of_an_entity_share_one_sort_after_a_partial_aggregate(spark
 def test_grids_need_no_cross_join_and_no_python(spark, small_dir, name):
     plan = physical_plan(JOBS[name](spark, small_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|Python", plan)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("name", ["subset_hourly_traffic", "candidate_recall_ceiling"])
+def test_the_log_is_aggregated_before_a_large_subset_is_joined(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(Shop, "clean_events", lambda shop, days=None: shop.events)
+    lines = physical_plan(JOBS[name](spark, odd_dir)).splitlines()
+    scans = [at for at, line in enumerate(lines) if re.search("FileScan.*event_time", line)]
+    for scan in scans:
+        above = re.findall(r"- (Exchange|HashAggregate)\b", "\n".join(lines[:scan]))
+        assert above[-1] == "HashAggregate"
+    assert scans
+
+
+def test_a_subset_is_measured_by_its_distinct_items(spark):
+    subset = spark.range(10_000).selectExpr("id % 5 AS item_id")
+    with session_conf(spark, {joins.BROADCAST_BYTES_CONF: "1000"}):
+        rows = restrict_to_subset(spark.range(9).toDF("item_id"), subset)
+    assert "BroadcastHashJoin" in physical_plan(rows) and rows.count() == 5
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_hot_keys_beyond_the_limit_are_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
+    joins.hot_keys(spark.range(3).selectExpr("id", "1000 AS size"), ["id"], "size")
+    assert "stay hotter" in caplog.text

@@ -8,6 +8,7 @@ import pytest
 from buycast import Settings
 from buycast.functions.behavior import BROWSE, BUY
 from buycast.plans.samples import build_supervised_set
+from buycast.sources.layers import Sums, Upserts
 from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import SHARED_FOLDER_CONF, Workspace, shared_folder
 from tests.shops import december, event, write_shop
@@ -102,3 +103,33 @@ def test_a_cluster_works_in_its_configured_shared_folder():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_CONF):
         shared_folder(cluster_session({}))
+
+
+def test_a_plain_parquet_read_fails_instead_of_doubling_rows(spark, table):
+    table.replace(parts(spark, (1, 1))).replace(parts(spark, (1, 1)))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_superseded_folders_are_listed_and_earlier_versions_stay_readable(spark, table):
+    table.replace(parts(spark, (1, 1), (2, 1))).replace_partitions(parts(spark, (2, 5)), [2])
+    (superseded,) = table.superseded_folders()
+    assert "/write=v1-" in superseded and superseded.endswith("/part=2")
+    assert rows_of(table.read_version(1)) == [(1, 1), (2, 1)]
+
+
+def test_compaction_leaves_a_large_base_alone(spark, table):
+    sums = Sums(table, ["part", "key"], max_layers=2)
+    sums.start(spark.range(20_000).selectExpr("1 AS part", "id AS key", "1L AS n"), {})
+    for _ in range(3):
+        sums.add(spark.sql("SELECT 1 AS part, 7L AS key, 2L AS n"), {})
+    assert len(table.folders) == 2 and table.folders[0].startswith("write=v1-")
+    assert rows_of(sums.read().where("n != 1")) == [(1, 7, 7)]
+
+
+def test_a_withdrawn_row_stays_away_after_compaction(spark, table):
+    rows = Upserts(table, ["part", "key"], max_layers=2)
+    rows.start(spark.range(20_000).selectExpr("1 AS part", "id AS key"), {})
+    for key in (3, 4):
+        rows.add(spark.sql(f"SELECT 1 AS part, {key}L AS key, true AS withdrawn"), {})
+    assert rows_of(rows.read().where("key BETWEEN 2 AND 5")) == [(1, 2), (1, 5)]
