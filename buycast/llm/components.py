@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.llm.batches import gathered
-from buycast.llm.frames import Scratch, Table
+from buycast.llm.frames import Table
 
 EDGES = "node long, component long"
 
 
-def connected_components(scratch: Scratch, links: DataFrame) -> Table:
+def connected_components(links: DataFrame) -> Table:
     """The smallest reachable node as `component`, for every `node` that is not that one itself.
 
     `links` has two columns of node numbers. Tasks contract whatever edges they hold into stars,
@@ -25,7 +25,7 @@ def connected_components(scratch: Scratch, links: DataFrame) -> Table:
     one, other = links.columns
     edges = links.select(F.greatest(one, other), F.least(one, other)).toDF("node", "component")
     while True:
-        stars = scratch.table(edges.hint("rebalance", "node").mapInArrow(_contracted, EDGES))
+        stars = Table.of(edges.hint("rebalance", "node").mapInArrow(_contracted, EDGES))
         if not stars.count:
             return stars
         centres = stars.rows.selectExpr("component AS node", "bigint(NULL) AS component")
@@ -36,7 +36,7 @@ def connected_components(scratch: Scratch, links: DataFrame) -> Table:
             .agg(F.min("component").alias("parent"), F.count("*").alias("edges"))
             .where("parent IS NOT NULL AND edges > 1")
         )
-        unsettled = scratch.table(unsettled.selectExpr("node AS component", "parent"))
+        unsettled = Table.of(unsettled.selectExpr("node AS component", "parent"))
         if not unsettled.count:
             return stars
         moved = unsettled.onto(stars.rows, "component", how="left")

@@ -61,13 +61,14 @@ def find_contamination(
     key = F.md5(text_column)
     rows = packed(docs, key=key, found=scan(0)).select("row", "key", "found.*")
     if blocks > 1:
-        scans = (docs.select(key.alias("key"), F.inline(F.array(scan(n)))) for n in range(1, blocks))
-        further = reduce(DataFrame.union, scans).where("size(hits) > 0").distinct().groupBy("key")
+        scans = (docs.select(key.alias("key"), scan(n).alias("found")) for n in range(1, blocks))
+        further = reduce(DataFrame.union, scans).select("key", F.inline(F.array("found")))
+        further = further.where("size(hits) > 0").distinct().groupBy("key")
         further = further.agg(
             F.flatten(F.collect_list("hits")).alias("more_hits"),
             F.to_json(F.flatten(F.collect_list("items"))).alias("more_items"),
         )
-        rows = Table.write(further).onto(rows, "key", how="left")
+        rows = Table.of(further).onto(rows, "key", how="left")
         rows = rows.selectExpr(
             "row",
             "n_words",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField, St
 
 from buycast.operators.joins import VALUE_BYTES, join_lookup, row_bytes
 from buycast.sources.files import Folder
-from buycast.sources.workspace import shared_folder
+from buycast.sources.workspace import checkpointed, shared_folder
 
 
 @dataclass(frozen=True)
@@ -24,15 +24,12 @@ class Table:
     size: int
 
     @classmethod
-    def write(cls, rows: DataFrame, folder: str | None = None) -> Table:
-        """Compute `rows` once. Without a folder they stay until the application ends."""
-        spark, measures = rows.sparkSession, Observation()
-        path = f"{folder or _new_folder(spark)}/{uuid.uuid4().hex}"
+    def of(cls, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpointed) -> Table:
+        """Compute `rows` once, by default into a checkpoint, and measure them on the way."""
+        measures = Observation()
         size = sum(map(_variable_bytes, rows.schema), F.lit(row_bytes(len(rows.columns))))
-        observed = rows.observe(measures, F.count("*").alias("count"), F.sum(size).alias("size"))
-        observed.write.parquet(path)
-        stored = spark.read.schema(rows.schema).parquet(path)
-        return cls(stored, measures.get["count"], measures.get["size"] or 0)
+        observed = rows.observe(measures, F.count("*").alias("rows"), F.sum(size).alias("size"))
+        return cls(store(observed), measures.get["rows"], measures.get["size"] or 0)
 
     def onto(self, rows: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
         """Join this table of unique keys to `rows`: by broadcast if small, else with salt."""
@@ -58,23 +55,24 @@ def _variable_bytes(field: StructField) -> Column:
     return F.lit(0)
 
 
-def _new_folder(spark: SparkSession) -> str:
-    return Folder(spark, shared_folder(spark)).new_scratch_folder()
-
-
 class Scratch:
-    """A new folder for the intermediate tables of one operator call, removed when it ends.
+    """A new folder for the large intermediate tables of one operator call, removed when it ends.
 
     It lies in the shared folder, so the tables cut lineage and outlive any executor.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = _new_folder(spark)
+        self._folder = Folder(spark, shared_folder(spark)).new_scratch_folder()
 
     def table(self, rows: DataFrame) -> Table:
-        """Compute `rows` once, for use within this call."""
-        return Table.write(rows, self._folder)
+        """Compute `rows` once, as Parquet, for use within this call."""
+        return Table.of(rows, self._written)
+
+    def _written(self, rows: DataFrame) -> DataFrame:
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self
@@ -111,7 +109,7 @@ def one_row_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     """
     rows = packed(docs, id=F.col(id_column), text=F.col(text_column))
     counts = rows.where("id IS NOT NULL").groupBy("id").count()
-    repeated = Table.write(counts.where("count > 1").select("id"))
+    repeated = Table.of(counts.where("count > 1").select("id"))
     if not repeated.count:
         return docs
     chosen = repeated.onto(rows, "id", how="semi").groupBy("id")

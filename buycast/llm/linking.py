@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from buycast.llm.arrays import owners_of
 from buycast.llm.components import EDGES, connected_components, star_edges
-from buycast.llm.frames import Scratch, Table
+from buycast.llm.frames import Table
 
 SMALL_BUCKET = 8
 # A tile holds two blocks. A set weighs its size plus a constant, which bounds the sets per block.
@@ -35,7 +35,6 @@ _TILES_OF_BLOCK = """inline(transform(sequence(0, outer - 1 + if(block < outer,
 
 
 def similar_components(
-    scratch: Scratch,
     members: DataFrame,
     sets: Table,
     min_percent: int,
@@ -51,25 +50,25 @@ def similar_components(
     # Where members share a passage, the smallest has the least of its own and links to the most.
     hub = F.expr("min(struct(size, node)).node AS hub")
     crowds = members.groupBy("bucket").agg(F.count("*").alias("members"), hub)
-    crowds = scratch.table(crowds.where(f"members > {SMALL_BUCKET}").drop("members"))
+    crowds = Table.of(crowds.where(f"members > {SMALL_BUCKET}").drop("members"))
     crowded = crowds.onto(members, "bucket")
 
     small = crowds.onto(members, "bucket", how="anti").groupBy("bucket")
     small = small.agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     spokes = crowded.where("node != hub").selectExpr("least(node, hub)", "greatest(node, hub)")
     pairs = small.selectExpr(_PAIRS_OF_NODES).union(spokes).toDF("one", "other").distinct()
-    pairs = scratch.table(pairs).rows
+    pairs = Table.of(pairs).rows
     if screen:
-        pairs = scratch.table(screen(pairs)).rows
+        pairs = Table.of(screen(pairs)).rows
 
     overlap = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
     similar = _is_similar(overlap, F.col("one_size") + F.col("other_size"), min_percent)
     links = with_both(pairs, sets).where(similar).select("one", "other")
-    components = connected_components(scratch, links)
+    components = connected_components(links)
     if not crowds.count:
         return components
-    further = _links_within_crowds(scratch, with_component(crowded, components), sets, min_percent)
-    return connected_components(scratch, components.rows.union(further)) if further else components
+    further = _links_within_crowds(with_component(crowded, components), sets, min_percent)
+    return connected_components(components.rows.union(further)) if further else components
 
 
 def with_both(pairs: DataFrame, nodes: Table) -> DataFrame:
@@ -94,18 +93,18 @@ def _is_similar[Values: (Column, np.ndarray)](
 
 
 def _links_within_crowds(
-    scratch: Scratch, members: DataFrame, sets: Table, min_percent: int
+    members: DataFrame, sets: Table, min_percent: int
 ) -> DataFrame | None:
     """Links between components that the hubs missed, or None if there are none."""
-    divided = _divided_buckets(scratch, members)
+    divided = _divided_buckets(members)
     if not divided.count:
         return None
     members = divided.narrowed("bucket", "least").onto(members, "bucket")
-    members = _foreign_counts(scratch, members, sets).onto(members, "node")
+    members = _foreign_counts(members, sets).onto(members, "node")
     # At best a member shares all its foreign shingles, with the smallest set that can hold them.
     best_case = F.col("size") + F.greatest("least", "foreign")
     members = members.where(_is_similar(F.col("foreign"), best_case, min_percent)).drop("least")
-    divided = _divided_buckets(scratch, members)
+    divided = _divided_buckets(members)
     if not divided.count:
         return None
 
@@ -113,11 +112,11 @@ def _links_within_crowds(
     tiles = divided.onto(members, "bucket").withColumn("block", F.expr(block))
     tiles = tiles.selectExpr("bucket", "node", "component", _TILES_OF_BLOCK).where("low < high")
     tiles = sets.onto(tiles, "node").groupBy("bucket", "low", "high")
-    links = scratch.table(tiles.applyInArrow(lambda tile: _tile_links(tile, min_percent), EDGES))
+    links = Table.of(tiles.applyInArrow(lambda tile: _tile_links(tile, min_percent), EDGES))
     return links.rows if links.count else None
 
 
-def _divided_buckets(scratch: Scratch, members: DataFrame) -> Table:
+def _divided_buckets(members: DataFrame) -> Table:
     """Buckets of several components: their least set size, main component and block counts."""
     parts = members.groupBy("bucket", "component").agg(
         F.min("size").alias("least"), F.sum(F.col("size") + SET_WEIGHT).alias("weight")
@@ -128,18 +127,18 @@ def _divided_buckets(scratch: Scratch, members: DataFrame) -> Table:
         F.expr(f"int(ceil(max(weight) / {BLOCK_WEIGHT})) AS inner"),
         F.expr(f"int(ceil((sum(weight) - max(weight)) / {BLOCK_WEIGHT})) AS outer"),
     )
-    return scratch.table(buckets.where("outer > 0"))
+    return Table.of(buckets.where("outer > 0"))
 
 
-def _foreign_counts(scratch: Scratch, members: DataFrame, sets: Table) -> Table:
+def _foreign_counts(members: DataFrame, sets: Table) -> Table:
     """Per member, how many of its shingles any member of another component has too."""
-    nodes = scratch.table(members.select("node", "component").distinct())
+    nodes = Table.of(members.select("node", "component").distinct())
     shingles = nodes.onto(sets.rows, "node")
     shingles = shingles.select("node", "component", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
-    shared = scratch.table(spread.where("shared").select("shingle"))
+    shared = Table.of(spread.where("shared").select("shingle"))
     foreign = shared.onto(shingles, "shingle", how="semi").groupBy("node")
-    return scratch.table(foreign.agg(F.count("*").alias("foreign")))
+    return Table.of(foreign.agg(F.count("*").alias("foreign")))
 
 
 def _tile_links(tile: pa.Table, min_percent: int) -> pa.Table:

@@ -67,7 +67,7 @@ def drop_near_duplicates(
     """
     docs = one_row_per_id(docs, id_column, text_column)
     groups = _groups(docs.select(id_column, text_column), min_percent, shingle_words).rows
-    surplus = Table.write(groups.where("id != component").select("id"))
+    surplus = Table.of(groups.where("id != component").select("id"))
     return surplus.onto(packed(docs, id=F.col(id_column)), "id", how="anti").select("row.*")
 
 
@@ -83,13 +83,12 @@ def _groups(docs: DataFrame, min_percent: int, width: int) -> Table:
         bands = partial(_bands, banding)
         members = nodes.rows.select("node", "sketch")
         members = scratch.table(colliding(members, bands, "bucket long, node long", "sketch")).rows
-        candidates = scratch.table(members.selectExpr("node AS id").distinct())
+        candidates = Table.of(members.selectExpr("node AS id").distinct())
         schema = "node long, size long, sketch binary, shingles array<long>"
         sets = map_texts(candidates.onto(texts, "id", how="semi"), partial(_sets, width), schema)
         sets = scratch.table(sets)
         estimates = sets.narrowed("node", "size", "sketch", value_bytes=SKETCH_BYTES)
         components = similar_components(
-            scratch,
             members,
             Table(sets.rows.drop("sketch"), sets.count, sets.size),
             min_percent,
@@ -99,7 +98,7 @@ def _groups(docs: DataFrame, min_percent: int, width: int) -> Table:
         rows = sketches.drop("sketch")
         rows = nodes.narrowed("digest", "check", "node").onto(rows, "digest", "check", how="left")
         rows = with_component(rows.withColumn("node", F.coalesce("node", "id")), components)
-        return Table.write(rows.select("id", "size", "component"))
+        return Table.of(rows.select("id", "size", "component"))
 
 
 def _shingled(texts: pa.Array, width: int) -> tuple[ShingleSets, pa.Array]:

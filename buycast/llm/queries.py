@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document kept or rejected by the weighted vote of the quality rules."""
-    signals = Table.write(text_signals(_texts(spark, data_dir)).drop("text")).rows
+    signals = Table.of(text_signals(_texts(spark, data_dir)).drop("text")).rows
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     judged = LabelModel.fit(signals).judge(signals)
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")

@@ -17,6 +17,7 @@ from buycast.llm.batches import column_function, map_texts, struct_of
 from buycast.llm.frames import Scratch, Table, one_row_per_id, packed, unpacked
 from buycast.llm.linking import similar_components, with_component
 from buycast.llm.words import LOWER_CASED, ShingleSets, Words
+from buycast.session import together
 
 # A span is `length` words of document `id`, from its word `first` on.
 _SPAN = "id long, first int, length int"
@@ -72,9 +73,12 @@ def remove_repeated_passages(
     with Scratch(docs.sparkSession) as scratch:
         entries = colliding(texts, search.entries, f"{_SPAN}, bucket long, digest long")
         entries = scratch.table(entries).rows
-        paragraphs = _similar_paragraphs(scratch, texts, entries.where("digest IS NULL"), search)
-        passages = _equal_passages(scratch, texts, entries.where("digest IS NOT NULL"), search)
-        removals = Table.write(_by_document(paragraphs.union(passages)))
+        paragraphs, passages = together(
+            docs.sparkSession,
+            lambda: _similar_paragraphs(scratch, texts, entries.where("digest IS NULL"), search),
+            lambda: _equal_passages(scratch, texts, entries.where("digest IS NOT NULL"), search),
+        )
+        removals = Table.of(_by_document(paragraphs.union(passages)))
     rows = removals.onto(rows, "id", how="left")
     touched = F.when(F.col("spans").isNotNull(), F.col("text"))
     rows = rows.withColumn("cut", column_function(_cut, _CUT)(touched, "spans"))
@@ -96,21 +100,21 @@ def _similar_paragraphs(
     scratch: Scratch, texts: DataFrame, bands: DataFrame, search: _Search
 ) -> DataFrame:
     """The spans of all paragraphs but the first of each component. Equal sets are one node."""
-    wanted = scratch.table(_by_document(bands.select("id", "first", "length")))
+    wanted = Table.of(_by_document(bands.select("id", "first", "length")))
     schema = f"{_SPAN}, node long, size long, shingles array<long>"
     paragraphs = scratch.table(map_texts(wanted.onto(texts, "id"), search.sets, schema))
     places = paragraphs.narrowed("id", "first", "length", "node")
 
     originals = places.rows.groupBy("node").agg(F.expr("min(struct(id, first)) AS original"))
-    originals = scratch.table(originals.select("original.*", "node"))
+    originals = Table.of(originals.select("original.*", "node"))
     sets = originals.narrowed("id", "first").onto(paragraphs.rows, "id", "first", how="semi")
     sets = scratch.table(sets.select("node", "size", "shingles"))
     members = originals.onto(bands, "id", "first").select("bucket", "node")
-    components = similar_components(scratch, members, sets, search.rule.min_percent)
+    components = similar_components(members, sets, search.rule.min_percent)
 
     keepers = with_component(originals.rows, components).groupBy("component")
     keepers = keepers.agg(F.expr("min(struct(id, first)) AS keeper"))
-    rows = scratch.table(keepers).onto(with_component(places.rows, components), "component")
+    rows = Table.of(keepers).onto(with_component(places.rows, components), "component")
     return rows.where("struct(id, first) != keeper").select("id", "first", "length")
 
 
@@ -124,16 +128,16 @@ def _equal_passages(
     the ends of a passage, are single windows compared.
     """
     keys = "bucket", "digest"
-    owners = scratch.table(segments.groupBy(*keys).agg(F.min("id").alias("owner")))
+    owners = Table.of(segments.groupBy(*keys).agg(F.min("id").alias("owner")))
     segments = owners.onto(segments, *keys)
     varied = owners.rows.groupBy("bucket").agg(F.expr("min(owner) < max(owner) AS varied"))
-    varied = scratch.table(varied.where("varied").select("bucket"))
+    varied = Table.of(varied.where("varied").select("bucket"))
     unsettled = varied.onto(segments.where("id = owner"), "bucket", how="semi")
-    unsettled = scratch.table(_by_document(unsettled.select("id", "first", "length", "bucket")))
+    unsettled = Table.of(_by_document(unsettled.select("id", "first", "length", "bucket")))
 
     schema = f"{_SPAN}, bucket long, digest long"
     windows = scratch.table(colliding(unsettled.onto(texts, "id"), search.windows, schema)).rows
-    owners = scratch.table(windows.groupBy(*keys).agg(F.min("id").alias("owner")))
+    owners = Table.of(windows.groupBy(*keys).agg(F.min("id").alias("owner")))
     spans = segments.unionByName(owners.onto(windows, *keys))
     return spans.where("id > owner").select("id", "first", "length")
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from buycast.llm.frames import Scratch, Table, packed, unpacked
+from buycast.llm.frames import Table, packed, unpacked
 
 ALLOW, BLOCK = "allow", "block"
 CLASSES = {"accepted": "accepted", "rejected": "NOT accepted"}
@@ -83,10 +83,8 @@ def judge_urls(
     url = F.coalesce(F.col(url_column), F.lit(""))
     rows = packed(pages, url=url, key=F.md5(url), host=host_of(url), path=path_of(url))
     rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
-    with Scratch(pages.sparkSession) as scratch:
-        urls = rows.selectExpr("url", f"rule.verdict = '{ALLOW}' AS accepted").distinct()
-        urls = scratch.table(urls).rows
-        scores = UrlModel.fit(urls, order).score(urls)
+    urls = Table.of(rows.selectExpr("url", f"rule.verdict = '{ALLOW}' AS accepted").distinct()).rows
+    scores = UrlModel.fit(urls, order).score(urls)
     predicted = F.when(F.col("accept_probability") >= min_probability, ALLOW).otherwise(BLOCK)
     results = {
         "host": F.col("host"),
@@ -132,13 +130,13 @@ class UrlModel:
         longest = labelled.where(~calibrates).select("accepted", _grams(order)).groupBy("gram")
         longest = longest.agg(*(F.expr(f"count_if({sql}) AS {c}") for c, sql in CLASSES.items()))
         grams = longest.select(*CLASSES, _suffixes(order)).groupBy("suffix")
-        grams = Table.write(grams.agg(*(F.sum(c).alias(c) for c in CLASSES)))
+        grams = Table.of(grams.agg(*(F.sum(c).alias(c) for c in CLASSES)))
         contexts = grams.rows.groupBy(_context().alias("context")).agg(
             *(F.sum(c).alias(f"{c}_total") for c in CLASSES),
             *(F.expr(f"count_if({c} > 0) AS {c}_kinds") for c in CLASSES),
         )
         contexts = contexts.where(f"greatest(accepted_total, rejected_total) >= {min_context}")
-        model = cls(grams, Table.write(contexts), order, min_context)
+        model = cls(grams, Table.of(contexts), order, min_context)
         return model._calibrated(labelled.where(calibrates))
 
     def score(self, urls: DataFrame) -> Table:
@@ -147,15 +145,13 @@ class UrlModel:
         `log_ratio` is the log-likelihood under the accepted model less that under the rejected
         one, divided by the URL's length.
         """
-        with Scratch(urls.sparkSession) as scratch:
-            log_odds = self.slope * F.col("log_ratio") + self.intercept
-            scores = self._log_ratios(scratch, urls)
-            return Table.write(scores.withColumn("accept_probability", 1 / (1 + F.exp(-log_odds))))
+        probability = 1 / (1 + F.exp(-(self.slope * F.col("log_ratio") + self.intercept)))
+        return Table.of(self._log_ratios(urls).withColumn("accept_probability", probability))
 
-    def _log_ratios(self, scratch: Scratch, urls: DataFrame, *carried: str) -> DataFrame:
+    def _log_ratios(self, urls: DataFrame, *carried: str) -> DataFrame:
         keyed = urls.select(F.md5("url").alias("key"), "url", *carried)
         places = keyed.select("key", *carried, _grams(self.order))
-        ratios = scratch.table(self._gram_ratios(places.select("gram").distinct()))
+        ratios = Table.of(self._gram_ratios(places.select("gram").distinct()))
         mean = F.sum("ratio") * RESOLUTION / F.count("*")
         return ratios.onto(places, "gram").groupBy("key", *carried).agg(mean.alias("log_ratio"))
 
@@ -179,10 +175,9 @@ class UrlModel:
         return stacked.selectExpr("gram", f"{ratio} AS ratio")
 
     def _calibrated(self, held_out: DataFrame) -> UrlModel:
-        with Scratch(held_out.sparkSession) as scratch:
-            classes = self._log_ratios(scratch, held_out, "accepted").groupBy("accepted")
-            moments = classes.agg(F.count("*"), F.avg("log_ratio"), F.var_pop("log_ratio"))
-            moments = sorted(moments.collect())
+        classes = self._log_ratios(held_out, "accepted").groupBy("accepted")
+        moments = classes.agg(F.count("*"), F.avg("log_ratio"), F.var_pop("log_ratio"))
+        moments = sorted(moments.collect())
         if len(moments) < 2:
             return self
         (_, rejected, low, low_variance), (_, accepted, high, high_variance) = moments
