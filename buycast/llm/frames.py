@@ -35,10 +35,9 @@ class Table:
         """Join this table of unique keys to `rows`: by broadcast if small, else with salt."""
         return join_lookup(rows, self.rows, keys, how, self.size)
 
-    def narrowed(self, *columns: str | Column, value_bytes: int = 0) -> Table:
-        """Only some columns: numbers, and at most `value_bytes` of other values per row."""
-        size = self.count * (row_bytes(len(columns)) + value_bytes)
-        return Table(self.rows.select(*columns), self.count, size)
+    def narrowed(self, *columns: str) -> Table:
+        """Only some columns of numbers."""
+        return Table(self.rows.select(*columns), self.count, self.count * row_bytes(len(columns)))
 
     def named(self, *names: str) -> Table:
         """The same table with other column names."""

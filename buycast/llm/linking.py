@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 from buycast.llm.arrays import owners_of
 from buycast.llm.components import EDGES, connected_components, star_edges
 from buycast.llm.frames import Table
+from buycast.operators.joins import shuffle_join
 
 SMALL_BUCKET = 8
+ROWS_PER_SALT = 256
 # A tile holds two blocks. A set weighs its size plus a constant, which bounds the sets per block.
-BLOCK_WEIGHT = 2**19
+BLOCK_WEIGHT = 2**17
 SET_WEIGHT = 2**9
 TILE_COLUMNS = 2**11
 
+_TILE = "bucket", "low", "high"
 _PAIRS_OF_NODES = """inline(flatten(transform(nodes, (one, at) ->
     transform(slice(nodes, at + 2, size(nodes)), other -> struct(one, other)))))"""
 
@@ -63,20 +66,34 @@ def similar_components(
 
     overlap = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
     similar = _is_similar(overlap, F.col("one_size") + F.col("other_size"), min_percent)
-    links = with_both(pairs, sets).where(similar).select("one", "other")
-    components = connected_components(links)
+    links = with_payloads(pairs, sets.rows, "one", "other").where(similar)
+    components = connected_components(links.select("one", "other"))
     if not crowds.count:
         return components
     further = _links_within_crowds(with_component(crowded, components), sets, min_percent)
     return connected_components(components.rows.union(further)) if further else components
 
 
-def with_both(pairs: DataFrame, nodes: Table) -> DataFrame:
-    """`pairs` plus the columns of a table by `node`, as `one_<name>` and as `other_<name>`."""
-    for end in ("one", "other"):
-        names = (end if name == "node" else f"{end}_{name}" for name in nodes.rows.columns)
-        pairs = nodes.named(*names).onto(pairs, end)
-    return pairs
+def with_payloads(rows: DataFrame, nodes: DataFrame, *ends: str) -> DataFrame:
+    """`rows` plus, for each of their columns of nodes, that node's wide columns as `<end>_<name>`.
+
+    Sets and sketches are never broadcast. A node that many rows name, such as a crowd's hub, is
+    salted by its exact count. All ends share one shuffle of `nodes`.
+    """
+    uses = rows.select(F.explode(F.array(*ends)).alias("node")).groupBy("node").count()
+    hot = uses.selectExpr("node", f"int(ceil(count / {ROWS_PER_SALT})) AS salts").where("salts > 1")
+    hot, draw = Table.of(hot), F.hash(*rows.columns)
+    if hot.count:
+        copies = "explode(sequence(0, coalesce(salts, 1) - 1)) AS salt"
+        nodes = hot.onto(nodes, "node", how="left").selectExpr(*nodes.columns, copies)
+    for end in ends:
+        keys = {"node": end} | ({"salt": "salt"} if hot.count else {})
+        if hot.count:
+            rows = hot.named(end, "salts").onto(rows, end, how="left")
+            rows = rows.withColumn("salt", F.pmod(draw, F.coalesce("salts", F.lit(1))))
+        named = nodes.toDF(*(keys.get(name, f"{end}_{name}") for name in nodes.columns))
+        rows = shuffle_join(rows, named, list(keys.values())).drop("salt", "salts")
+    return rows
 
 
 def with_component(rows: DataFrame, components: Table) -> DataFrame:
@@ -92,18 +109,18 @@ def _is_similar[Values: (Column, np.ndarray)](
     return overlap * (100 + min_percent) >= sizes * min_percent
 
 
-def _links_within_crowds(
-    members: DataFrame, sets: Table, min_percent: int
-) -> DataFrame | None:
+def _links_within_crowds(members: DataFrame, sets: Table, min_percent: int) -> DataFrame | None:
     """Links between components that the hubs missed, or None if there are none."""
     divided = _divided_buckets(members)
     if not divided.count:
         return None
     members = divided.narrowed("bucket", "least").onto(members, "bucket")
-    members = _foreign_counts(members, sets).onto(members, "node")
+    foreign = _foreign_counts(members, sets)
+    members = foreign.onto(members, "node")
     # At best a member shares all its foreign shingles, with the smallest set that can hold them.
     best_case = F.col("size") + F.greatest("least", "foreign")
-    members = members.where(_is_similar(F.col("foreign"), best_case, min_percent)).drop("least")
+    members = members.where(_is_similar(F.col("foreign"), best_case, min_percent))
+    members = Table.of(members.select("bucket", "node", "size", "component")).rows
     divided = _divided_buckets(members)
     if not divided.count:
         return None
@@ -111,7 +128,8 @@ def _links_within_crowds(
     block = "if(component = main, outer + pmod(hash(node), inner), pmod(hash(node), outer))"
     tiles = divided.onto(members, "bucket").withColumn("block", F.expr(block))
     tiles = tiles.selectExpr("bucket", "node", "component", _TILES_OF_BLOCK).where("low < high")
-    tiles = sets.onto(tiles, "node").groupBy("bucket", "low", "high")
+    tiles = with_payloads(tiles, foreign.onto(sets.rows, "node", how="semi"), "node")
+    tiles = tiles.select(*_TILE, "component", "node_size", "node_shingles").groupBy(*_TILE)
     links = Table.of(tiles.applyInArrow(lambda tile: _tile_links(tile, min_percent), EDGES))
     return links.rows if links.count else None
 
@@ -143,8 +161,8 @@ def _foreign_counts(members: DataFrame, sets: Table) -> Table:
 
 def _tile_links(tile: pa.Table, min_percent: int) -> pa.Table:
     """Exact overlaps of a tile's sets by matrix product; returns just enough links to join them."""
-    sizes, components = tile["size"].to_numpy(), tile["component"].to_numpy()
-    shingles = pc.list_flatten(tile["shingles"]).to_numpy()
+    sizes, components = tile["node_size"].to_numpy(), tile["component"].to_numpy()
+    shingles = pc.list_flatten(tile["node_shingles"]).to_numpy()
     _, kind, uses = np.unique(shingles, return_inverse=True, return_counts=True)
     is_shared = uses[kind] > 1
     owner, column = owners_of(sizes)[is_shared], (np.cumsum(uses > 1) - 1)[kind[is_shared]]

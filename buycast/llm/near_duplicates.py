@@ -16,7 +16,7 @@ from buycast.llm.banding import Banding, colliding
 from buycast.llm.batches import column_function, map_texts
 from buycast.llm.frames import Scratch, Table, one_row_per_id, packed
 from buycast.llm.hyperminhash import REGISTERS, SKETCH_BYTES
-from buycast.llm.linking import similar_components, with_both, with_component
+from buycast.llm.linking import similar_components, with_component, with_payloads
 from buycast.llm.words import LOWER_CASED, ShingleSets, Words
 
 # How often banding may miss a pair that lies exactly on the threshold.
@@ -87,14 +87,12 @@ def _groups(docs: DataFrame, min_percent: int, width: int) -> Table:
         schema = "node long, size long, sketch binary, shingles array<long>"
         sets = map_texts(candidates.onto(texts, "id", how="semi"), partial(_sets, width), schema)
         sets = scratch.table(sets)
-        estimates = sets.narrowed("node", "size", "sketch", value_bytes=SKETCH_BYTES)
-        components = similar_components(
-            members,
-            Table(sets.rows.drop("sketch"), sets.count, sets.size),
-            min_percent,
-            lambda pairs: _screened(with_both(pairs, estimates), min_percent / 100),
-        )
 
+        def screen(pairs: DataFrame) -> DataFrame:
+            pairs = with_payloads(pairs, sets.rows, "one", "other")
+            return _screened(pairs, min_percent / 100)
+
+        components = similar_components(members, sets, min_percent, screen)
         rows = sketches.drop("sketch")
         rows = nodes.narrowed("digest", "check", "node").onto(rows, "digest", "check", how="left")
         rows = with_component(rows.withColumn("node", F.coalesce("node", "id")), components)
