@@ -17,7 +17,9 @@ from buycast.llm.batches import column_function, map_texts, struct_of
 from buycast.llm.frames import Scratch, Table, one_row_per_id, packed, unpacked
 from buycast.llm.linking import similar_components, with_component
 from buycast.llm.words import LOWER_CASED, ShingleSets, Words
+from buycast.operators.joins import hot_keys, salted_join
 from buycast.session import together
+from buycast.sources.workspace import checkpointed
 
 # A span is `length` words of document `id`, from its word `first` on.
 _SPAN = "id long, first int, length int"
@@ -78,7 +80,7 @@ def remove_repeated_passages(
             lambda: _similar_paragraphs(scratch, texts, entries.where("digest IS NULL"), search),
             lambda: _equal_passages(scratch, texts, entries.where("digest IS NOT NULL"), search),
         )
-        removals = Table.of(_by_document(paragraphs.union(passages)))
+        removals = Table.of(_by_document(_merged(paragraphs.union(passages))))
     rows = removals.onto(rows, "id", how="left")
     touched = F.when(F.col("spans").isNotNull(), F.col("text"))
     rows = rows.withColumn("cut", column_function(_cut, _CUT)(touched, "spans"))
@@ -90,6 +92,15 @@ def remove_repeated_passages(
     return unpacked(rows, results)
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """The same words as spans that neither overlap nor touch."""
+    so_far = "OVER (PARTITION BY id ORDER BY first RANGE BETWEEN UNBOUNDED PRECEDING AND {})"
+    continues = f"first <= max(first + length) {so_far.format('1 PRECEDING')} AS continues"
+    start = f"max(if(continues, NULL, first)) {so_far.format('CURRENT ROW')} AS start"
+    runs = spans.selectExpr("*", continues).selectExpr("*", start).groupBy("id", "start")
+    return runs.agg(F.expr("max(first + length) - start")).toDF("id", "first", "length")
+
+
 def _by_document(spans: DataFrame) -> DataFrame:
     """Each document's distinct spans in one list, which its own length bounds."""
     span = F.struct(*(name for name in spans.columns if name != "id"))
@@ -127,21 +138,30 @@ def _equal_passages(
     repeat as a whole are settled at once. Only where different segments share a fingerprint, as at
     the ends of a passage, are single windows compared.
     """
-    keys = "bucket", "digest"
-    owners = Table.of(segments.groupBy(*keys).agg(F.min("id").alias("owner")))
-    segments = owners.onto(segments, *keys)
-    varied = owners.rows.groupBy("bucket").agg(F.expr("min(owner) < max(owner) AS varied"))
+    owners, segments = _with_owner(segments)
+    varied = owners.groupBy("bucket").agg(F.expr("min(owner) < max(owner) AS varied"))
     varied = Table.of(varied.where("varied").select("bucket"))
     unsettled = varied.onto(segments.where("id = owner"), "bucket", how="semi")
     unsettled = Table.of(_by_document(unsettled.select("id", "first", "length", "bucket")))
 
     schema = f"{_SPAN}, bucket long, digest long"
     windows = scratch.table(colliding(unsettled.onto(texts, "id"), search.windows, schema)).rows
-    owners = Table.of(windows.groupBy(*keys).agg(F.min("id").alias("owner")))
-    spans = segments.unionByName(owners.onto(windows, *keys))
+    spans = segments.unionByName(_with_owner(windows)[1])
     return spans.where("id > owner").select("id", "first", "length")
 
 
+def _with_owner(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct span's `owner`, the smallest id that has it, and all spans with their owner.
+
+    The owners are about as many as the spans, so the join always shuffles, salted by exact counts.
+    """
+    keys = "bucket", "digest"
+    owners = spans.groupBy(*keys).agg(F.min("id").alias("owner"), F.count("*").alias("uses"))
+    owners = checkpointed(owners)
+    hot = hot_keys(owners, keys, "uses")
+    return owners, salted_join(spans, owners.drop("uses"), keys, "inner", hot)
+
+
 class _Search:
     """What the tasks compute from the texts."""
 
