@@ -28,6 +28,8 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     starts = bounds_of(lengths.fill_null(0).to_numpy() + ROW_BYTES)[:-1]
     for first, end in pairwise([*run_starts(starts // limit), len(values)]):
         yield slice(first, end)
+        # Workers outlive their tasks, and would otherwise hold on to their largest slice's memory.
+        pa.default_memory_pool().release_unused()
 
 
 def column_function(

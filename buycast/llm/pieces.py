@@ -10,12 +10,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buycast.llm.arrays import bounds_of, bytes_of, strings_of
+from buycast.llm.arrays import bounds_of, bytes_of, find, strings_of
 from buycast.llm.batches import column_function, struct_of
 from buycast.llm.frames import with_fields
 from buycast.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, PieceModel
 from buycast.llm.viterbi import SharedPrefixViterbi
-from buycast.llm.words import SPACE
+from buycast.llm.words import SPACE, word_hashes
 
 ENCODED_BYTES = 2**21
 REMEMBERED_BYTES = 2**25
@@ -58,14 +58,45 @@ def decode_tokens(
     return docs.withColumn(text_column, decode(docs[ids_column].try_cast("array<long>")))
 
 
+class _Lexicon:
+    """The words that a task has segmented so far, found again by hash and then compared."""
+
+    def __init__(self, model: PieceModel) -> None:
+        self._viterbi = SharedPrefixViterbi(model)
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    @property
+    def size(self) -> int:
+        """The bytes of the words and their ids."""
+        return self._words.nbytes + self._ids.nbytes
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The new ones are sorted and segmented together."""
+        data, bounds = bytes_of(words)
+        hashes = word_hashes(data.tobytes(), bounds[:-1], np.diff(bounds))
+        order, places = np.argsort(hashes), np.full(len(words), -1)
+        met, at = find(self._hashes, hashes[order])
+        is_same = pc.equal(words.take(order[met]), self._words.take(self._places[at]))
+        places[order[met]] = np.where(is_same, self._places[at], -1)
+
+        new = order[places[order] < 0]
+        in_trie_order = new[pc.sort_indices(words.take(new)).to_numpy()]
+        places[in_trie_order] = len(self._words) + np.arange(len(new))
+        words, at = words.take(in_trie_order), np.searchsorted(self._hashes, hashes[new])
+        self._ids = pa.concat_arrays([self._ids, self._viterbi.segment(words)])
+        self._words = pa.concat_arrays([self._words, words])
+        self._hashes = np.insert(self._hashes, at, hashes[new])
+        self._places = np.insert(self._places, at, places[new])
+        return self._ids.take(places)
+
+
 class PieceEncoder:
     """Encodes batches of texts within one task, segmenting each distinct marked word only once."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._viterbi: SharedPrefixViterbi | None = None
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._lexicon: _Lexicon | None = None
         self._merged_id = -1 if BYTE in model.piece_kinds else model.piece_kinds.index(UNKNOWN)
         # No piece reaches across a character that is part of none, such as a line break.
         used = set("".join(model.ids_of(NORMAL)).encode())
@@ -87,17 +118,9 @@ class PieceEncoder:
         return self._with_unknowns_merged(ids, bounds.astype(np.int64))
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if not self._viterbi or self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._viterbi = SharedPrefixViterbi(self._model)
-            self._words, self._ids = self._words[:0], self._ids[:0]
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(places < 0)
-        new = new[pc.sort_indices(words.take(new)).to_numpy()]
-        places[new] = len(self._words) + np.arange(len(new))
-        words = words.take(new)
-        self._ids = pa.concat_arrays([self._ids, self._viterbi.segment(words)])
-        self._words = pa.concat_arrays([self._words, words])
-        return self._ids.take(places)
+        if not self._lexicon or self._lexicon.size > REMEMBERED_BYTES:
+            self._lexicon = _Lexicon(self._model)
+        return self._lexicon.ids_of(words)
 
     def _with_unknowns_merged(
         self, ids: np.ndarray, bounds: np.ndarray

@@ -83,7 +83,9 @@ def remove_repeated_passages(
         removals = Table.of(_by_document(_merged(paragraphs.union(passages))))
     rows = removals.onto(rows, "id", how="left")
     touched = F.when(F.col("spans").isNotNull(), F.col("text"))
-    rows = rows.withColumn("cut", column_function(_cut, _CUT)(touched, "spans"))
+    # Unmarked, a filter on the result would cut every text once more, in a second Python worker.
+    cut = column_function(_cut, _CUT).asNondeterministic()
+    rows = rows.withColumn("cut", cut(touched, "spans"))
     results = {
         text_column: F.coalesce("cut.text", "text"),
         "n_removed_words": F.expr("aggregate(cut.spans, 0L, (sum, span) -> sum + span.n_words)"),

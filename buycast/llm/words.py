@@ -47,13 +47,13 @@ class Words:
     def __init__(self, texts: pa.Array, spelling: bytes) -> None:
         ended = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b"\n")
         self.data, self.byte_bounds = bytes_of(ended)
-        spelled = self.data.tobytes().translate(spelling) + b" " * 8
+        spelled = self.data.tobytes().translate(spelling)
         edges = np.flatnonzero(np.diff(np.frombuffer(spelled, np.uint8) != SPACE, prepend=False))
         self.starts, self.ends = edges[0::2].copy(), edges[1::2].copy()
         self.bounds = np.searchsorted(self.starts, self.byte_bounds)
         self.counts = np.diff(self.bounds)
         self.text_of = owners_of(self.counts)
-        self.hashes = _word_hashes(spelled, self.starts, self.ends - self.starts)
+        self.hashes = word_hashes(spelled, self.starts, self.ends - self.starts)
         weighted = self.hashes * _powers(_BASE, len(self))
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighted)])
         self._inverses = _powers(pow(_BASE, -1, 2**64), len(self))
@@ -131,9 +131,9 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
-def _word_hashes(spelled: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def word_hashes(spelled: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash all words eight bytes at a time; the few long ones are hashed one by one."""
-    blocks = np.ndarray(len(spelled) - 7, "<u8", spelled, strides=1)
+    blocks = np.ndarray(len(spelled) + 1, "<u8", spelled + bytes(8), strides=1)
     hashes = mix(mix(lengths.view(np.uint64)) ^ blocks[starts] & _BYTE_MASKS[lengths.clip(0, 8)])
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, _LONG_WORD_BYTES, 8):
