@@ -52,12 +52,13 @@ def colliding(
 
     This takes one shuffle. A task sends only one entry per bucket and batch to the bucket's own
     partition. The others are known to collide already and are salted, so no bucket gets hot.
+    `rows` must be stored or sorted, so that a repeated task chooses the same entries.
     """
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entries in gathered(run_kernel(entries_of, batches, sized_by)):
             buckets = entries["bucket"].to_numpy()
-            order = np.argsort(buckets)
+            order = np.argsort(buckets, kind="stable")
             as_before = np.diff(buckets[order]) == 0
             role = np.full(len(buckets), _ALONE, np.int8)
             role[order[:-1][as_before]] = _LEADS
