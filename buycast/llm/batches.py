@@ -8,7 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.llm.arrays import bounds_of, run_starts
@@ -17,10 +17,20 @@ from buycast.llm.arrays import bounds_of, run_starts
 SLICE_BYTES = 2**19
 ROW_BYTES = 256
 GATHERED_ROWS = 500_000
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Kernel = Callable[[pa.RecordBatch], Mapping[str, Any]]
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python 2 MB at a time, unless it has a setting of its own.
+
+    No result depends on it. By default both sides of every task hold several copies of 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_CONF, None) is None:
+        spark.conf.set(BATCH_BYTES_CONF, "2000000")
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about `limit` bytes or elements. No value is cut."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)

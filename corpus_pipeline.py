@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from buycast.llm.batches import prefer_small_batches
 from buycast.llm.decontamination import find_contamination
 from buycast.llm.frames import packed, unpacked
 from buycast.llm.near_duplicates import drop_near_duplicates
@@ -20,17 +21,20 @@ from buycast.sources.workspace import staged
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. A null text is scored like an empty one."""
+    prefer_small_batches(spark)
     scored = fit_quality_model(docs, sf_dir).classify(packed(docs, text=F.col("text")))
     return scored.where("predicted = 1").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, once. Texts without words all stay."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeats out, correct `n_chars` and drop the documents of which this leaves nothing."""
+    prefer_small_batches(spark)
     cut = remove_repeated_passages(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     untouched = F.col("n_removed_words") == 0
     results = {"text": F.col("text")}
@@ -42,6 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a benchmark passage. Texts without words stay."""
+    prefer_small_batches(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = find_contamination(packed(docs, text=F.col("text")), benchmark)
     return found.where("NOT contaminated").select("row.*")
@@ -49,6 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and check that they decode to it."""
+    prefer_small_batches(spark)
     return encode_texts(docs, load_piece_model(), verify=True).drop("text")
 
 
