@@ -21,6 +21,8 @@ from buycast.operators.joins import hot_keys, salted_join
 from buycast.session import together
 from buycast.sources.workspace import checkpointed
 
+WINDOW_SALTS = 1024
+
 # A span is `length` words of document `id`, from its word `first` on.
 _SPAN = "id long, first int, length int"
 _CUT = "text string, spans array<struct<first_word: int, n_words: int>>"
@@ -148,7 +150,7 @@ def _equal_passages(
 
     schema = f"{_SPAN}, bucket long, digest long"
     windows = scratch.table(colliding(unsettled.onto(texts, "id"), search.windows, schema)).rows
-    spans = segments.unionByName(_with_owner(windows)[1])
+    spans = segments.unionByName(_with_earlier_id(windows))
     return spans.where("id > owner").select("id", "first", "length")
 
 
@@ -164,6 +166,17 @@ def _with_owner(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
     return owners, salted_join(spans, owners.drop("uses"), keys, "inner", hot)
 
 
+def _with_earlier_id(windows: DataFrame) -> DataFrame:
+    """All windows with an `owner`: some smaller id that has the same window, else their own.
+
+    Equal windows first meet in salted groups. Only each group's smallest id goes on to meet the
+    others, so no task gets more of a hot window than one id per salt.
+    """
+    salted = f"min(id) OVER (PARTITION BY bucket, digest, pmod(hash(id), {WINDOW_SALTS}))"
+    overall = "min(owner) OVER (PARTITION BY bucket, digest, if(id > owner, id, NULL))"
+    return windows.withColumn("owner", F.expr(salted)).withColumn("owner", F.expr(overall))
+
+
 class _Search:
     """What the tasks compute from the texts."""
 
