@@ -54,7 +54,7 @@ def similar_components(
     hub = F.expr("min(struct(size, node)).node AS hub")
     crowds = members.groupBy("bucket").agg(F.count("*").alias("members"), hub)
     crowds = Table.of(crowds.where(f"members > {SMALL_BUCKET}").drop("members"))
-    crowded = crowds.onto(members, "bucket")
+    crowded = Table.of(crowds.onto(members, "bucket")).rows
 
     small = crowds.onto(members, "bucket", how="anti").groupBy("bucket")
     small = small.agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -114,7 +114,7 @@ def _links_within_crowds(members: DataFrame, sets: Table, min_percent: int) -> D
     divided = _divided_buckets(members)
     if not divided.count:
         return None
-    members = divided.narrowed("bucket", "least").onto(members, "bucket")
+    members = Table.of(divided.narrowed("bucket", "least").onto(members, "bucket")).rows
     foreign = _foreign_counts(members, sets)
     members = foreign.onto(members, "node")
     # At best a member shares all its foreign shingles, with the smallest set that can hold them.
