@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -31,6 +32,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_CONF, "2000000")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Like `prefer_small_batches`, but only for the jobs that run within the block."""
+    was_unset = spark.conf.get(BATCH_BYTES_CONF, None) is None
+    prefer_small_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(BATCH_BYTES_CONF)
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut texts or lists into runs of about `limit` bytes or elements. No value is cut."""
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)

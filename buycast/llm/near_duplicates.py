@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from buycast.llm import hyperminhash
 from buycast.llm.arrays import bytes_of, strings_of
 from buycast.llm.banding import Banding, colliding
-from buycast.llm.batches import column_function, map_texts
+from buycast.llm.batches import column_function, map_texts, small_batches
 from buycast.llm.frames import Scratch, Table, one_row_per_id, packed
 from buycast.llm.hyperminhash import REGISTERS, SKETCH_BYTES
 from buycast.llm.linking import similar_components, with_component, with_payloads
@@ -74,7 +74,7 @@ def drop_near_duplicates(
 def _groups(docs: DataFrame, min_percent: int, width: int) -> Table:
     texts = docs.toDF("id", "text").selectExpr("bigint(id) AS id", "text").where("id IS NOT NULL")
     banding = Banding.tuned(REGISTERS, min_percent / 100, MAX_MISS)
-    with Scratch(docs.sparkSession) as scratch:
+    with small_batches(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         schema = "id long, size long, digest long, check long, sketch binary"
         sketches = scratch.table(map_texts(texts, partial(_sketches, width), schema)).rows
         nodes = sketches.where("size > 0").groupBy("digest", "check", "size", "sketch")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from buycast.llm.arrays import as_lists, bounds_of, covered, mix, ranges, run_starts
 from buycast.llm.banding import Banding, colliding
-from buycast.llm.batches import column_function, map_texts, struct_of
+from buycast.llm.batches import column_function, map_texts, small_batches, struct_of
 from buycast.llm.frames import Scratch, Table, one_row_per_id, packed, unpacked
 from buycast.llm.linking import similar_components, with_component
 from buycast.llm.words import LOWER_CASED, ShingleSets, Words
@@ -74,7 +74,7 @@ def remove_repeated_passages(
     docs = one_row_per_id(docs, id_column, text_column)
     rows = packed(docs, id=F.col(id_column).cast("long"), text=F.col(text_column))
     texts, search = rows.select("id", "text").where("id IS NOT NULL"), _Search(rule)
-    with Scratch(docs.sparkSession) as scratch:
+    with small_batches(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         entries = colliding(texts, search.entries, f"{_SPAN}, bucket long, digest long")
         entries = scratch.table(entries).rows
         paragraphs, passages = together(
