@@ -1,13 +1,15 @@
 """From shared buckets to components of similar sets, without losing a link or pairing a crowd.
 
-Members of a small bucket are compared with each other, and members of a crowded one with its hub.
-That settles a crowd of copies at linear cost. A crowd that stays divided is finished exactly: most
-members provably share too little with other components, and the rest is compared in bounded tiles.
+Members of a small bucket are compared with each other. Larger buckets with the same hub merge into
+one crowd, whose members are compared with that hub. That settles a crowd of copies at linear cost,
+however many bands it fills. A crowd that stays divided is finished exactly: most members provably
+share too little with other components, and the rest is compared in bounded tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,7 @@ from buycast.llm.arrays import owners_of
 from buycast.llm.components import EDGES, connected_components, star_edges
 from buycast.llm.frames import Table
 from buycast.operators.joins import shuffle_join
+from buycast.sources.workspace import checkpointed
 
 SMALL_BUCKET = 8
 ROWS_PER_SALT = 256
@@ -27,11 +30,11 @@ BLOCK_WEIGHT = 2**17
 SET_WEIGHT = 2**9
 TILE_COLUMNS = 2**11
 
-_TILE = "bucket", "low", "high"
+_TILE = "hub", "low", "high"
 _PAIRS_OF_NODES = """inline(flatten(transform(nodes, (one, at) ->
     transform(slice(nodes, at + 2, size(nodes)), other -> struct(one, other)))))"""
 
-# The first `outer` blocks hold the members outside the bucket's main component. Each meets every
+# The first `outer` blocks hold the members outside the crowd's main component. Each meets every
 # block; the main component's blocks never meet each other.
 _TILES_OF_BLOCK = """inline(transform(sequence(0, outer - 1 + if(block < outer, inner, 0)),
     met -> named_struct('low', least(block, met), 'high', greatest(block, met))))"""
@@ -43,37 +46,57 @@ def similar_components(
     min_percent: int,
     screen: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Table:
-    """The components of the graph that links bucket mates of enough Jaccard similarity.
+    """The components of the graph that links bucket or crowd mates of enough Jaccard similarity.
 
     `members` has distinct rows of `bucket` and `node`; `sets` has `node`, `size` and `shingles`.
     `screen` may drop hopeless pairs (`one`, `other`) before their sets are fetched. The result is
     that of `connected_components`.
     """
-    members = sets.narrowed("node", "size").onto(members, "node")
-    # Where members share a passage, the smallest has the least of its own and links to the most.
-    hub = F.expr("min(struct(size, node)).node AS hub")
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("members"), hub)
-    crowds = Table.of(crowds.where(f"members > {SMALL_BUCKET}").drop("members"))
-    crowded = Table.of(crowds.onto(members, "bucket")).rows
-
-    small = crowds.onto(members, "bucket", how="anti").groupBy("bucket")
-    small = small.agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    spokes = crowded.where("node != hub").selectExpr("least(node, hub)", "greatest(node, hub)")
+    small, crowded = split_buckets(members, sets.narrowed("node", "size"))
+    spokes = crowded.rows.where("node != hub").selectExpr("least(node, hub)", "greatest(node, hub)")
     pairs = small.selectExpr(_PAIRS_OF_NODES).union(spokes).toDF("one", "other").distinct()
-    pairs = Table.of(pairs).rows
+    pairs = checkpointed(pairs)
     if screen:
-        pairs = Table.of(screen(pairs)).rows
+        pairs = checkpointed(screen(pairs))
 
     overlap = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
     similar = _is_similar(overlap, F.col("one_size") + F.col("other_size"), min_percent)
     links = with_payloads(pairs, sets.rows, "one", "other").where(similar)
     components = connected_components(links.select("one", "other"))
-    if not crowds.count:
+    if not crowded.count:
         return components
-    further = _links_within_crowds(with_component(crowded, components), sets, min_percent)
+    further = _links_within_crowds(with_component(crowded.rows, components), sets, min_percent)
     return connected_components(components.rows.union(further)) if further else components
 
 
+def split_buckets(members: DataFrame, sizes: Table) -> tuple[DataFrame, Table]:
+    """The sorted `nodes` of each small bucket, and the `hub`, `node` and `size` of crowd members.
+
+    Near copies fill almost the same bucket in every band, so buckets with the same hub are merged.
+    Bucket mates stay crowd mates. Until then members travel in lists, one per bucket and part of
+    the nodes. n nodes make about sqrt(n) parts of sqrt(n) each, so no group holds a whole crowd.
+    """
+    members = sizes.onto(members, "node")
+    part = F.pmod(F.hash("node"), F.lit(isqrt(sizes.count) + 1)).alias("part")
+    # Where members share a passage, the smallest has the least of its own and links to the most.
+    parts = members.groupBy("bucket", part).agg(
+        F.collect_list("node").alias("nodes"), F.expr("min(struct(size, node)) AS smallest")
+    )
+    parts = checkpointed(parts)
+    few = f"sort_array(flatten(collect_list(nodes) FILTER (WHERE size(nodes) <= {SMALL_BUCKET})))"
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("min(smallest).node AS hub"),
+        F.expr(f"if(sum(size(nodes)) <= {SMALL_BUCKET}, {few}, NULL) AS nodes"),
+    )
+    buckets = checkpointed(buckets.where("nodes IS NULL OR size(nodes) > 1"))
+
+    hubs = Table.of(buckets.where("nodes IS NULL").select("bucket", "hub"))
+    crowds = hubs.onto(parts.drop("smallest"), "bucket").groupBy("hub", "part")
+    crowds = crowds.agg(F.expr("array_distinct(flatten(collect_list(nodes))) AS nodes"))
+    crowded = sizes.onto(crowds.select("hub", F.explode("nodes").alias("node")), "node")
+    return buckets.where("nodes IS NOT NULL").select("nodes"), Table.of(crowded)
+
+
 def with_payloads(rows: DataFrame, nodes: DataFrame, *ends: str) -> DataFrame:
     """`rows` plus, for each of their columns of nodes, that node's wide columns as `<end>_<name>`.
 
@@ -111,41 +134,41 @@ def _is_similar[Values: (Column, np.ndarray)](
 
 def _links_within_crowds(members: DataFrame, sets: Table, min_percent: int) -> DataFrame | None:
     """Links between components that the hubs missed, or None if there are none."""
-    divided = _divided_buckets(members)
+    divided = _divided_crowds(members)
     if not divided.count:
         return None
-    members = Table.of(divided.narrowed("bucket", "least").onto(members, "bucket")).rows
+    members = Table.of(divided.narrowed("hub", "least").onto(members, "hub")).rows
     foreign = _foreign_counts(members, sets)
     members = foreign.onto(members, "node")
     # At best a member shares all its foreign shingles, with the smallest set that can hold them.
     best_case = F.col("size") + F.greatest("least", "foreign")
     members = members.where(_is_similar(F.col("foreign"), best_case, min_percent))
-    members = Table.of(members.select("bucket", "node", "size", "component")).rows
-    divided = _divided_buckets(members)
+    members = Table.of(members.select("hub", "node", "size", "component")).rows
+    divided = _divided_crowds(members)
     if not divided.count:
         return None
 
     block = "if(component = main, outer + pmod(hash(node), inner), pmod(hash(node), outer))"
-    tiles = divided.onto(members, "bucket").withColumn("block", F.expr(block))
-    tiles = tiles.selectExpr("bucket", "node", "component", _TILES_OF_BLOCK).where("low < high")
+    tiles = divided.onto(members, "hub").withColumn("block", F.expr(block))
+    tiles = tiles.selectExpr("hub", "node", "component", _TILES_OF_BLOCK).where("low < high")
     tiles = with_payloads(tiles, foreign.onto(sets.rows, "node", how="semi"), "node")
     tiles = tiles.select(*_TILE, "component", "node_size", "node_shingles").groupBy(*_TILE)
     links = Table.of(tiles.applyInArrow(lambda tile: _tile_links(tile, min_percent), EDGES))
     return links.rows if links.count else None
 
 
-def _divided_buckets(members: DataFrame) -> Table:
-    """Buckets of several components: their least set size, main component and block counts."""
-    parts = members.groupBy("bucket", "component").agg(
+def _divided_crowds(members: DataFrame) -> Table:
+    """Crowds of several components: their least set size, main component and block counts."""
+    parts = members.groupBy("hub", "component").agg(
         F.min("size").alias("least"), F.sum(F.col("size") + SET_WEIGHT).alias("weight")
     )
-    buckets = parts.groupBy("bucket").agg(
+    crowds = parts.groupBy("hub").agg(
         F.min("least").alias("least"),
         F.expr("max(struct(weight, component)).component AS main"),
         F.expr(f"int(ceil(max(weight) / {BLOCK_WEIGHT})) AS inner"),
         F.expr(f"int(ceil((sum(weight) - max(weight)) / {BLOCK_WEIGHT})) AS outer"),
     )
-    return Table.of(buckets.where("outer > 0"))
+    return Table.of(crowds.where("outer > 0"))
 
 
 def _foreign_counts(members: DataFrame, sets: Table) -> Table:

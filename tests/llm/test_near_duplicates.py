@@ -107,6 +107,19 @@ def test_links_that_miss_the_hub_are_found_across_tiles(spark, monkeypatch):
     assert found == [(node, root) for node, root in enumerate(similar_groups(sets)) if node != root]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_buckets_with_the_same_hub_become_one_crowd_and_lose_no_member(spark):
+    buckets = [[7, *range(10 + band, 200)] for band in range(20)]
+    buckets += [[*range(195, 204)], [*range(300, 308)], [400]]
+    members = [(bucket, node) for bucket, nodes in enumerate(buckets) for node in nodes]
+    members = spark.createDataFrame(pa.table(dict(zip(("bucket", "node"), zip(*members)))))
+    sizes = Table.of(spark.range(401).selectExpr("id AS node", "id + 1 AS size"))
+    small, crowded = linking.split_buckets(members, sizes)
+    assert rows_of(small) == [([*range(300, 308)],)]
+    crowds = {7: [7, *range(10, 200)], 195: range(195, 204)}
+    assert rows_of(crowded.rows) == [(hub, n, n + 1) for hub in crowds for n in crowds[hub]]
+
+
 @pytest.mark.usefixtures("without_coalescing")
 def test_components_of_long_paths_and_stars_over_many_partitions(spark):
     shuffled = random.Random(5).sample(range(300, 1_500), 1_200)
