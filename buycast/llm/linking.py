@@ -35,8 +35,9 @@ _PAIRS_OF_NODES = """inline(flatten(transform(nodes, (one, at) ->
     transform(slice(nodes, at + 2, size(nodes)), other -> struct(one, other)))))"""
 
 # The first `outer` blocks hold the members outside the crowd's main component. Each meets every
-# block; the main component's blocks never meet each other.
-_TILES_OF_BLOCK = """inline(transform(sequence(0, outer - 1 + if(block < outer, inner, 0)),
+# other block; the main component's blocks never meet each other.
+_TILES_OF_BLOCK = """inline(transform(
+    array_remove(sequence(0, outer - 1 + if(block < outer, inner, 0)), block),
     met -> named_struct('low', least(block, met), 'high', greatest(block, met))))"""
 
 
@@ -150,7 +151,7 @@ def _links_within_crowds(members: DataFrame, sets: Table, min_percent: int) -> D
 
     block = "if(component = main, outer + pmod(hash(node), inner), pmod(hash(node), outer))"
     tiles = divided.onto(members, "hub").withColumn("block", F.expr(block))
-    tiles = tiles.selectExpr("hub", "node", "component", _TILES_OF_BLOCK).where("low < high")
+    tiles = checkpointed(tiles.selectExpr("hub", "node", "component", _TILES_OF_BLOCK))
     tiles = with_payloads(tiles, foreign.onto(sets.rows, "node", how="semi"), "node")
     tiles = tiles.select(*_TILE, "component", "node_size", "node_shingles").groupBy(*_TILE)
     links = Table.of(tiles.applyInArrow(lambda tile: _tile_links(tile, min_percent), EDGES))
