@@ -209,16 +209,26 @@ class _Search:
         return _spans(batch, words, first, length) | found
 
     def windows(self, batch: pa.RecordBatch) -> dict[str, Any]:
-        """Every window of the listed segments, told apart by its hash and its fingerprint."""
+        """Every window of the listed segments, told apart by its hash and its fingerprint.
+
+        Equal windows of one text stay or go together. Those that overlap or touch are one span, so
+        a phrase that is said over and over makes one row for each of its words, and no hot key.
+        """
         words, window = Words(batch["text"], LOWER_CASED), self.rule.min_words
         first, length = _listed(words, batch["spans"])
         fingerprints = batch["spans"].flatten().field("bucket").to_numpy()
         counts = length - window + 1
         first = ranges(first, counts)
+        hashes = words.span_hashes(first, window).view(np.int64)
+        order = np.lexsort((first, hashes))
+        first, hashes = first[order], hashes[order]
+        gaps = np.cumsum(np.diff(first, prepend=0) > window)
+        runs = run_starts(hashes, words.text_of[first], gaps)
+        length = np.maximum.reduceat(first, runs) + window - first[runs]
         return {
-            **_spans(batch, words, first, np.full(len(first), window)),
-            "bucket": words.span_hashes(first, window).view(np.int64),
-            "digest": np.repeat(fingerprints, counts),
+            **_spans(batch, words, first[runs], length),
+            "bucket": hashes[runs],
+            "digest": np.repeat(fingerprints, counts)[order[runs]],
         }
 
     def _signatures(self, words: Words, first: np.ndarray, length: np.ndarray) -> np.ndarray:

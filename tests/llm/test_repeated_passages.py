@@ -82,6 +82,18 @@ def test_planted_repeats_and_odd_rows(spark):
     assert_extras_intact(cut)
 
 
+def test_phrases_that_are_said_over_and_over(spark):
+    draw, texts = random.Random(2), []
+    phrases = [prose(length, length) for length in (1, 2, 7, 49, 50, 51)]
+    for number in range(40):
+        words = []
+        for part in range(3):
+            run = (draw.choice(phrases) * 200)[draw.randrange(9) : draw.randrange(45, 200)]
+            words += run + prose(f"{number}-{part}", draw.choice([0, 1, 60]))
+        texts.append(" ".join(words))
+    assert_right_cuts(by_id(remove_repeated_passages(documents(spark, texts))), texts)
+
+
 def test_repeated_and_missing_ids(spark):
     text = " ".join(prose(1, 60))
     rows = by_id(remove_repeated_passages(documents(spark, [text] * 4, [1, 1, 2, None])))
