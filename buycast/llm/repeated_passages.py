@@ -33,9 +33,9 @@ class RepeatRule:
     """What counts as a repeat.
 
     Attributes:
-        min_words: The shortest paragraph or passage that is removed.
+        min_words: The shortest word-for-word passage that is found regardless of paragraphs.
         min_percent: The Jaccard similarity from which two paragraphs are linked.
-        shingle_words: Words per shingle.
+        shingle_words: Words per shingle, and so the fewest words in a row that make a repeat.
         hashes: MinHash values per paragraph.
         max_miss: How often banding may miss a pair that lies exactly on the threshold.
     """
@@ -60,8 +60,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut repeats out of the texts and leave the first occurrence, by id and then by position.
 
-    A paragraph is a line. Paragraphs whose MinHash bands collide are linked if their exact Jaccard
-    similarity is high enough, and of each component only the first stays.
+    A paragraph is a line of any length. Paragraphs whose MinHash bands collide are linked if their
+    exact Jaccard similarity is high enough, and of each component only the first stays. Lines as
+    short as "Yes." recur by chance, so a repeat stays if, together with the repeats that adjoin it,
+    it does not fill one shingle.
 
     A passage inside otherwise different paragraphs, or across short ones, makes no paragraphs
     similar. So every run of `min_words` words that a document with a smaller id has word for word
@@ -82,7 +84,8 @@ def remove_repeated_passages(
             lambda: _similar_paragraphs(scratch, texts, entries.where("digest IS NULL"), search),
             lambda: _equal_passages(scratch, texts, entries.where("digest IS NOT NULL"), search),
         )
-        removals = Table.of(_by_document(_merged(paragraphs.union(passages))))
+        repeats = _merged(paragraphs.union(passages)).where(F.col("length") >= rule.shingle_words)
+        removals = Table.of(_by_document(repeats))
     rows = removals.onto(rows, "id", how="left")
     touched = F.when(F.col("spans").isNotNull(), F.col("text"))
     # Unmarked, a filter on the result would cut every text once more, in a second Python worker.
@@ -185,14 +188,12 @@ class _Search:
         self._multipliers = mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)).astype("u4") | 1
 
     def entries(self, batch: pa.RecordBatch) -> dict[str, Any]:
-        """Every band of every paragraph, without a digest, and every segment, with one."""
+        """The bands of every paragraph, without a digest, and every segment, with one."""
         words, window = Words(batch["text"], LOWER_CASED), self.rule.min_words
-        first, length = words.lines()
-        first, length = first[length >= window], length[length >= window]
-        bands = self._banding.buckets(self._signatures(words, first, length))
+        first, length, bands = self._bands(words)
         prints = words.winnow(window, (window + 1) // 2)
-        first = np.append(np.repeat(first, self._banding.bands), prints.first)
-        length = np.append(np.repeat(length, self._banding.bands), prints.count + window - 1)
+        first = np.append(first, prints.first)
+        length = np.append(length, prints.count + window - 1)
         digests = words.span_hashes(first, length).view(np.int64)
         return {
             **_spans(batch, words, first, length),
@@ -231,6 +232,21 @@ class _Search:
             "digest": np.repeat(fingerprints, counts)[order[runs]],
         }
 
+    def _bands(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, length and bucket for each band of each paragraph that has words.
+
+        A set so small that one more shingle takes it under the threshold is similar only to equal
+        sets. Those share every bucket, so the first band finds them all.
+        """
+        first, length = words.lines()
+        first, length = first[length > 0], length[length > 0]
+        buckets = self._banding.buckets(self._signatures(words, first, length))
+        shingles = np.maximum(length - self.rule.shingle_words + 1, 1)
+        may_differ = 100 * shingles >= self.rule.min_percent * (shingles + 1)
+        counts = np.where(may_differ, self._banding.bands, 1)
+        needed = ranges(np.arange(len(first)) * self._banding.bands, counts)
+        return np.repeat(first, counts), np.repeat(length, counts), buckets[needed]
+
     def _signatures(self, words: Words, first: np.ndarray, length: np.ndarray) -> np.ndarray:
         hashes, counts = words.shingles(first, length, self.rule.shingle_words)
         hashes, starts = hashes.astype(np.uint32) | 1, bounds_of(counts)[:-1]

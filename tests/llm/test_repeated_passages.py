@@ -27,13 +27,14 @@ def repeated_words(texts):
                 removed[number].update(range(first, first + 50))
         first = 0
         for words in map(lower_words, (text or "").split("\n")):
-            if len(words) >= 50:
+            if words:
                 paragraphs.append((number, range(first, first + len(words)), shingle_set(words)))
             first += len(words)
     for own, group in enumerate(similar_groups([shingles for *_, shingles in paragraphs])):
         if own != group:
             removed[paragraphs[own][0]].update(paragraphs[own][1])
-    return removed
+    runs = ([run for run in windows(sorted(own), 5) if run[4] - run[0] == 4] for own in removed)
+    return [set().union(*own) for own in runs]
 
 
 def assert_right_cuts(rows, texts):
@@ -64,6 +65,7 @@ def test_planted_repeats_and_odd_rows(spark):
         f"head\n{fifty}\ntail\n",
         f"before {fifty}\nbelow",
         f" {fifty} ",
+        f"West  {' '.join(prose(3, 50)[:25])}\n{' '.join(prose(3, 50)[25:]).upper()} east",
         "short " + " ".join(prose(3, 49)),
     ]
     for number in range(40):
@@ -77,11 +79,35 @@ def test_planted_repeats_and_odd_rows(spark):
     cut = remove_repeated_passages(documents(spark, texts, clashing=True))
     rows = by_id(cut)
     assert_right_cuts(rows, texts)
-    seams = [row["text"] for row in rows[1:5]]
-    assert seams == ["Left  right", "head\ntail\n", "before\nbelow", ""]
+    seams = [row["text"] for row in rows[1:6]]
+    assert seams == ["Left", "head\ntail\n", "before\nbelow", "", "West  east"]
     assert_extras_intact(cut)
 
 
+def test_an_edited_passage_over_short_lines(spark):
+    lines = [prose(seed, count) for seed, count in enumerate([30, 2, 12, 47, 20])]
+    changed = [edited(line, len(line) - 1) if len(line) > 2 else line for line in lines]
+    texts = ["\n".join(map(" ".join, passage)) for passage in (lines, changed)]
+    texts[1] = f"head\n{texts[1]}\ntail"
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [row["text"] for row in rows] == [texts[0], "head\ntail"]
+    assert_right_cuts(rows, texts)
+
+
+def test_short_lines_go_once_they_fill_a_shingle(spark):
+    original = "Yes.\na b c d\ne f g h i\nj k l m n o p"
+    cases = {
+        original: original,
+        "Yes.\nfirst\na b c d": "Yes.\nfirst\na b c d",
+        "second\nYes.\na b c d": "second",
+        "third\ne f g h i": "third",
+        "fourth\nj k l m n o p q": "fourth",
+        "fifth\nj k l m n o": "fifth\nj k l m n o",
+    }
+    rows = by_id(remove_repeated_passages(documents(spark, list(cases))))
+    assert [row["text"] for row in rows] == list(cases.values())
+
+
 def test_phrases_that_are_said_over_and_over(spark):
     draw, texts = random.Random(2), []
     phrases = [prose(length, length) for length in (1, 2, 7, 49, 50, 51)]
