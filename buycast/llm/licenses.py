@@ -36,7 +36,8 @@ def scan_licenses(
     Templates and phrases are (label, text) pairs. Words are runs of ASCII letters and digits or of
     characters beyond ASCII, with A to Z in lower case. A template is compared with blocks of at
     least twice its length that overlap by half, so a notice always lies whole in one block. For
-    templates of up to `LINE_NOTICE_WORDS` words, blocks end at line breaks.
+    templates of up to `LINE_NOTICE_WORDS` words, blocks end at lines without words; they run
+    across all other line breaks, so that a hard-wrapped notice is found.
 
     A first scan counts the templates' words in all documents, to order them from rare to common.
     The second joins under prefix, length and positional filters, which lose no match. Only the
@@ -205,7 +206,11 @@ def _blocks_around(words: Words, chosen: np.ndarray, stride: int) -> tuple[np.nd
     """First word and length of the blocks that hold any of the chosen words."""
     if not len(chosen):
         return chosen, chosen
-    starts, counts = words.lines() if stride == LINE_NOTICE_WORDS else (words.bounds, words.counts)
+    starts = words.bounds
+    if stride == LINE_NOTICE_WORDS:
+        line_starts, line_counts = words.lines()
+        starts = np.union1d(starts, line_starts[line_counts == 0])
+    counts = np.diff(starts)
     unit = np.tile(np.searchsorted(starts, chosen, side="right") - 1, 2)
     step = (np.tile(chosen, 2) - starts[unit]) // stride - np.repeat([0, 1], len(chosen))
     last_step = np.maximum((counts[unit] - 1) // stride - 1, 0)

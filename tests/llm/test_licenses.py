@@ -1,6 +1,7 @@
 """The filtered join finds exactly the blocks that comparing all of them finds."""
 
 import random
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -22,7 +23,8 @@ from tests.llm.corpora import (
 
 def blocks(text, stride):
     first = 0
-    for unit in text.split("\n") if stride == LINE_NOTICE_WORDS else [text]:
+    runs = groupby(text.split("\n"), lambda line: bool(alphanumeric_words(line)))
+    for unit in [" ".join(lines) for _, lines in runs] if stride == LINE_NOTICE_WORDS else [text]:
         words = alphanumeric_words(unit)
         for start in range(0, max(len(words) - stride, 1), stride):
             yield first + start, words[start : start + 2 * stride]
@@ -60,6 +62,19 @@ def test_the_filters_lose_no_match_under_any_word_order(min_percent):
     assert found == [all_matches(text, min_percent) for text in texts] and any(found)
 
 
+@pytest.mark.parametrize("label", ["lgpl", "agpl", "unlicense", "cc-by-sa"])
+def test_a_notice_is_found_wherever_it_wraps(label):
+    # Made-up headers that quote licence wording.
+    words = dict(NOTICES)[label].split()
+    texts = [
+        " ".join(words[:at]) + wrap + " ".join(words[at:])
+        for at in range(1, len(words))
+        for wrap in ("\n", "\r\n * ")
+    ]
+    found = TemplateIndex(NOTICES, {}, 90).join(Words(pa.array(texts), ALPHANUMERIC)).to_pylist()
+    assert [{match["label"] for match in matches} for matches in found] == [{label}] * len(texts)
+
+
 def test_labels_and_odd_rows(spark):
     # Made-up documents that quote licence wording.
     texts = [
@@ -67,7 +82,7 @@ def test_labels_and_odd_rows(spark):
         "/* Redistribution and use in source and binary\n * forms, with or without changes,\n"
         " * are permitted provided that the following conditions are met: */",
         "Licensed under CC BY-NC 4.0.",
-        "Released under the BSD license\nmit",
+        "Released under the BSD license\n\nmit",
         "license",
     ]
     scanned = scan_licenses(documents(spark, texts + odd_texts(), clashing=True))
