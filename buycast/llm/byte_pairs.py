@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -16,7 +18,11 @@ from buycast.llm.words import SPACE
 
 # The customary pre-tokenisation of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LONGEST_RUN_BYTES = 2**14
+LONG_BLANK_CHARS = 2**14
+
+# A long piece of white space, as the split pattern bounds it. Only Python counts 1C to 1F as blank.
+_BLANK, _VISIBLE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_LONG_BLANK = re.compile(f"(?<!{_BLANK})({_BLANK}{{{LONG_BLANK_CHARS},}})(?!{_VISIBLE})")
 
 # Bytes with which a white-space character can begin.
 _MAY_BE_BLANK = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -27,8 +33,8 @@ class BytePairTokenizer:
     """A vocabulary's byte strings by rank. The id after the last one ends a document.
 
     The split pattern always starts anew at a space that a visible character follows. So texts are
-    cut there, and each distinct word of a batch is encoded only once. A run of more than
-    `LONGEST_RUN_BYTES` without such a place is encoded in parts, which still decode to it.
+    cut there, and each distinct word of a batch is encoded only once. No piece of the pattern is
+    ever cut, however long, so the ids are those of encoding each text whole.
     """
 
     tokens: tuple[bytes, ...]
@@ -63,9 +69,15 @@ class BytePairTokenizer:
 
     @cached_property
     def _library(self) -> tuple[tiktoken.Encoding, np.ndarray]:
+        return self._encoding(SPLIT_PATTERN), np.array(list(map(len, self.tokens)))
+
+    @cached_property
+    def _one_piece(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
         ranks = {token: rank for rank, token in enumerate(self.tokens)}
-        options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
-        return tiktoken.Encoding("ranks", **options), np.array(list(map(len, self.tokens)))
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def _by_word(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The ids of the distinct words, which of them each word is, and each text's first word."""
@@ -73,10 +85,6 @@ class BytePairTokenizer:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = is_cut[_fresh_starts(data, text_bounds)] = True
         cuts = np.flatnonzero(is_cut)
-        for word in np.flatnonzero(np.diff(cuts) > LONGEST_RUN_BYTES).tolist():
-            characters = np.flatnonzero(data[cuts[word] : cuts[word + 1]] >> 6 != 2)
-            is_cut[cuts[word] + characters[:: LONGEST_RUN_BYTES // 4]] = True
-        cuts = np.flatnonzero(is_cut)
         words = strings_of(data, cuts).dictionary_encode()
         encodings = self._encode_words(words.dictionary)
         return encodings, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
@@ -86,11 +94,20 @@ class BytePairTokenizer:
         (encoding, token_bytes), (data, bounds) = self._library, bytes_of(words)
         breaks = np.setdiff1d(bounds, _fresh_starts(data, bounds), assume_unique=True)
         runs = strings_of(data, np.union1d(breaks, [0])).cast(pa.string()).to_pylist()
-        ids = [encoding.encode_to_numpy(run, disallowed_special=()) for run in runs]
+        if np.diff(bounds).max(initial=0) < LONG_BLANK_CHARS:
+            ids = [encoding.encode_to_numpy(run, disallowed_special=()) for run in runs]
+        else:
+            ids = [part for run in runs for part in self._encode_around_blanks(run)]
         ids = np.concatenate([np.zeros(0, np.uint32), *ids])
         word_bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(word_bounds, ids.astype(self.dtype))
 
+    def _encode_around_blanks(self, run: str) -> Iterator[np.ndarray]:
+        """The same ids, with long blank pieces kept from the pattern, whose stack they overflow."""
+        for place, part in enumerate(_LONG_BLANK.split(run)):
+            encoding = self._one_piece if place % 2 else self._library[0]
+            yield encoding.encode_to_numpy(part, disallowed_special=())
+
 
 def _fresh_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The spaces that a visible character follows within the same string."""

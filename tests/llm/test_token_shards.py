@@ -66,6 +66,21 @@ def test_encoding_by_distinct_words_gives_the_librarys_ids(tokenizer, library, t
     assert tokenizer.count(pa.array(texts)).tolist() == list(map(len, expected))
 
 
+@pytest.mark.parametrize("unit", ["the", "区域。", "value=f(12);", "something\n", "\n", " \xa0\n"])
+def test_long_runs_without_a_space_get_the_librarys_ids(tokenizer, library, unit):
+    texts = [f"a{unit * 20_001}{end}" for end in ("", "b", " b", "\x1c", "\x85's")]
+    expected = [library.encode_ordinary(text) for text in texts]
+    ids, bounds = tokenizer.encode(pa.array(texts))
+    assert np.array_equal(ids, np.concatenate(expected))
+    assert np.diff(bounds).tolist() == list(map(len, expected))
+
+
+def test_a_blank_run_too_long_for_the_pattern_is_one_piece(tokenizer, library):
+    ids, _ = tokenizer.encode(pa.array(["a" + "\n" * 1_200_000]))
+    letter, two_breaks = map(library.encode_single_token, ("a", "\n\n"))
+    assert np.array_equal(ids, [letter] + [two_breaks] * 600_000)
+
+
 def test_the_query_stores_every_document(spark, small_dir, output_dir, tokenizer, library):
     index = by_id(queries.training_shards(spark, small_dir, output_dir), "slot")
     texts = dict(row[:2] for row in queries.read_table(spark, small_dir, "documents").collect())
