@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buycast.llm.arrays import as_lists, covered, find, ranges, run_starts
 from buycast.llm.batches import column_function, slices, struct_of
-from buycast.llm.frames import Table, packed, unpacked
+from buycast.llm.frames import Scratch, Table, packed, unpacked
 from buycast.llm.words import ALPHANUMERIC, Words
 
 _SPANS = """zip_with(
@@ -40,7 +41,8 @@ def find_contamination(
     beyond ASCII, with A to Z in lower case, and are compared by 64-bit hashes.
 
     The benchmark is measured and sent to the tasks in blocks of about `block_bytes` of text, with
-    one scan of the documents per block. With one block nothing of the documents is shuffled.
+    one scan of the documents per block. A block's hits are stored before the next block is fetched,
+    so no plan holds more than one. With one block nothing of the documents is shuffled or stored.
 
     Returns `docs` plus these columns, which replace any namesakes: `n_words`, `n_hit` (words hit),
     `hit_spans` (`first_word` from 0, `n_words`), `item_ids` (sorted distinct strings) and
@@ -59,16 +61,11 @@ def find_contamination(
         return column_function(index.scan, schema)(text_column)
 
     key = F.md5(text_column)
+    scans = (docs.select(key.alias("key"), scan(n).alias("found")) for n in range(1, blocks))
+    further = _stored_hits(docs.sparkSession, scans) if blocks > 1 else None
     rows = packed(docs, key=key, found=scan(0)).select("row", "key", "found.*")
-    if blocks > 1:
-        scans = (docs.select(key.alias("key"), scan(n).alias("found")) for n in range(1, blocks))
-        further = reduce(DataFrame.union, scans).select("key", F.inline(F.array("found")))
-        further = further.where("size(hits) > 0").distinct().groupBy("key")
-        further = further.agg(
-            F.flatten(F.collect_list("hits")).alias("more_hits"),
-            F.to_json(F.flatten(F.collect_list("items"))).alias("more_items"),
-        )
-        rows = Table.of(further).onto(rows, "key", how="left")
+    if further:
+        rows = further.onto(rows, "key", how="left")
         rows = rows.selectExpr(
             "row",
             "n_words",
@@ -85,6 +82,19 @@ def find_contamination(
     return unpacked(rows, results)
 
 
+def _stored_hits(spark: SparkSession, scans: Iterator[DataFrame]) -> Table:
+    """The hits and items of all scans by `key`. Each scan is written before the next is built."""
+    with Scratch(spark) as scratch:
+        found = (scan.select("key", F.inline(F.array("found"))) for scan in scans)
+        written = [scratch.table(rows.where("size(hits) > 0")).rows for rows in found]
+        by_text = reduce(DataFrame.union, written).distinct().groupBy("key")
+        hits = by_text.agg(
+            F.flatten(F.collect_list("hits")).alias("more_hits"),
+            F.to_json(F.flatten(F.collect_list("items"))).alias("more_items"),
+        )
+        return Table.of(hits)
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The benchmark's windows of one width: sorted fingerprints, sorted hashes, and their items."""
