@@ -39,10 +39,6 @@ class Folder:
             for leaf in self.subfolders(f"{name}/{status.getPath().getName()}", depth - 1)
         ]
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or subfolder."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
-
     def fingerprint(self, name: str) -> str:
         """Text that changes when the file or subfolder `name` grows, shrinks or is replaced."""
         summary = self._fs.getContentSummary(self._child(name))

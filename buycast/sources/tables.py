@@ -145,17 +145,10 @@ class StoredTable:
         return self._write(rows, lambda folder: True, notes)
 
     def compact(self, max_folders: int = 20, merge: Merge = lambda rows: rows) -> StoredTable:
-        """Merge the newer folders of each partition that has more than `max_folders`.
-
-        A folder takes part once those after it have grown as large as it is. So a row is rewritten
-        only about as often as its partition doubles.
-        """
-        current, chosen = self._versions.read(self.version), []
-        for folders in _by_partition(current.get("folders", [])):
-            if len(folders) > max_folders:
-                sizes, newest_two = list(map(self._data.size, folders)), len(folders) - 2
-                outgrown = (at for at in range(newest_two) if sizes[at] <= sum(sizes[at + 1 :]))
-                chosen += folders[next(outgrown, newest_two) :]
+        """Rewrite each partition that has more than `max_folders` folders as a single one."""
+        current = self._versions.read(self.version)
+        partitions = _by_partition(current.get("folders", []))
+        chosen = [folder for parts in partitions if len(parts) > max_folders for folder in parts]
         if not chosen:
             return self
         rows, merged = merge(self._scan(_schema_of(current), chosen)), set(chosen)

@@ -118,12 +118,12 @@ def test_superseded_folders_are_listed_and_earlier_versions_stay_readable(spark,
     assert rows_of(table.read_version(1)) == [(1, 1), (2, 1)]
 
 
-def test_compaction_leaves_a_large_base_alone(spark, table):
+def test_compaction_rewrites_a_crowded_partition_whole(spark, table):
     sums = Sums(table, ["part", "key"], max_layers=2)
     sums.start(spark.range(20_000).selectExpr("1 AS part", "id AS key", "1L AS n"), {})
     for _ in range(3):
         sums.add(spark.sql("SELECT 1 AS part, 7L AS key, 2L AS n"), {})
-    assert len(table.folders) == 2 and table.folders[0].startswith("write=v1-")
+    assert [folder[:8] for folder in table.folders] == ["write=v4", "write=v5"]
     assert rows_of(sums.read().where("n != 1")) == [(1, 7, 7)]
 
 
