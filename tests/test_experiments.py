@@ -5,6 +5,8 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from buycast import Settings
 from buycast.functions.arrays import literal_rows
@@ -64,6 +66,16 @@ def test_each_kind_tells_held_out_buys_apart(month, held_out_samples, kind):
     assert np.isfinite(rows.score).all() and (kind == "svm" or rows.score.between(0, 1).all())
 
 
+def test_models_score_in_a_session_that_has_observed_metrics(spark, holdout):
+    observation = Observation()
+    spark.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+    learners = RandomForest(tree_count=2), LinearSvm(max_iterations=2), Logistic(max_iterations=2)
+    models = {model.learner.kind: model for model in holdout.fit(*map(Trial, learners))}
+    scores = holdout.scored(**models).select(*models).toPandas()
+    assert len(scores) == holdout.held_out.count() and np.isfinite(scores.to_numpy()).all()
+
+
 def test_model_kinds_are_compared(month, held_out_samples):
     rows = check_report(experiments.compare_model_kinds(*month), held_out_samples, 0.7)
     assert [row.model_kind for row in rows] == ["boosted_trees", "logistic", "random_forest", "svm"]
