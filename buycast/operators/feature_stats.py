@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.arrays import literal_rows
+from buycast.functions.packing import unpacked
 from buycast.operators.catalog import USER_ITEM
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.joins import shuffle_join
@@ -30,6 +31,7 @@ def _weighted_cells(features: EntityFeatures, marked: str) -> DataFrame:
                 F.expr("DOUBLE(count(*)) AS rows"), F.expr(f"DOUBLE(count_if({marked})) AS marked")
             )
             rows = shuffle_join(weights, features.table(block.entity), keys)
+        rows = unpacked(rows, {block.column: len(block.features)})
         parts.append(rows.selectExpr(f"{block.column} cells", f"{offset} first", "rows", "marked"))
         offset += len(block.features)
     if further := features.layout.columns[len(parts) :]:
