@@ -135,3 +135,11 @@ def test_hot_keys_beyond_the_limit_are_reported(spark, monkeypatch, caplog):
     monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 2)
     joins.hot_keys(spark.range(3).selectExpr("id", "1000 AS size"), ["id"], "size")
     assert "stay hotter" in caplog.text
+
+
+def test_matrices_are_sorted_for_their_folders_while_packed(spark, planted_dir):
+    shop, days = Shop(spark, planted_dir), DEFAULTS.label_days
+    by_day = shop.labelled_features().sorted_by("label_day").matrix()
+    by_bag = shop.with_features(shop.samples(days).withColumn("bag", F.expr("item_id % 2")), days)
+    for column, rows in {"label_day": by_day, "bag": by_bag}.items():
+        assert re.search(rf"ArrowEvalPython .*\n.*Sort \[{column}#", physical_plan(rows))
