@@ -1,5 +1,6 @@
 """Hold-out experiments reach their accuracy, and convex fits their optimum."""
 
+import threading
 from unittest import mock
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from buycast import Settings
 from buycast.functions.arrays import literal_rows
 from buycast.functions.behavior import BROWSE, BUY
+from buycast.models import model as fitting
 from buycast.models import stacking
 from buycast.models.holdout import Holdout, holdout_report
 from buycast.models.learners import BoostedTrees, LinearSvm, Logistic, RandomForest
@@ -76,6 +78,23 @@ def test_models_score_in_a_session_that_has_observed_metrics(spark, holdout):
     assert len(scores) == holdout.held_out.count() and np.isfinite(scores.to_numpy()).all()
 
 
+def test_large_trials_share_one_packed_copy_and_take_turns(holdout, monkeypatch):
+    frame, estimator, threads = type(holdout.training), BoostedTrees.estimator, set()
+
+    def noting_thread(learner, seed):
+        threads.add(threading.get_ident())
+        return estimator(learner, seed)
+
+    monkeypatch.setattr(BoostedTrees, "estimator", noting_thread)
+    monkeypatch.setattr(fitting, "SIDE_BY_SIDE_ROWS", 1)
+    trials = [Trial(BoostedTrees(1), holdout.layout.names[:count]) for count in (5, 70)]
+    with mock.patch.object(frame, "persist", autospec=True, side_effect=frame.persist) as persist:
+        models = holdout.fit(*trials)
+    assert [model.fitted.numFeatures for model in models] == [5, 70]
+    assert persist.call_count == 1 and len(threads) == 1
+    assert {kind for _, kind in persist.call_args.args[0].dtypes} == {"int", "binary"}
+
+
 def test_model_kinds_are_compared(month, held_out_samples):
     rows = check_report(experiments.compare_model_kinds(*month), held_out_samples, 0.7)
     assert [row.model_kind for row in rows] == ["boosted_trees", "logistic", "random_forest", "svm"]
