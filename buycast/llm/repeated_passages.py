@@ -25,6 +25,8 @@ WINDOW_SALTS = 1024
 
 # A span is `length` words of document `id`, from its word `first` on.
 _SPAN = "id long, first int, length int"
+# Entries are the bulk of what is shuffled. They compress best with their hashes next to the id.
+_ENTRY = f"digest long, bucket long, {_SPAN}"
 _CUT = "text string, spans array<struct<first_word: int, n_words: int>>"
 
 
@@ -77,7 +79,7 @@ def remove_repeated_passages(
     rows = packed(docs, id=F.col(id_column).cast("long"), text=F.col(text_column))
     texts, search = rows.select("id", "text").where("id IS NOT NULL"), _Search(rule)
     with small_batches(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
-        entries = colliding(texts, search.entries, f"{_SPAN}, bucket long, digest long")
+        entries = colliding(texts, search.entries, _ENTRY)
         entries = scratch.table(entries).rows
         paragraphs, passages = together(
             docs.sparkSession,
@@ -118,7 +120,7 @@ def _similar_paragraphs(
     scratch: Scratch, texts: DataFrame, bands: DataFrame, search: _Search
 ) -> DataFrame:
     """The spans of all paragraphs but the first of each component. Equal sets are one node."""
-    wanted = Table.of(_by_document(bands.select("id", "first", "length")))
+    wanted = Table.of(_by_document(bands.select("id", "first")))
     schema = f"{_SPAN}, node long, size long, shingles array<long>"
     paragraphs = scratch.table(map_texts(wanted.onto(texts, "id"), search.sets, schema))
     places = paragraphs.narrowed("id", "first", "length", "node")
@@ -151,8 +153,7 @@ def _equal_passages(
     unsettled = varied.onto(segments.where("id = owner"), "bucket", how="semi")
     unsettled = Table.of(_by_document(unsettled.select("id", "first", "length", "bucket")))
 
-    schema = f"{_SPAN}, bucket long, digest long"
-    windows = scratch.table(colliding(unsettled.onto(texts, "id"), search.windows, schema)).rows
+    windows = scratch.table(colliding(unsettled.onto(texts, "id"), search.windows, _ENTRY)).rows
     spans = segments.unionByName(_with_earlier_id(windows))
     return spans.where("id > owner").select("id", "first", "length")
 
@@ -188,23 +189,31 @@ class _Search:
         self._multipliers = mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)).astype("u4") | 1
 
     def entries(self, batch: pa.RecordBatch) -> dict[str, Any]:
-        """The bands of every paragraph, without a digest, and every segment, with one."""
+        """The bands of every paragraph, without digest or length, and every segment, with both.
+
+        A paragraph has many bands, and its first word is enough to find it again.
+        """
         words, window = Words(batch["text"], LOWER_CASED), self.rule.min_words
-        first, length, bands = self._bands(words)
+        first, bands = self._bands(words)
         prints = words.winnow(window, (window + 1) // 2)
-        first = np.append(first, prints.first)
-        length = np.append(length, prints.count + window - 1)
-        digests = words.span_hashes(first, length).view(np.int64)
+        first, length = np.append(first, prints.first), prints.count + window - 1
+
+        def of_segments(values: np.ndarray) -> pa.Array:
+            values = pa.array(values)
+            return pa.concat_arrays([pa.nulls(len(bands), values.type), values])
+
         return {
-            **_spans(batch, words, first, length),
+            "digest": of_segments(words.span_hashes(prints.first, length).view(np.int64)),
             "bucket": np.append(bands, prints.value.view(np.int64)),
-            "digest": pa.array(digests, mask=np.arange(len(first)) < len(bands)),
+            **_starts(batch, words, first),
+            "length": of_segments(length.astype(np.int32)),
         }
 
     def sets(self, batch: pa.RecordBatch) -> dict[str, Any]:
-        """The shingle sets of the listed paragraphs."""
+        """The shingle sets of the paragraphs that start at the listed words."""
         words = Words(batch["text"], LOWER_CASED)
-        first, length = _listed(words, batch["spans"])
+        first, (starts, lengths) = _listed_starts(words, batch["spans"]), _paragraphs(words)
+        length = lengths[np.searchsorted(starts, first)]
         sets = ShingleSets(words, first, length, self.rule.shingle_words)
         found = {"node": sets.digests(), "size": sets.sizes, "shingles": sets.lists()}
         return _spans(batch, words, first, length) | found
@@ -227,25 +236,24 @@ class _Search:
         runs = run_starts(hashes, words.text_of[first], gaps)
         length = np.maximum.reduceat(first, runs) + window - first[runs]
         return {
-            **_spans(batch, words, first[runs], length),
-            "bucket": hashes[runs],
             "digest": np.repeat(fingerprints, counts)[order[runs]],
+            "bucket": hashes[runs],
+            **_spans(batch, words, first[runs], length),
         }
 
-    def _bands(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The first word, length and bucket for each band of each paragraph that has words.
+    def _bands(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the bucket for each band of each paragraph that has words.
 
         A set so small that one more shingle takes it under the threshold is similar only to equal
         sets. Those share every bucket, so the first band finds them all.
         """
-        first, length = words.lines()
-        first, length = first[length > 0], length[length > 0]
+        first, length = _paragraphs(words)
         buckets = self._banding.buckets(self._signatures(words, first, length))
         shingles = np.maximum(length - self.rule.shingle_words + 1, 1)
         may_differ = 100 * shingles >= self.rule.min_percent * (shingles + 1)
         counts = np.where(may_differ, self._banding.bands, 1)
         needed = ranges(np.arange(len(first)) * self._banding.bands, counts)
-        return np.repeat(first, counts), np.repeat(length, counts), buckets[needed]
+        return np.repeat(first, counts), buckets[needed]
 
     def _signatures(self, words: Words, first: np.ndarray, length: np.ndarray) -> np.ndarray:
         hashes, counts = words.shingles(first, length, self.rule.shingle_words)
@@ -254,18 +262,32 @@ class _Search:
         return np.column_stack(minima)
 
 
+def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the length of every line that has words."""
+    first, length = words.lines()
+    return first[length > 0], length[length > 0]
+
+
+def _starts(batch: pa.RecordBatch, words: Words, first: np.ndarray) -> dict[str, np.ndarray]:
+    return {"id": batch["id"].to_numpy()[words.text_of[first]], "first": words.position(first)}
+
+
 def _spans(
     batch: pa.RecordBatch, words: Words, first: np.ndarray, length: np.ndarray
 ) -> dict[str, np.ndarray]:
-    ids = batch["id"].to_numpy()[words.text_of[first]]
-    return {"id": ids, "first": words.position(first), "length": length.astype(np.int32)}
+    return _starts(batch, words, first) | {"length": length.astype(np.int32)}
+
+
+def _listed_starts(words: Words, spans: pa.Array) -> np.ndarray:
+    """The first words of each text's list of spans, numbered through the batch."""
+    counts = pc.list_value_length(spans).fill_null(0).to_numpy()
+    return np.repeat(words.bounds[:-1], counts) + spans.flatten().field("first").to_numpy()
 
 
 def _listed(words: Words, spans: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's list of spans as first words and lengths, numbered through the batch."""
-    counts, flat = pc.list_value_length(spans).fill_null(0).to_numpy(), spans.flatten()
-    first = np.repeat(words.bounds[:-1], counts) + flat.field("first").to_numpy()
-    return first, flat.field("length").to_numpy().astype(np.int64)
+    """Those first words with the lengths of their spans."""
+    length = spans.flatten().field("length").to_numpy().astype(np.int64)
+    return _listed_starts(words, spans), length
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -1,8 +1,10 @@
 """The removed words equal those of comparing all paragraphs and all windows."""
 
 import random
+from unittest import mock
 
-from buycast.llm import queries
+from buycast.llm import queries, repeated_passages
+from buycast.llm.banding import colliding
 from buycast.llm.repeated_passages import RepeatRule, remove_repeated_passages
 from tests.llm.corpora import (
     assert_extras_intact,
@@ -128,3 +130,14 @@ def test_repeated_and_missing_ids(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def test_bands_are_shuffled_without_their_paragraphs_length(spark):
+    line = " ".join(f"word{number}" for number in range(20))
+    texts = [(1, f"\n\n{line}\nend"), (2, f"start\n \n{line}\n\nlast words")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    with mock.patch.object(repeated_passages, "colliding", side_effect=colliding) as search:
+        rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [list(map(tuple, row.removed_spans)) for row in rows] == [[], [(1, 20)]]
+    bands = colliding(*search.call_args_list[0].args).collect()
+    assert bands and all(band.length is None for band in bands)
