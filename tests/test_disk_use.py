@@ -3,9 +3,26 @@
 import time
 from pathlib import Path
 
+import pytest
+
+from buycast.models.holdout import holdout_report
 from buycast.sources.workspace import staged
 
 
+@pytest.fixture
+def checkpointed_columns(spark, monkeypatch):
+    """The columns of all checkpoints, which hold their rows uncompressed."""
+    frame, columns = type(spark.range(0)), set()
+    checkpoint = frame.checkpoint
+
+    def noting_columns(rows):
+        columns.update(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting_columns)
+    return columns
+
+
 def shuffle_files(spark):
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     return {file for top in blocks.localDirsString() for file in Path(top).glob("*/shuffle_*")}
@@ -24,3 +41,16 @@ def shuffle_files_left_by(spark, store):
 
 def test_a_staged_step_leaves_no_shuffle_files(spark):
     assert not shuffle_files_left_by(spark, staged)
+
+
+def test_held_out_scores_and_their_ranks_are_stored_compressed(spark, checkpointed_columns):
+    scores = spark.range(100).selectExpr(
+        "0 AS model",
+        "id AS user_id",
+        "1L AS item_id",
+        "DATE '2024-12-15' AS label_day",
+        "INT(id >= 90) AS label",
+        "id / 100 AS score",
+    )
+    assert holdout_report(scores, [{"name": "only"}], [0]).collect() == [("only", 100, 10, 1, 1)]
+    assert "user_id" not in checkpointed_columns
