@@ -29,6 +29,8 @@ class Learner(ABC):
     # Forests and SVMs ignore a class of 2% unless both classes are given the same total weight.
     balanced: ClassVar[bool] = False
     gives_probability: ClassVar[bool] = True
+    # What MLlib caches of each feature of each row during a fit: a bin number, or the value.
+    cached_feature_bytes: ClassVar[int] = 4
 
     task_count: int = field(default=8, kw_only=True)
 
@@ -103,6 +105,7 @@ class LinearLearner(Learner):
     """
 
     log_scale = True
+    cached_feature_bytes = 8
 
     penalty: float = 0.1
     max_iterations: int = 300

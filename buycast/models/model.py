@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from buycast.functions.arrays import pick_sql
 from buycast.functions.packing import packed, unpack
 from buycast.models.learners import Learner
+from buycast.models.memory import cache_limit
 from buycast.operators.catalog import FeatureLayout
 from buycast.operators.matrix import FeatureMismatch
 from buycast.operators.sampling import ClassCounts
@@ -28,6 +29,8 @@ from buycast.sources.workspace import scratch_path
 
 # MLlib caches a copy of the rows for every running fit, so large fits take turns.
 SIDE_BY_SIDE_ROWS = 2_000_000
+# What it caches of a row besides the features: label, weight, error and object headers.
+CACHED_ROW_BYTES = 200
 
 _LOG = logging.getLogger(__name__)
 
@@ -99,6 +102,11 @@ class Model:
     fitted: Transformer | None
     converged: bool = True
 
+    def cached_bytes(self) -> int:
+        """About how much MLlib keeps cached while it fits this model."""
+        feature_bytes = len(self.input.names) * self.learner.cached_feature_bytes
+        return self.counts.total * (CACHED_ROW_BYTES + feature_bytes)
+
     def importances(self) -> list[float]:
         """Each feature's share of what a tree model's splits gain; all 0 without splits."""
         if self.fitted is None:
@@ -124,12 +132,12 @@ def fit_models(
 ) -> list[Model]:
     """Fit the trials on the same labelled matrix rows, which should be stored.
 
-    The trials share one packed copy of the rows, and run side by side while the rows are few.
+    The trials share one packed copy of the rows, and run side by side as far as memory allows.
     Equal rows give equal models, however they are ordered or split and on any cluster.
     """
     counts = ClassCounts.of(rows)
     constants = [Model(trial.learner, trial.input(layout), counts, None) for trial in trials]
-    if not counts.has_both:
+    if not (constants and counts.has_both):
         return constants
 
     sizes = dict.fromkeys(trial.learner.partitions(counts.total) for trial in trials)
@@ -146,9 +154,11 @@ def fit_models(
         fitted = _without_summary(rows.sparkSession, fitted)
         return replace(model, fitted=fitted, converged=converged)
 
+    fit_bytes = max(model.cached_bytes() for model in constants)
+    in_memory = cache_limit(rows.sparkSession) // fit_bytes
+    at_once = max(1, min(len(trials), in_memory, SIDE_BY_SIDE_ROWS // counts.total))
     try:
         concurrently(rows.sparkSession, DataFrame.count, ordered.values())
-        at_once = max(1, SIDE_BY_SIDE_ROWS // counts.total)
         return concurrently(rows.sparkSession, fit, constants, at_once)
     finally:
         for copy in ordered.values():
