@@ -6,7 +6,10 @@ setting `spark.buycast.fitCacheBytes` overrides how much all fits together may c
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from statistics import median_low
+from threading import Condition
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +17,9 @@ FIT_CACHE_BYTES_CONF = "spark.buycast.fitCacheBytes"
 # The rest of the storage memory is left to sorts and broadcasts.
 CACHE_SHARE = 0.8
 
+_reservations: list[int] = []
+_changed = Condition()
+
 
 def cache_limit(spark: SparkSession) -> int:
     """The bytes that running fits may cache together."""
@@ -23,3 +29,18 @@ def cache_limit(spark: SparkSession) -> int:
     sizes = [stores.apply(position)._1() for position in range(stores.size())]
     # On a cluster, one of the listed processes runs no tasks.
     return int(CACHE_SHARE * median_low(sizes) * max(1, len(sizes) - 1))
+
+
+@contextmanager
+def reserved_cache(spark: SparkSession, size: int) -> Iterator[None]:
+    """Wait until other threads' fits leave room for `size` bytes; what never fits runs alone."""
+    limit = cache_limit(spark)
+    with _changed:
+        _changed.wait_for(lambda: not _reservations or sum(_reservations) + size <= limit)
+        _reservations.append(size)
+    try:
+        yield
+    finally:
+        with _changed:
+            _reservations.remove(size)
+            _changed.notify_all()

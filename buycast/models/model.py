@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from buycast.functions.arrays import pick_sql
 from buycast.functions.packing import packed, unpack
 from buycast.models.learners import Learner
-from buycast.models.memory import cache_limit
+from buycast.models.memory import cache_limit, reserved_cache
 from buycast.operators.catalog import FeatureLayout
 from buycast.operators.matrix import FeatureMismatch
 from buycast.operators.sampling import ClassCounts
@@ -140,7 +140,18 @@ def fit_models(
     if not (constants and counts.has_both):
         return constants
 
-    sizes = dict.fromkeys(trial.learner.partitions(counts.total) for trial in trials)
+    spark, fit_bytes = rows.sparkSession, max(model.cached_bytes() for model in constants)
+    in_memory = cache_limit(spark) // fit_bytes
+    at_once = max(1, min(len(trials), in_memory, SIDE_BY_SIDE_ROWS // counts.total))
+    with reserved_cache(spark, at_once * fit_bytes):
+        return _fit_on_shared_rows(rows, layout, constants, seed, at_once)
+
+
+def _fit_on_shared_rows(
+    rows: DataFrame, layout: FeatureLayout, models: Sequence[Model], seed: int, at_once: int
+) -> list[Model]:
+    counts = models[0].counts
+    sizes = dict.fromkeys(model.learner.partitions(counts.total) for model in models)
     ordered = {partitions: _ordered(rows, layout, partitions).persist() for partitions in sizes}
     weight = f"{counts.total} / 2 / IF(label = 1, {counts.positives}, {counts.negatives}) AS weight"
 
@@ -154,12 +165,9 @@ def fit_models(
         fitted = _without_summary(rows.sparkSession, fitted)
         return replace(model, fitted=fitted, converged=converged)
 
-    fit_bytes = max(model.cached_bytes() for model in constants)
-    in_memory = cache_limit(rows.sparkSession) // fit_bytes
-    at_once = max(1, min(len(trials), in_memory, SIDE_BY_SIDE_ROWS // counts.total))
     try:
         concurrently(rows.sparkSession, DataFrame.count, ordered.values())
-        return concurrently(rows.sparkSession, fit, constants, at_once)
+        return concurrently(rows.sparkSession, fit, models, at_once)
     finally:
         for copy in ordered.values():
             copy.unpersist()

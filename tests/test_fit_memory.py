@@ -4,6 +4,7 @@ import pytest
 
 from buycast.models.learners import BoostedTrees
 from buycast.models.model import Trial, fit_models
+from buycast.models.stacking import Stack
 from buycast.operators.catalog import FeatureLayout
 from tests.support import session_conf
 
@@ -43,3 +44,8 @@ def running_fits(spark, monkeypatch):
 def test_trials_take_turns_if_their_caches_do_not_fit_together(rows, running_fits):
     fit_models(rows, LAYOUT, [Trial(BoostedTrees(count)) for count in (1, 2)], seed=1)
     assert running_fits == [1, 1]
+
+
+def test_the_folds_of_a_stack_take_turns_too(rows, running_fits):
+    Stack.fit(rows, LAYOUT, seed=1, fold_count=2, learners={"score": BoostedTrees(2)})
+    assert running_fits == [1, 1]
