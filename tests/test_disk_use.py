@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from buycast.models.holdout import holdout_report
+from buycast.plans.training import build_training_set
+from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import staged
 
 
@@ -54,3 +56,13 @@ def test_held_out_scores_and_their_ranks_are_stored_compressed(spark, checkpoint
     )
     assert holdout_report(scores, [{"name": "only"}], [0]).collect() == [("only", 100, 10, 1, 1)]
     assert "user_id" not in checkpointed_columns
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, output_dir):
+    table = StoredTable(spark, output_dir)
+    assert not shuffle_files_left_by(spark, lambda rows: table.replace(rows).read())
+
+
+def test_samples_are_stored_compressed_before_thinning(spark, planted_dir, checkpointed_columns):
+    assert not build_training_set(spark, planted_dir).isEmpty()
+    assert "label" not in checkpointed_columns
