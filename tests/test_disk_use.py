@@ -2,10 +2,16 @@
 
 import time
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from buycast.models.holdout import holdout_report
+from buycast.models.learners import BoostedTrees
+from buycast.operators import entity_features
+from buycast.operators.histories import sorted_days
+from buycast.plans.backtests import rehearse
+from buycast.plans.shop import Shop
 from buycast.plans.training import build_training_set
 from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import staged
@@ -66,3 +72,11 @@ def test_a_written_table_leaves_no_shuffle_files(spark, output_dir):
 def test_samples_are_stored_compressed_before_thinning(spark, planted_dir, checkpointed_columns):
     assert not build_training_set(spark, planted_dir).isEmpty()
     assert "label" not in checkpointed_columns
+
+
+def test_a_rehearsal_computes_features_once(spark, planted_dir, checkpointed_columns):
+    shop = Shop(spark, planted_dir)
+    with mock.patch.object(entity_features, "sorted_days", side_effect=sorted_days) as passes:
+        voted = rehearse(shop, BoostedTrees(1), span_days=10)
+    assert {row.label_day for row in voted.collect()} == set(shop.settings.holdout_days)
+    assert passes.call_count == 1 and "item_id" not in checkpointed_columns
