@@ -1,9 +1,11 @@
 """Fits hold no more rows at once than the executors can cache."""
 
+import numpy as np
 import pytest
 
+from buycast.functions.packing import packed
 from buycast.models.learners import BoostedTrees
-from buycast.models.model import Trial, fit_models
+from buycast.models.model import ModelInput, Trial, fit_models
 from buycast.models.stacking import Stack
 from buycast.operators.catalog import FeatureLayout
 from tests.support import session_conf
@@ -49,3 +51,12 @@ def test_trials_take_turns_if_their_caches_do_not_fit_together(rows, running_fit
 def test_the_folds_of_a_stack_take_turns_too(rows, running_fits):
     Stack.fit(rows, LAYOUT, seed=1, fold_count=2, learners={"score": BoostedTrees(2)})
     assert running_fits == [1, 1]
+
+
+@pytest.mark.parametrize("log_scale", [False, True])
+def test_training_vectors_leave_out_zeros_and_nothing_else(rows, log_scale):
+    chosen = ModelInput(("c", "a", "b"), log_scale)
+    whole = [vector.toArray() for (vector,) in rows.select(chosen.vector(LAYOUT)).collect()]
+    found = packed(rows, LAYOUT.widths).select(chosen.vector_of_packed(LAYOUT)).collect()
+    np.testing.assert_allclose([vector.toArray() for (vector,) in found], whole, rtol=1e-15)
+    assert sum(len(vector.values) for (vector,) in found) == np.count_nonzero(whole)
