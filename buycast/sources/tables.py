@@ -168,7 +168,7 @@ class StoredTable:
         if self._rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         target = Folder(self.spark, f"{self._data.path}/{name}")
-        rows.write.partitionBy(*self.partition_by).parquet(target.path)
+        rows.write.partitionBy(*self.partition_by).parquet(target.path, compression="zstd")
         release_shuffle_files(self.spark, target.size())
         written = self._data.subfolders(name, len(self.partition_by))
         if check:

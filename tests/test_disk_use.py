@@ -4,6 +4,7 @@ import time
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from buycast.models.holdout import holdout_report
@@ -80,3 +81,9 @@ def test_a_rehearsal_computes_features_once(spark, planted_dir, checkpointed_col
         voted = rehearse(shop, BoostedTrees(1), span_days=10)
     assert {row.label_day for row in voted.collect()} == set(shop.settings.holdout_days)
     assert passes.call_count == 1 and "item_id" not in checkpointed_columns
+
+
+def test_tables_are_written_with_zstandard(spark, output_dir):
+    StoredTable(spark, output_dir).replace(spark.range(9, numPartitions=1))
+    (file,) = Path(output_dir).rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
