@@ -62,16 +62,16 @@ def drop_crawlers(
     return without_users(events, find_crawlers(counts, rule))
 
 
-def restrict_to_subset(rows: DataFrame, subset: DataFrame) -> DataFrame:
+def restrict_to_subset(rows: DataFrame, subset: DataFrame, row_count: int = 0) -> DataFrame:
     """The rows whose item occurs in the product subset, each once however often it is listed.
 
     Apply it after aggregating: Spark moves a broadcast join back down to the scan, and a shuffle
-    join then moves only the aggregated rows.
+    join then moves only the aggregated rows, into as many partitions as their `row_count` needs.
     """
     items = subset.select("item_id")
     listed = lookup_bytes(items)
     size = listed if listed <= broadcast_limit(rows.sparkSession) else None
-    return join_lookup(rows, items.distinct(), ["item_id"], "left_semi", size)
+    return join_lookup(rows, items.distinct(), ["item_id"], "left_semi", size, row_count)
 
 
 def subset_items(subset: DataFrame) -> DataFrame:

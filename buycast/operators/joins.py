@@ -64,10 +64,12 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     size: int | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Join `rows` to a table with one row per key: by broadcast if it is small, else salted.
 
     Without an upper bound for its `size` in bytes, the lookup is computed once and measured.
+    Given the `row_count` of `rows`, the partitions of a salted join grow with it.
     """
     if size is None:
         lookup = checkpointed(lookup)
@@ -75,7 +77,7 @@ def join_lookup(
     if size <= broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = salted_join(rows, lookup, keys, how, _sampled_hot_keys(rows, keys))
+        joined = salted_join(rows, lookup, keys, how, _sampled_hot_keys(rows, keys), row_count)
     return joined.selectExpr(*dict.fromkeys([*rows.columns, *joined.columns]))
 
 

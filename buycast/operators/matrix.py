@@ -9,7 +9,7 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame
 
 from buycast.functions.packing import packed, unpacked
-from buycast.operators.catalog import STANDARD_LAYOUT, FeatureLayout
+from buycast.operators.catalog import STANDARD_LAYOUT, USER_ITEM, FeatureLayout
 from buycast.operators.cleaning import restrict_to_subset
 from buycast.operators.entity_features import EntityFeatures
 from buycast.sources.schemas import SAMPLE
@@ -37,7 +37,8 @@ def candidate_matrix(
     its older counts.
     """
     features = EntityFeatures.on_day(counts, day, layout, seen_within)
-    return features.attach(restrict_to_subset(features.pairs(), subset))
+    pair_count = features.sizes[USER_ITEM].rows
+    return features.attach(restrict_to_subset(features.pairs(), subset, pair_count))
 
 
 def staged_matrix(matrix: DataFrame, layout: FeatureLayout, *partition_by: str) -> DataFrame:

@@ -11,6 +11,7 @@ from buycast.operators.catalog import STANDARD_LAYOUT, USER, standard_block
 from buycast.operators.cleaning import restrict_to_subset
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.features import feature_table
+from buycast.operators.matrix import candidate_matrix
 from buycast.operators.ranking import best_first, with_rank
 from buycast.operators.rollups import as_counts
 from buycast.plans.shop import Shop
@@ -143,3 +144,19 @@ def test_matrices_are_sorted_for_their_folders_while_packed(spark, planted_dir):
     by_bag = shop.with_features(shop.samples(days).withColumn("bag", F.expr("item_id % 2")), days)
     for column, rows in {"label_day": by_day, "bag": by_bag}.items():
         assert re.search(rf"ArrowEvalPython .*\n.*Sort \[{column}#", physical_plan(rows))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_subset_join_of_candidates_gets_more_partitions_with_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PARTITION_ROWS", 10)
+    events = spark.range(120).selectExpr(
+        "id AS user_id",
+        "id AS item_id",
+        "id AS item_category",
+        "1 AS behavior_type",
+        f"DATE '{DEFAULTS.last_day}' AS event_day",
+        "0 AS event_hour",
+    )
+    rows = candidate_matrix(as_counts(events), spark.range(30).toDF("item_id"), DEFAULTS.last_day)
+    shuffles = re.findall(r"hashpartitioning\(item_id#\w+, salt#\w+, (\d+)\)", physical_plan(rows))
+    assert shuffles == ["12", "12"] and rows.count() == 30
