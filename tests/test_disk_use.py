@@ -20,7 +20,7 @@ from buycast.sources.workspace import staged
 
 @pytest.fixture
 def checkpointed_columns(spark, monkeypatch):
-    """The columns of all checkpoints, which hold their rows uncompressed."""
+    """The columns of all checkpoints, which hold whole rows and take more room than Parquet."""
     frame, columns = type(spark.range(0)), set()
     checkpoint = frame.checkpoint
 
