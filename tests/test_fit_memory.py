@@ -1,5 +1,7 @@
 """Fits hold no more rows at once than the executors can cache."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -8,6 +10,7 @@ from buycast.models.learners import BoostedTrees
 from buycast.models.model import ModelInput, Trial, fit_models
 from buycast.models.stacking import Stack
 from buycast.operators.catalog import FeatureLayout
+from buycast.sources.schemas import SAMPLE
 from tests.support import session_conf
 
 LAYOUT = FeatureLayout(blocks=(), given=("a", "b", "c"))
@@ -60,3 +63,29 @@ def test_training_vectors_leave_out_zeros_and_nothing_else(rows, log_scale):
     found = packed(rows, LAYOUT.widths).select(chosen.vector_of_packed(LAYOUT)).collect()
     np.testing.assert_allclose([vector.toArray() for (vector,) in found], whole, rtol=1e-15)
     assert sum(len(vector.values) for (vector,) in found) == np.count_nonzero(whole)
+
+
+def test_training_rows_are_cached_in_blocks_and_never_on_disk(rows):
+    frame = type(rows)
+    with mock.patch.object(frame, "persist", autospec=True, side_effect=frame.persist) as persist:
+        fit_models(rows, LAYOUT, [Trial(BoostedTrees(1))], seed=1)
+    cached, *levels = persist.call_args.args
+    assert cached.count() == 2 and [level.useDisk for level in levels] == [False]
+
+
+def test_a_fit_sees_every_row_in_the_partition_and_order_of_its_key(rows, monkeypatch):
+    kind, seen = type(BoostedTrees().estimator(0)), []
+    fit = kind.fit
+
+    def noting_rows(estimator, examples):
+        seen.extend(examples.selectExpr("spark_partition_id()", "features", "label").collect())
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(kind, "fit", noting_rows)
+    monkeypatch.setattr(BoostedTrees, "partitions", lambda learner, rows: 3)
+    monkeypatch.setattr("buycast.models.model.VECTOR_ROWS", 70)
+    rows = rows.union(rows.where("user_id < 9")).replace(5, None, "user_id")
+    fit_models(rows, LAYOUT, [Trial(BoostedTrees(1))], seed=1)
+    placed = rows.repartition(3, *SAMPLE).sortWithinPartitions(*SAMPLE)
+    placed = placed.withColumn("features", ModelInput(("a", "b", "c"), False).vector(LAYOUT))
+    assert seen == placed.selectExpr("spark_partition_id()", "features", "label").collect()
