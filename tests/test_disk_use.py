@@ -1,6 +1,7 @@
 """Long jobs keep little on disk: finished shuffles go, and stored steps are compact."""
 
 import time
+from contextlib import suppress
 from pathlib import Path
 from unittest import mock
 
@@ -9,13 +10,16 @@ import pytest
 
 from buycast.models.holdout import holdout_report
 from buycast.models.learners import BoostedTrees
+from buycast.models.model import Trial, fit_models
 from buycast.operators import entity_features
+from buycast.operators.catalog import FeatureLayout
 from buycast.operators.histories import sorted_days
 from buycast.plans.backtests import rehearse
 from buycast.plans.shop import Shop
 from buycast.plans.training import build_training_set
 from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import staged
+from tests.support import session_conf
 
 
 @pytest.fixture
@@ -87,3 +91,41 @@ def test_tables_are_written_with_zstandard(spark, output_dir):
     StoredTable(spark, output_dir).replace(spark.range(9, numPartitions=1))
     (file,) = Path(output_dir).rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def lasting(files):
+    deadline = time.monotonic() + 20
+    while (left := set(filter(Path.exists, files))) and time.monotonic() < deadline:
+        time.sleep(0.1)
+    return left
+
+
+def fit_trees(spark, monkeypatch, around_fit, trial_count):
+    """Fit small trials in turn, each through `around_fit`."""
+    kind = type(BoostedTrees().estimator(0))
+    fit = kind.fit
+    monkeypatch.setattr(kind, "fit", lambda *arguments: around_fit(fit, *arguments))
+    rows = spark.range(600, numPartitions=2).selectExpr(
+        "id AS user_id",
+        "id AS item_id",
+        "DATE '2024-12-01' AS label_day",
+        "array(DOUBLE(id % 5)) AS given_features",
+        "INT(id % 5 = 4) AS label",
+    )
+    layout, trials = FeatureLayout(blocks=(), given=("a",)), [Trial(BoostedTrees(1))] * trial_count
+    with session_conf(spark, {"spark.buycast.fitCacheBytes": "1000"}):
+        fit_models(rows, layout, trials, seed=1)
+
+
+def test_the_shuffle_of_training_rows_goes_when_their_fits_end(spark, monkeypatch):
+    earlier, sizes, still_referenced = shuffle_files(spark), {}, []
+
+    def noting_files(fit, estimator, examples):
+        for file in shuffle_files(spark) - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        still_referenced.append(examples)
+        return fit(estimator, examples)
+
+    fit_trees(spark, monkeypatch, noting_files, 1)
+    assert not lasting([max(sizes, key=sizes.get)])
