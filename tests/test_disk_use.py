@@ -129,3 +129,17 @@ def test_the_shuffle_of_training_rows_goes_when_their_fits_end(spark, monkeypatc
 
     fit_trees(spark, monkeypatch, noting_files, 1)
     assert not lasting([max(sizes, key=sizes.get)])
+
+
+def test_the_shuffles_of_a_large_fit_go_before_the_next_one(spark, monkeypatch):
+    made, left = set(), []
+
+    def noting_files(fit, estimator, examples):
+        left.append(lasting(made))
+        earlier, fitted = shuffle_files(spark), fit(estimator, examples)
+        made.update(shuffle_files(spark) - earlier)
+        return fitted
+
+    monkeypatch.setattr("buycast.session.LARGE_STEP_BYTES", 1)
+    fit_trees(spark, monkeypatch, noting_files, 2)
+    assert made and left == [set(), set()]
