@@ -183,22 +183,23 @@ class EntityFeatures:
         """Join the other entities' arrays to any choice of `pairs()`; every pair finds all four.
 
         The largest table comes first. Those that are small enough to broadcast come last, so
-        their features are never shuffled.
+        their features are never shuffled. Partitions are sized for the fully joined rows.
         """
         spark = pairs.sparkSession
         row_bytes = joins.row_bytes(len(self.rows.columns))
         others = [block.entity for block in self.layout.blocks if block.entity != USER_ITEM]
-        rows, pair_count = pairs, self.sizes[USER_ITEM].rows
+        feature_bytes = sum(size.feature_bytes / max(size.rows, 1) for size in self.sizes.values())
+        rows, load = pairs, joins.as_short_rows(self.sizes[USER_ITEM].rows, feature_bytes)
         for entity in sorted(others, key=lambda entity: -self.sizes[entity].rows):
             keys, size, table = [*entity.keys, *self.scope], self.sizes[entity], self.table(entity)
             if size.rows * row_bytes + size.feature_bytes <= joins.broadcast_limit(spark):
                 rows = rows.join(F.broadcast(table), keys)
             elif size.most_events <= joins.task_rows(spark):
-                rows = joins.shuffle_join(rows, table, keys, "inner", pair_count)
+                rows = joins.shuffle_join(rows, table, keys, "inner", load)
             else:
                 # An entity has no more pairs than events.
                 hot = joins.hot_keys(self.table(entity, "recent_events"), keys, "recent_events")
-                rows = joins.salted_join(rows, table, keys, "inner", hot, pair_count)
+                rows = joins.salted_join(rows, table, keys, "inner", hot, load)
         if self.order:
             rows = rows.sortWithinPartitions(*self.order)
         rows = unpacked(rows, {block.column: len(block.features) for block in self.layout.blocks})

@@ -26,6 +26,7 @@ SAMPLED_ROWS_PER_TASK = 50
 MAX_SALTED_KEYS = 10_000
 MAX_SALTS = 100_000
 PARTITION_ROWS = 1_000_000
+SHORT_ROW_BYTES = 80
 
 _LOG = logging.getLogger(__name__)
 
@@ -41,9 +42,19 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def further_partitions(spark: SparkSession, row_count: int) -> int | None:
-    """The partitions in which so many short rows sort in memory, if the session has too few."""
-    needed = math.ceil(row_count / PARTITION_ROWS)
-    return needed if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+    """The partitions in which so many short rows sort in memory, if Spark might choose too few.
+
+    It merges partitions by their compressed size, down to one per core.
+    """
+    needed, cores = math.ceil(row_count / PARTITION_ROWS), spark.sparkContext.defaultParallelism
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return needed
+    return math.ceil(needed / cores) * cores if needed > cores else None
+
+
+def as_short_rows(row_count: int, bytes_per_row: float) -> int:
+    """How many short rows take as much memory as so many longer ones."""
+    return math.ceil(row_count * max(1, bytes_per_row / SHORT_ROW_BYTES))
 
 
 def row_bytes(values: int) -> int:

@@ -75,3 +75,18 @@ def test_tasks_do_not_need_the_package():
     work = cloudpickle.dumps((pack, unpack, histories.History, formulas))
     load = "import pickle, sys; sys.modules['buycast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=work, check=True)
+
+
+def test_large_joins_are_not_left_to_be_merged_by_compressed_size(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with session_conf(spark, {"spark.sql.shuffle.partitions": str(100 * cores)}):
+        assert joins.further_partitions(spark, cores * joins.PARTITION_ROWS) is None
+        assert joins.further_partitions(spark, 3 * cores * joins.PARTITION_ROWS) == 3 * cores
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_join_partitions_grow_with_the_width_of_the_rows(counts):
+    features = EntityFeatures.sliding(counts, DEFAULTS.label_days, STANDARD_LAYOUT)
+    with mock.patch.object(joins, "further_partitions", return_value=None) as sized:
+        features.matrix()
+    assert min(call.args[1] for call in sized.call_args_list) > 1.5 * features.pairs().count()
