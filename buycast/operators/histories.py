@@ -1,26 +1,30 @@
 """Each key's days in order, from one shuffle of short rows.
 
 Tasks reduce their count rows to one packed row per key and day, so a hot key reaches the shuffle as
-a few rows per batch. Spark brings a key's days together and sorts them. Every look-back is then a
-difference of running sums, and tasks hold one batch at a time, however large their partition is.
+a few rows per batch. They travel in compressed blocks, by buckets of keys whose number grows with
+the log. A task sorts one bucket at a time. Every look-back is then a difference of running sums.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from buycast.functions.behavior import COUNT_COLUMNS
+from buycast.functions.blocks import BLOCKS, Batches, as_blocks, gathered, sorted_buckets
 from buycast.functions.packing import pack, unpack
 from buycast.operators.joins import further_partitions
 from buycast.settings import DayRange
@@ -37,8 +41,8 @@ _CLOSING = slice(len(_SUMS), len(_SUMS) + len(COUNT_COLUMNS))
 _HOURS = slice(_CLOSING.stop, _CLOSING.stop + 24)
 # Keys lie this many days apart on one time line, so no look-back reaches another key.
 _KEY_SPACING = 2**33
+_DAY_BITS = 2**16 - 1
 
-Batches = Iterator[pa.RecordBatch]
 # For each column of a copy of the count rows: the column that it comes from, or its fixed value.
 Copy = Mapping[str, str | int | None]
 
@@ -95,36 +99,54 @@ class History:
 Formula = Callable[[History], np.ndarray]
 
 
+class Days(NamedTuple):
+    """Rows of the given `schema` in `blocks`. All days of a key lie in one bucket."""
+
+    blocks: DataFrame
+    schema: StructType
+
+
 def sorted_days(
     counts: DataFrame, copies: Sequence[Copy], columns: StructType, keys: Sequence[str]
-) -> DataFrame:
-    """The packed `day_values` of all copies of the count rows, sorted by `keys` and `event_day`.
+) -> Days:
+    """The packed `day_values` of all copies of the count rows, sorted into buckets by `keys`.
 
     `columns` are those of a copy. Of those that are no keys, a day keeps the smallest value.
-    Besides their counts the rows have `marks`, which say where features are wanted.
+    Besides their counts the rows have `marks`, which say where features are wanted. No two copies
+    may share a key.
     """
     schema = StructType([*columns, *StructType.fromDDL("event_day date, day_values binary")])
-    fields, day_keys = to_arrow_schema(columns), [*keys, "event_day"]
-    shared = ["event_day", "event_hour", *_SUMS]
+    fields, day_fields = to_arrow_schema(columns), to_arrow_schema(schema)
+    day_keys, shared = [*keys, "event_day"], ["event_day", "event_hour", *_SUMS]
+    partitions = _partition_count(counts)
 
     def reduce_to_days(batches: Batches) -> Batches:
-        for batch in _gathered(batches, COMBINED_ROWS):
-            for copy in copies:
+        for batch in gathered(batches, COMBINED_ROWS):
+            for number, copy in enumerate(copies):
                 own = {field.name: _copied(batch, copy[field.name], field.type) for field in fields}
                 rows = pa.record_batch(own | {name: batch[name] for name in shared})
-                order = np.argsort(_hashes(rows, day_keys))
+                order = np.argsort(_hashes(rows, keys))
                 for start in range(0, len(order), SLICE_ROWS):
-                    yield _days(rows.take(order[start : start + SLICE_ROWS]), day_keys)
+                    days = _days(rows.take(order[start : start + SLICE_ROWS]), day_keys)
+                    places = (_hashes(days, keys) >> 32).astype(np.int64) * partitions >> 32
+                    yield as_blocks(days, day_fields, number * partitions + places)
 
     sources = [source for copy in copies for source in copy.values() if isinstance(source, str)]
-    days = _map_batches(counts.select(*dict.fromkeys([*sources, *shared])), reduce_to_days, schema)
-    partitions = further_partitions(counts.sparkSession, counts.count())
-    days = days.repartition(partitions, *keys) if partitions else days.repartition(*keys)
-    return days.sortWithinPartitions(*day_keys)
+    counts = counts.select(*dict.fromkeys([*sources, *shared]))
+    blocks = _map_batches(counts, reduce_to_days, BLOCKS)
+    blocks = blocks.repartitionById(partitions, F.col("bucket") % partitions)
+    return Days(blocks.sortWithinPartitions("bucket"), schema)
+
+
+def _partition_count(counts: DataFrame) -> int:
+    """Enough partitions for one copy's days to be sorted in memory, and to keep the cores busy."""
+    spark, row_count = counts.sparkSession, counts.count()
+    worthwhile = min(math.ceil(row_count / SLICE_ROWS), spark.sparkContext.defaultParallelism)
+    return max(further_partitions(spark, row_count) or 1, worthwhile)
 
 
 def feature_rows(
-    days: DataFrame,
+    days: Days,
     keys: Sequence[str],
     formulas: Mapping[int, Sequence[Formula]],
     label_days: DayRange,
@@ -138,7 +160,8 @@ def feature_rows(
     `next_day_buy` is the only look ahead.
     """
     first, last = ((day - date(1970, 1, 1)).days for day in (label_days.first, label_days.last))
-    kept = days.drop("event_day", "day_values").schema
+    fields, day_keys = to_arrow_schema(days.schema), [*keys, "event_day"]
+    kept = StructType([one for one in days.schema if one.name not in ("event_day", "day_values")])
     carried = [name for name in kept.names if name not in keys]
     added = "label_day date, recent_marks double, day_events long, next_day_buy int"
     schema = StructType([*kept, *StructType.fromDDL(f"{added}, features binary")])
@@ -166,14 +189,15 @@ def feature_rows(
         }
         return pa.record_batch(found).select(schema.names)
 
-    def evaluate_all(batches: Batches) -> Batches:
-        for rows, values in _whole_keys(batches, keys):
+    def evaluate_all(blocks: Batches) -> Batches:
+        in_order = sorted_buckets(blocks, fields, day_keys, SLICE_ROWS)
+        for rows, values in _whole_keys(in_order, keys):
             for entity in formulas:
                 own = rows["entity"].to_numpy() == entity
                 if own.any():
                     yield evaluate(rows.filter(own), values[own], entity)
 
-    return _map_batches(days, evaluate_all, schema)
+    return days.blocks.mapInArrow(evaluate_all, schema)
 
 
 def _map_batches(
@@ -215,7 +239,7 @@ def _whole_keys(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Sorted day rows and their values, with each day once and no key split between batches."""
     held = None
-    for batch in _gathered(batches, SLICE_ROWS):
+    for batch in gathered(batches, SLICE_ROWS):
         rows, parts = batch.drop_columns(["day_values"]), unpack(batch["day_values"], _HOURS.stop)
         if held:
             rows, parts = pa.concat_batches([held[0], rows]), np.vstack([held[1], parts])
@@ -233,18 +257,6 @@ def _whole_keys(
         yield held
 
 
-def _gathered(batches: Batches, size: int) -> Batches:
-    held, count = [], 0
-    for batch in batches:
-        held.append(batch)
-        count += len(batch)
-        if count >= size:
-            batch, held, count = pa.concat_batches(held), [], 0
-            yield batch
-    if count:
-        yield pa.concat_batches(held)
-
-
 def _copied(batch: pa.RecordBatch, source: str | int | None, kind: pa.DataType) -> pa.Array:
     if isinstance(source, str):
         return batch[source].cast(kind)
@@ -253,12 +265,16 @@ def _copied(batch: pa.RecordBatch, source: str | int | None, kind: pa.DataType)
     return pa.repeat(pa.scalar(source, kind), len(batch))
 
 
-def _hashes(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """Sorting by these brings equal rows together. A collision only leaves a day in two parts."""
+def _hashes(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """A hash of the keys, with the day in its lowest bits.
+
+    Sorting by these brings a key's days together. A collision only leaves a day in several parts.
+    """
     hashes = np.zeros(len(rows), np.uint64)
-    for name in names:
-        hashes = (hashes + _numbers(rows[name]).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return hashes
+    for name in keys:
+        hashes = (hashes ^ hashes >> 32) + _numbers(rows[name]).astype(np.uint64)
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+    return hashes & ~np.uint64(_DAY_BITS) | _numbers(rows["event_day"]).astype(np.uint16)
 
 
 def _opens_run(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:

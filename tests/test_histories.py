@@ -90,3 +90,17 @@ def test_join_partitions_grow_with_the_width_of_the_rows(counts):
     with mock.patch.object(joins, "further_partitions", return_value=None) as sized:
         features.matrix()
     assert min(call.args[1] for call in sized.call_args_list) > 1.5 * features.pairs().count()
+
+
+def test_days_are_shuffled_as_a_few_blocks_in_any_number_of_buckets(counts, monkeypatch):
+    def matrix():
+        rows = counts.coalesce(1)
+        return rows_of(EntityFeatures.sliding(rows, DEFAULTS.label_days, STANDARD_LAYOUT).matrix())
+
+    whole = matrix()
+    monkeypatch.setattr(histories, "further_partitions", lambda spark, rows: 3)
+    with mock.patch.object(entity_features, "feature_rows", wraps=histories.feature_rows) as step:
+        assert whole and matrix() == whole
+    blocks = step.call_args.args[0].blocks.collect()
+    assert 5 < len(blocks) <= 15
+    assert 3 * sum(len(row.block) for row in blocks) < sum(row.size for row in blocks)
