@@ -9,53 +9,72 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buycast.functions.arrays import literal_rows
-from buycast.functions.packing import unpacked
+from buycast.functions.blocks import Batches
+from buycast.functions.packing import packed, unpack
 from buycast.operators.catalog import USER_ITEM
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.joins import shuffle_join
 
+_WEIGHTS = ("rows", "marked")
+_TOTALS = (*(weight + end for weight in _WEIGHTS for end in ("", "_sum", "_squares")), "zeros")
 
-def _weighted_cells(features: EntityFeatures, marked: str) -> DataFrame:
-    """Each `cell` of the pairs' matrix by `position`, with how many `rows` and `marked` hold it."""
+
+def _batch_sums(rows: DataFrame, first: int, width: int) -> DataFrame:
+    """From packed `cells` and their `_WEIGHTS`, one row per batch and `position` from `first`."""
+    names = ["position", *_TOTALS, "lowest", "highest"]
+
+    def summarise(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            cells = unpack(batch["cells"], width)
+            weights = [batch[name].fill_null(0).to_numpy() for name in _WEIGHTS]
+            squares, sums = cells * cells, [np.arange(first, first + width, dtype=np.int32)]
+            for weight in weights:
+                sums += [np.full(width, weight.sum()), weight @ cells, weight @ squares]
+            sums += [weights[0] @ (cells == 0), cells.min(axis=0), cells.max(axis=0)]
+            yield pa.record_batch(sums, names)
+
+    schema = ", ".join(["position int", *(f"{name} double" for name in names[1:])])
+    return rows.select("cells", *_WEIGHTS).mapInArrow(summarise, schema)
+
+
+def _partial_sums(features: EntityFeatures, marked: str) -> DataFrame:
+    """The `_batch_sums` of every column of the pairs' matrix, of all `rows` and the `marked`."""
     pairs, parts, offset = features.pairs(), [], 0
+    own_weights = "1D AS rows", f"DOUBLE({marked}) AS marked"
     for block in features.layout.blocks:
         if block.entity == USER_ITEM:
-            rows = pairs.selectExpr(block.column, "1D AS rows", f"DOUBLE({marked}) AS marked")
+            rows = pairs.selectExpr(block.column, *own_weights)
         else:
             keys = [*block.entity.keys, *features.scope]
             weights = pairs.groupBy(*keys).agg(
                 F.expr("DOUBLE(count(*)) AS rows"), F.expr(f"DOUBLE(count_if({marked})) AS marked")
             )
             rows = shuffle_join(weights, features.table(block.entity), keys)
-        rows = unpacked(rows, {block.column: len(block.features)})
-        parts.append(rows.selectExpr(f"{block.column} cells", f"{offset} first", "rows", "marked"))
+        rows = rows.withColumnRenamed(block.column, "cells")
+        parts.append(_batch_sums(rows, offset, len(block.features)))
         offset += len(block.features)
     if further := features.layout.columns[len(parts) :]:
-        cells = f"concat({', '.join(further)})", str(offset), "1D", f"DOUBLE({marked})"
-        parts.append(features.matrix().selectExpr(*cells))
-    cells = reduce(DataFrame.union, parts).selectExpr("*", "posexplode(cells) AS (index, cell)")
-    return cells.selectExpr("first + index AS position", "cell", "rows", "marked")
+        width = len(features.layout.names) - offset
+        rows = features.matrix().selectExpr(f"concat({', '.join(further)}) AS cells", *own_weights)
+        parts.append(_batch_sums(packed(rows, {"cells": width}), offset, width))
+    return reduce(DataFrame.union, parts)
 
 
 def _sums(features: EntityFeatures, marked: str) -> DataFrame:
     """Per `feature` of the entities: size, sum and sum of squares, of all pairs and the marked."""
-    powers = {"": "", "_sum": " * cell", "_squares": " * cell * cell"}
     sums = (
-        _weighted_cells(features, marked)
+        _partial_sums(features, marked)
         .groupBy("position")
         .agg(
-            *(
-                F.expr(f"sum({weight}{factor}) AS {weight}{suffix}")
-                for weight in ("rows", "marked")
-                for suffix, factor in powers.items()
-            ),
-            F.expr("sum(IF(cell = 0, rows, 0)) AS zeros"),
-            F.min("cell").alias("lowest"),
-            F.max("cell").alias("highest"),
+            *(F.sum(name).alias(name) for name in _TOTALS),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
         )
     )
     names = enumerate(features.layout.names)

@@ -15,6 +15,7 @@ from buycast.functions.packing import pack, unpack
 from buycast.operators import entity_features, histories, joins
 from buycast.operators.catalog import EXTENDED_LAYOUT, STANDARD_LAYOUT
 from buycast.operators.entity_features import EntityFeatures
+from buycast.operators.feature_stats import profile_features
 from buycast.operators.rollups import as_counts
 from buycast.settings import DEFAULTS
 from buycast.sources.schemas import BEHAVIOR_LOG
@@ -104,3 +105,16 @@ def test_days_are_shuffled_as_a_few_blocks_in_any_number_of_buckets(counts, monk
     blocks = step.call_args.args[0].blocks.collect()
     assert 5 < len(blocks) <= 15
     assert 3 * sum(len(row.block) for row in blocks) < sum(row.size for row in blocks)
+
+
+def test_features_are_profiled_without_a_row_per_cell(counts):
+    features = EntityFeatures.sliding(counts, DEFAULTS.label_days, EXTENDED_LAYOUT)
+    profile, matrix = profile_features(features), features.matrix().select(*EXTENDED_LAYOUT.columns)
+    assert "posexplode" not in physical_plan(profile)
+    cells = np.array([np.concatenate(row) for row in matrix.collect()])
+    found = profile.toPandas().set_index("feature").loc[EXTENDED_LAYOUT.names]
+    assert set(found.sample_count) == {len(cells)}
+    np.testing.assert_array_equal(found.zero_count, (cells == 0).sum(axis=0))
+    np.testing.assert_array_equal(found.max_value, cells.max(axis=0))
+    np.testing.assert_allclose(found.mean_value, cells.mean(axis=0), rtol=1e-9)
+    np.testing.assert_allclose(found.std_value, cells.std(axis=0), rtol=1e-9, atol=1e-12)
