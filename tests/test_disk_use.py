@@ -19,7 +19,7 @@ from buycast.plans.shop import Shop
 from buycast.plans.training import build_training_set
 from buycast.sources.tables import StoredTable
 from buycast.sources.workspace import staged
-from tests.support import session_conf
+from tests.support import physical_plan, session_conf
 
 
 @pytest.fixture
@@ -143,3 +143,10 @@ def test_the_shuffles_of_a_large_fit_go_before_the_next_one(spark, monkeypatch):
     monkeypatch.setattr("buycast.session.LARGE_STEP_BYTES", 1)
     fit_trees(spark, monkeypatch, noting_files, 2)
     assert made and left == [set(), set()]
+
+
+def test_a_rehearsal_stores_its_rows_without_unpacking_them(spark, planted_dir):
+    with mock.patch.object(entity_features, "staged", side_effect=staged) as stage:
+        rehearse(Shop(spark, planted_dir), BoostedTrees(1))
+    rows, *folders = stage.call_args.args
+    assert folders == ["bag"] and "Python" not in physical_plan(rows)
