@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from collections import Counter
 from unittest import mock
 
 import numpy as np
@@ -118,3 +119,24 @@ def test_features_are_profiled_without_a_row_per_cell(counts):
     np.testing.assert_array_equal(found.max_value, cells.max(axis=0))
     np.testing.assert_allclose(found.mean_value, cells.mean(axis=0), rtol=1e-9)
     np.testing.assert_allclose(found.std_value, cells.std(axis=0), rtol=1e-9, atol=1e-12)
+
+
+def test_users_and_their_categories_share_one_shuffle(spark, counts):
+    features = EntityFeatures.sliding(counts, DEFAULTS.label_days, STANDARD_LAYOUT)
+    whole = rows_of(features.matrix())
+    with session_conf(spark, {joins.BROADCAST_BYTES_CONF: "0"}):
+        matrix = features.matrix()
+        assert physical_plan(matrix).count("Exchange") == 7
+        assert whole and rows_of(matrix) == whole
+
+
+@pytest.mark.parametrize("row_count", [0, 20 * joins.PARTITION_ROWS])
+def test_a_nested_join_treats_null_missing_and_repeated_keys_like_two_joins(spark, row_count):
+    keys = [(a, b) for a in (None, 1, 2, 3) for b in (None, 1, 2, 3)]
+    rows = literal_rows(spark, keys, "a int, b int").selectExpr("*", "explode(array(NULL, 7)) AS n")
+    outer = literal_rows(spark, [(None, "none"), (1, "one"), (3, "three")], "a int, x string")
+    inner = [(a, b, f"{a} {b}") for a, b in keys if b != 2]
+    rows, inner = rows.union(rows), literal_rows(spark, inner, "a int, b int, y string")
+    joined = joins.nested_join(rows, outer, inner, ["a"], "b", row_count)
+    wanted = rows.join(outer, "a").join(inner, ["a", "b"]).select(*joined.columns).collect()
+    assert len(wanted) == 16 and Counter(joined.collect()) == Counter(wanted)
