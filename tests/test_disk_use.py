@@ -14,6 +14,7 @@ from buycast.models.model import Trial, fit_models
 from buycast.operators import entity_features
 from buycast.operators.catalog import FeatureLayout
 from buycast.operators.histories import sorted_days
+from buycast.plans import variants
 from buycast.plans.backtests import rehearse
 from buycast.plans.shop import Shop
 from buycast.plans.training import build_training_set
@@ -150,3 +151,8 @@ def test_a_rehearsal_stores_its_rows_without_unpacking_them(spark, planted_dir):
         rehearse(Shop(spark, planted_dir), BoostedTrees(1))
     rows, *folders = stage.call_args.args
     assert folders == ["bag"] and "Python" not in physical_plan(rows)
+
+
+def test_counts_by_interest_cycle_are_stored_compressed(spark, planted_dir, checkpointed_columns):
+    ranked = variants.predict_by_interest_cycle(spark, planted_dir, learner=BoostedTrees(1))
+    assert not ranked.isEmpty() and checkpointed_columns.isdisjoint({"browses", "label"})
