@@ -156,3 +156,8 @@ def test_a_rehearsal_stores_its_rows_without_unpacking_them(spark, planted_dir):
 def test_counts_by_interest_cycle_are_stored_compressed(spark, planted_dir, checkpointed_columns):
     ranked = variants.predict_by_interest_cycle(spark, planted_dir, learner=BoostedTrees(1))
     assert not ranked.isEmpty() and checkpointed_columns.isdisjoint({"browses", "label"})
+
+
+def test_the_samples_of_item_shards_are_stored_compressed(spark, planted_dir, checkpointed_columns):
+    ranked = variants.predict_from_item_shards(spark, planted_dir, learner=BoostedTrees(1))
+    assert not ranked.isEmpty() and "label" not in checkpointed_columns
