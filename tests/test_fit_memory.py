@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from buycast.functions.packing import packed
-from buycast.models.learners import BoostedTrees
+from buycast.models.learners import BoostedTrees, RandomForest
 from buycast.models.model import ModelInput, Trial, fit_models
 from buycast.models.stacking import Stack
 from buycast.operators.catalog import FeatureLayout
@@ -89,3 +89,20 @@ def test_a_fit_sees_every_row_in_the_partition_and_order_of_its_key(rows, monkey
     placed = rows.repartition(3, *SAMPLE).sortWithinPartitions(*SAMPLE)
     placed = placed.withColumn("features", ModelInput(("a", "b", "c"), False).vector(LAYOUT))
     assert seen == placed.selectExpr("spark_partition_id()", "features", "label").collect()
+
+
+def test_a_forest_takes_no_pass_to_count_the_classes(spark, rows, monkeypatch):
+    kind, context, jobs = type(RandomForest().estimator(0)), spark.sparkContext, {}
+    fit = kind.fit
+
+    def counting_jobs(estimator, examples):
+        for name, own in {"bare": examples.withMetadata("label", {}), "given": examples}.items():
+            context.setJobGroup(name, "a forest's fit")
+            fitted = fit(estimator, own)
+            context._jsc.sc().listenerBus().waitUntilEmpty()
+            jobs[name] = len(context.statusTracker().getJobIdsForGroup(name))
+        return fitted
+
+    monkeypatch.setattr(kind, "fit", counting_jobs)
+    fit_models(rows, LAYOUT, [Trial(RandomForest(2))], seed=1)
+    assert jobs["given"] < jobs["bare"]
