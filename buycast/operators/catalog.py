@@ -308,6 +308,11 @@ class FeatureLayout:
             arrays.append(f"array({', '.join(self.given)})::ARRAY<DOUBLE> AS {GIVEN_COLUMN}")
         return arrays
 
+    @property
+    def reads_hours(self) -> bool:
+        """Whether any feature depends on the hours of the label day's events."""
+        return any("event_hour" in one.sql for feature in self.features for one in feature.measures)
+
     @cached_property
     def features(self) -> tuple[Feature, ...]:
         """The features that any entity has, each once."""

@@ -268,6 +268,9 @@ def _feature_rows(
         ENTITIES.index(block.entity): [feature.of_history for feature in block.features]
         for block in layout.blocks
     }
+    # Hours that no feature reads would only lengthen the shuffle.
+    is_read = label_days.holds("event_day") & F.lit(layout.reads_hours)
+    counts = counts.withColumn("event_hour", F.when(is_read, F.col("event_hour")))
     days = sorted_days(counts, list(map(completed, copies)), StructType([*generic, *further]), keys)
     return feature_rows(days, keys, formulas, label_days, seen_within).withColumnsRenamed(names)
 

@@ -9,11 +9,12 @@ from unittest import mock
 import numpy as np
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from buycast.functions.arrays import literal_rows
 from buycast.functions.days import day_and_hour
 from buycast.functions.packing import pack, unpack
-from buycast.operators import entity_features, histories, joins
+from buycast.operators import catalog, entity_features, histories, joins
 from buycast.operators.catalog import EXTENDED_LAYOUT, STANDARD_LAYOUT
 from buycast.operators.entity_features import EntityFeatures
 from buycast.operators.feature_stats import profile_features
@@ -140,3 +141,17 @@ def test_a_nested_join_treats_null_missing_and_repeated_keys_like_two_joins(spar
     joined = joins.nested_join(rows, outer, inner, ["a"], "b", row_count)
     wanted = rows.join(outer, "a").join(inner, ["a", "b"]).select(*joined.columns).collect()
     assert len(wanted) == 16 and Counter(joined.collect()) == Counter(wanted)
+
+
+def test_hours_that_no_feature_reads_are_not_shuffled(counts):
+    def blocks(rows, layout):
+        step = mock.Mock(wraps=histories.feature_rows)
+        with mock.patch.object(entity_features, "feature_rows", step):
+            EntityFeatures.sliding(rows.coalesce(1), DEFAULTS.label_days, layout)
+        return rows_of(step.call_args.args[0].blocks)
+
+    ratios = catalog.uniform_layout(catalog.buy_ratios(catalog.WINDOWS))
+    shifted = counts.withColumn("event_hour", F.expr("(event_hour + 1) % 24"))
+    assert blocks(counts, ratios) == blocks(shifted, ratios)
+    for family in (catalog.hourly_profile, catalog.extreme_hours, catalog.closing_hours):
+        assert catalog.uniform_layout(family()).reads_hours
